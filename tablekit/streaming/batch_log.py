@@ -1,0 +1,135 @@
+"""A Parquet sink that takes each micro-batch exactly once."""
+
+import math
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablekit.operators.joins import lookup_join
+from tablekit.storage import FileStore
+
+FAN_IN = 16
+
+Merge = Callable[[DataFrame], DataFrame]
+
+
+def keep_all(rows: DataFrame) -> DataFrame:
+    """Merge rule for tables that are only appended to."""
+    return rows
+
+
+def add_up(keys: Sequence[str], highest: Sequence[str] = ()) -> Merge:
+    """Merge rule for running totals: per key, the maximum of ``highest`` and the sum of the rest."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name not in keys]
+        rules = {name: F.max if name in (*highest, "batch_id") else F.sum for name in values}
+        return rows.groupBy(*keys).agg(*(rule(name).alias(name) for name, rule in rules.items()))
+
+    return merge
+
+
+def upsert(keys: Sequence[str]) -> Merge:
+    """Merge rule by which a batch's row replaces the earlier row of its key."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name not in keys]
+        return rows.groupBy(*keys).agg(*(F.max_by(name, "batch_id").alias(name) for name in values))
+
+    return merge
+
+
+def replace_groups(key: str) -> Merge:
+    """Merge rule by which a batch's rows for a key replace all earlier rows for that key."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
+        return lookup_join(rows, newest, [key, "batch_id"], "left_semi")
+
+    return merge
+
+
+class BatchLog:
+    """A table with one folder per batch, whose rows are combined by a merge rule when read.
+
+    A batch costs only its own rows, and a replayed batch finds its folder and changes nothing.
+    Every ``fan_in`` folders are rolled up into one, and so on upwards, so a reader opens a few
+    dozen folders even after millions of batches. Folders that a roll-up covers are not read again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        merge: Merge = keep_all,
+        fan_in: int = FAN_IN,
+    ):
+        self._spark = spark
+        self._folder = folder
+        self._schema = f"{schema}, batch_id bigint"
+        self._merge = merge
+        self._fan_in = fan_in
+        self._store = FileStore(spark, folder)
+
+    def add(self, rows: DataFrame, batch_id: int) -> bool:
+        """Store the next batch. For a replay of the last one, do nothing and return False."""
+        stored = sum(span for _, span in self._cover())
+        if batch_id == stored - 1:
+            return False
+        if batch_id != stored:
+            raise RuntimeError(
+                f"{self._folder} holds {stored} batches and cannot take batch {batch_id}: "
+                "it does not belong to this checkpoint"
+            )
+        self._roll_up(batch_id)
+        self._write(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id, 1)
+        return True
+
+    def read(self) -> DataFrame:
+        """Return the table's current content."""
+        return self._merge(self._read(self._cover())).drop("batch_id")
+
+    def unmerged(self, before: float = math.inf) -> DataFrame:
+        """Return the rows of the batches before ``before``, for callers that combine them."""
+        return self._read(self._cover(before)).drop("batch_id")
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """Return the rows that one batch stored."""
+        return self._read([(batch_id, 1)]).drop("batch_id")
+
+    def _cover(self, before: float = math.inf) -> list[tuple[int, int]]:
+        """Find the fewest folders, as first batch and span, that hold the batches in question."""
+        span = 1
+        while self._store.exists(self._path(0, span * self._fan_in)):
+            span *= self._fan_in
+        first, entries = 0, []
+        while span:
+            if first + span <= before and self._store.exists(self._path(first, span)):
+                entries.append((first, span))
+                first += span
+            else:
+                span //= self._fan_in
+        return entries
+
+    def _roll_up(self, batch_id: int) -> None:
+        """Merge the full runs of folders that end before ``batch_id``; none can be replayed."""
+        span = self._fan_in
+        while batch_id and batch_id % span == 0:
+            first, step = batch_id - span, span // self._fan_in
+            if not self._store.exists(self._path(first, span)):
+                parts = [(start, step) for start in range(first, batch_id, step)]
+                self._write(self._merge(self._read(parts)), first, span)
+            span *= self._fan_in
+
+    def _path(self, first: int, span: int) -> str:
+        return f"{self._folder}/span-{span}/from-{first:012d}"
+
+    def _read(self, entries: Sequence[tuple[int, int]]) -> DataFrame:
+        paths = [self._path(first, span) for first, span in entries]
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, first: int, span: int) -> None:
+        with self._store.publishing(self._path(first, span)) as draft:
+            rows.write.parquet(draft)
