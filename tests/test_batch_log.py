@@ -1,0 +1,51 @@
+"""The per-batch sink: replays, gaps, roll-ups and merge rules."""
+
+import pytest
+
+from tablekit.streaming.batch_log import BatchLog, add_up, keep_all, replace_groups, upsert
+from tests.support import bag, frame, listed
+
+SCHEMA = "k int, v bigint"
+
+
+def fill(spark, folder, merge, batches):
+    log = BatchLog(spark, str(folder), SCHEMA, merge, fan_in=2)
+    for batch_id, rows in enumerate(batches):
+        assert log.add(frame(spark, rows, SCHEMA), batch_id)
+        assert not log.add(frame(spark, [(9, 9)], SCHEMA), batch_id)
+    return log
+
+
+@pytest.mark.parametrize(
+    ("merge", "expected"),
+    [
+        (keep_all, [(1, 5), (2, 1), (1, 7), (2, 3), (1, 2)]),
+        (add_up(["k"]), [(1, 14), (2, 4)]),
+        (add_up(["k"], highest=["v"]), [(1, 7), (2, 3)]),
+        (upsert(["k"]), [(1, 2), (2, 3)]),
+    ],
+    ids=["keep_all", "sum", "highest", "upsert"],
+)
+def test_merge_rules_hold_across_replays_and_roll_ups(spark, tmp_path, merge, expected):
+    batches = [[(1, 5), (2, 1)], [(1, 7)], [], [(2, 3)], [(1, 2)]]
+    assert bag(fill(spark, tmp_path, merge, batches).read()) == bag(expected)
+
+
+def test_a_group_is_replaced_whole(spark, tmp_path):
+    batches = [[(1, 1), (1, 2), (2, 1), (2, 2)], [(1, 3)], [(3, 1)]]
+    log = fill(spark, tmp_path, replace_groups("k"), batches)
+    assert bag(log.read()) == bag([(1, 3), (2, 1), (2, 2), (3, 1)])
+
+
+def test_readers_open_few_folders_and_can_stop_before_any_batch(spark, tmp_path):
+    log = fill(spark, tmp_path, keep_all, [[(index, 1)] for index in range(10)])
+    assert len({file.rpartition("/")[0] for file in log.read().inputFiles()}) == 3
+    for before in (0, 3, 8, 9):
+        assert sorted(k for k, _ in listed(log.unmerged(before))) == list(range(before))
+
+
+@pytest.mark.parametrize("batch_id", [0, 3])
+def test_batches_of_another_checkpoint_are_refused(spark, tmp_path, batch_id):
+    log = fill(spark, tmp_path, keep_all, [[], []])
+    with pytest.raises(RuntimeError, match="does not belong"):
+        log.add(frame(spark, [], SCHEMA), batch_id)
