@@ -5,7 +5,10 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LINE_END = r"\r\n?|\n"
+
+def split_at_line_ends(text: Column) -> Column:
+    """Split at LF, CRLF or CR, keeping every piece. Text without a CR needs no pattern matching."""
+    return F.when(text.contains("\r"), F.split(text, r"\r\n?|\n")).otherwise(F.split(text, "\n"))
 
 
 def split_fields(text: Column, separator: str) -> Column:

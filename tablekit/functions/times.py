@@ -74,7 +74,14 @@ class SlidingWindows:
         length, slide = (f"{micros(span)} microseconds" for span in (self.length, self.slide))
         return F.window(time, length, slide).alias("window")
 
+    def start_micros(self, time: Column) -> Column:
+        """List the starts of the windows that hold ``time``, in microseconds from the epoch."""
+        first = F.unix_micros(self._first_start(time))
+        return F.sequence(first, F.unix_micros(time), F.lit(micros(self.slide)))
+
     def first_end(self, time: Column) -> Column:
         """Return the end of the earliest window that holds ``time``."""
-        last_closed_start = floor_time(shift_time(time, -self.length), self.slide)
-        return shift_time(last_closed_start, self.slide + self.length)
+        return shift_time(self._first_start(time), self.length)
+
+    def _first_start(self, time: Column) -> Column:
+        return floor_time(shift_time(time, self.slide - self.length), self.slide)

@@ -77,11 +77,12 @@ def activity_by_user(
 
     The sources are stacked and aggregated together, which needs no outer join.
     """
-    event = ("user_id", "topic_partition AS part", "msg_offset AS serial", "arrived_at AS at")
+    record = ("user_id", "topic_partition AS part", "msg_offset AS serial", "arrived_at AS at")
+    login = ("user_id", "0 AS part", "login_id AS serial", "logged_at AS at")
     sources = {
-        "n_word_messages": word_records.selectExpr(*event),
-        "n_order_messages": order_records.selectExpr(*event),
-        "n_logins": logins.selectExpr("user_id", "0 AS part", "login_id AS serial", "logged_at AS at"),
+        "n_word_messages": word_records.selectExpr(*record),
+        "n_order_messages": order_records.selectExpr(*record),
+        "n_logins": logins.selectExpr(*login),
     }
     events = labelled_union(sources, "source").where(F.isnotnull("user_id")).distinct()
     accounts = users.select(F.col("id").alias("user_id"), F.lit("registered").alias("source"))

@@ -58,10 +58,12 @@ def publish_word_index(files: DataFrame, folder: str) -> DataFrame:
     every file. For the same reason ``n_files`` is joined on, not taken from a window over the word.
     """
     words = explode_words(file_lines(files), "line", nonempty_words)
+    line_nos = F.sort_array(F.array_distinct(F.collect_list("line_no")))
+    # No group outgrows its file, and partial lists would shuffle more bytes than the plain rows.
     postings = stored_copy(
-        words.groupBy("word", "file_id").agg(
-            F.count("*").alias("n"), F.sort_array(F.collect_set("line_no")).alias("line_nos")
-        )
+        words.repartition("file_id", "word")
+        .groupBy("file_id", "word")
+        .agg(F.count("*").alias("n"), line_nos.alias("line_nos"))
     )
     spread = count_by_key(postings, "word", name="n_files")
     index = SnapshotTable(files.sparkSession, folder, WORD_INDEX_SCHEMA)

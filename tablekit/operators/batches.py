@@ -30,3 +30,22 @@ def map_batches(
                 yield function(batch, resource)
 
     return rows.mapInArrow(run, schema)
+
+
+def for_each_batch(
+    rows: DataFrame,
+    action: Callable[[pa.RecordBatch, Any], object],
+    setting: Any = None,
+    set_up: Callable[[Any], AbstractContextManager] = nullcontext,
+) -> None:
+    """Run ``action(batch, resource)`` on the executors, for targets that Spark cannot write to.
+
+    The resource comes about as in :func:`map_batches`. A lost task is run again, so doing the
+    action twice must be harmless.
+    """
+
+    def act(batch: pa.RecordBatch, resource: Any) -> pa.RecordBatch:
+        action(batch, resource)
+        return pa.record_batch({"done": [True]})
+
+    map_batches(rows, act, "done boolean", setting, set_up).write.save(format="noop", mode="append")

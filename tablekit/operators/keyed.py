@@ -7,7 +7,7 @@ a single cell and so has to fit in memory; :func:`list_pages_by_key` has no such
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablekit.functions.aggregates import sum_or_zero
@@ -45,7 +45,7 @@ def aggregate_in_two_levels(
 def value_counts_by_key(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Return each key's row count ``n`` and its ``runs``: ``value`` and ``copies``, ascending."""
     counted = count_by_key(rows, key, value, name="_copies")
-    return counted.groupBy(key).agg(F.sum("_copies").alias("n"), _runs(value).alias("runs"))
+    return _gathered(counted, key).agg(F.sum("_copies").alias("n"), _runs(value).alias("runs"))
 
 
 def list_by_key(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
@@ -74,7 +74,7 @@ def cogroup_lists(key: str, **sides: DataFrame) -> DataFrame:
         stacked = side if stacked is None else stacked.unionByName(side, allowMissingColumns=True)
     counted = count_by_key(stacked, key, "_side", *sides, name="_copies")
     lists = [_unfold(_runs(name, F.col("_side") == name)).alias(name) for name in sides]
-    return counted.groupBy(key).agg(*lists)
+    return _gathered(counted, key).agg(*lists)
 
 
 def list_pages_by_key(
@@ -94,6 +94,11 @@ def list_pages_by_key(
     return placed.groupBy(key, page_no).agg(page.alias(name))
 
 
+def _gathered(counted: DataFrame, key: str) -> GroupedData:
+    """Group after the shuffle: the values are distinct already, so partial lists save nothing."""
+    return counted.repartition(key).groupBy(key)
+
+
 def _runs(value: str, where: Column | None = None) -> Column:
     run = F.struct(F.col(value).alias("value"), F.col("_copies").alias("copies"))
     return F.sort_array(F.collect_list(run if where is None else F.when(where, run)))

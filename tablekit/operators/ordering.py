@@ -21,15 +21,6 @@ def index_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)
 
 
-def stored_positions(rows: DataFrame) -> tuple[Column, int]:
-    """Return an expression for each row's position in stored order, from 0, and the row count.
-
-    ``rows`` must come straight from files or a checkpoint, so that it reads the same way twice.
-    """
-    rows_before, total = _sum_of_earlier_partitions(rows, F.lit(1))
-    return rows_before + index_in_partition(), total
-
-
 def with_row_number(
     rows: DataFrame, order: Sequence[Column | str], name: str = "row_no"
 ) -> DataFrame:
@@ -38,14 +29,14 @@ def with_row_number(
     Each range of the sort numbers its own rows, starting from the size of the ranges before it.
     """
     ordered = _sorted_copy(rows, order)
-    position, _ = stored_positions(ordered)
-    return ordered.select((position + 1).alias(name), "*")
+    row_no = _sum_of_earlier_partitions(ordered, F.lit(1)) + index_in_partition() + 1
+    return ordered.select(row_no.alias(name), "*")
 
 
 def with_running_total(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the sum of the integer column ``value`` over each row and all rows before it."""
     ordered = _sorted_copy(rows, order)
-    carried, _ = _sum_of_earlier_partitions(ordered, F.col(value))
+    carried = _sum_of_earlier_partitions(ordered, F.col(value))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         ordered.withColumns({"_range": F.spark_partition_id(), "_carried": carried})
@@ -102,12 +93,12 @@ def _sorted_copy(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return checkpointed(tagged.orderBy(*order, "_source").drop("_source"))
 
 
-def _sum_of_earlier_partitions(rows: DataFrame, value: Column) -> tuple[Column, int]:
-    """Return the sum of ``value`` over the partitions before a row's own, and the overall sum."""
+def _sum_of_earlier_partitions(rows: DataFrame, value: Column) -> Column:
+    """Return the sum of ``value`` over the partitions before a row's own."""
     sums = dict(rows.groupBy(F.spark_partition_id()).agg(sum_or_zero(value)).collect())
     in_order = (sums.get(partition, 0) for partition in range(max(sums, default=0) + 1))
     carried = list(accumulate(in_order, initial=0))
-    return F.get(array_literal(carried, "bigint"), F.spark_partition_id()), carried[-1]
+    return F.get(array_literal(carried, "bigint"), F.spark_partition_id())
 
 
 def _keys_at_positions(

@@ -8,6 +8,7 @@ makes one hash lookup by its cell of the number line and meets at most one stret
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablekit.functions.evaluation import computed_once
 from tablekit.operators.joins import lookup_join
 from tablekit.storage import stored_copy
 
@@ -31,6 +32,7 @@ def with_narrowest_range(rows: DataFrame, number: str, ranges: DataFrame) -> Dat
 def _flatten(ranges: DataFrame) -> DataFrame:
     """Cut the number line at every bound and cell edge, and name the winner of each stretch."""
     details = [name for name in ranges.columns if name not in ("first", "last")]
+    ranges = ranges.select(computed_once(F.struct("*")).alias("range")).select("range.*")
     spans = ranges.where(F.col("first") <= F.col("last")).select(
         F.col("first").cast("bigint").alias("low"),
         (F.col("last").cast("bigint") + 1).alias("high"),
@@ -54,7 +56,7 @@ def _flatten(ranges: DataFrame) -> DataFrame:
 
 
 def _covering_blocks(spans: DataFrame) -> DataFrame:
-    """Cover each span with its outermost aligned blocks of each size, and keep the best per block.
+    """Cover each span with the fewest aligned blocks, and keep the best range per block.
 
     A number lies in one block per size, so its ranges are found by equality in 33 lookups,
     however deeply they nest.
@@ -65,9 +67,12 @@ def _covering_blocks(spans: DataFrame) -> DataFrame:
             "last_block": F.expr("shiftright(high, level) - 1"),
         }
     )
+    # An end block whose twin is in the span too is covered by a block of the next size.
+    unpaired = "(block = first_block AND block % 2 = 1) OR (block = last_block AND block % 2 = 0)"
     return (
         inner.where("first_block <= last_block")
-        .select("level", F.explode(F.array("first_block", "last_block")).alias("block"), "winner")
+        .withColumn("block", F.explode(F.array("first_block", "last_block")))
+        .where(unpaired)
         .groupBy("level", "block")
         .agg(F.min("winner").alias("winner"))
     )

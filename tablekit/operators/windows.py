@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.functions.times import SlidingWindows
+from tablekit.functions.times import SlidingWindows, shift_time
 
 WINDOW_BOUNDS = ("window_start", "window_end")
 
@@ -16,3 +16,20 @@ def into_windows(rows: DataFrame, time: str, windows: SlidingWindows) -> DataFra
     placed = rows.select(windows.around(F.col(time)), "*")
     bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
     return placed.withColumns(bounds).drop("window")
+
+
+def sum_panes_into_windows(panes: DataFrame, key: str, windows: SlidingWindows) -> DataFrame:
+    """Add up the counts ``n`` per ``pane`` and ``key`` to counts per window and ``key``.
+
+    Rows are shuffled before they are repeated, not after. That is safe for a hot key, which has
+    only a row per pane left. Spark's ``window`` would forget the partitioning and shuffle again.
+    """
+    start = F.timestamp_micros("_start")
+    return (
+        panes.repartition(key)
+        .withColumn("_start", F.explode(windows.start_micros(F.col("pane"))))
+        .groupBy("_start", key)
+        .agg(F.sum("n").alias("n"))
+        .select(start, shift_time(start, windows.length), key, "n")
+        .toDF(*WINDOW_BOUNDS, key, "n")
+    )

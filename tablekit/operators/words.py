@@ -1,18 +1,19 @@
-"""Turning text into rows of lines and words, and weighing words by rules."""
+"""Turning text into rows of lines and words, and looking words up in a table."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from tablekit.functions.aggregates import sum_or_zero
-from tablekit.functions.literals import array_literal
-from tablekit.functions.text import LINE_END, split_words
+from tablekit.functions.text import split_at_line_ends, split_words
 from tablekit.operators.joins import lookup_join
 from tablekit.operators.keyed import count_by_key
 from tablekit.storage import stored_copy
 
-MAX_INLINE_RULES = 1000
+MAX_INLINE_WORDS = 1000
+MAX_INLINE_ENTRY_BYTES = 4096
 
 Splitter = Callable[[Column], Column]
 
@@ -22,7 +23,7 @@ def explode_lines(rows: DataFrame, text: str) -> DataFrame:
 
     Lines end at LF, CRLF or CR. A final line end adds no line, so empty text has none.
     """
-    pieces = rows.withColumn(text, F.split(text, LINE_END))
+    pieces = rows.withColumn(text, split_at_line_ends(F.col(text)))
     n_lines = F.size(text) - (F.element_at(text, -1) == "").cast("int")
     lines = pieces.select("*", F.posexplode(F.slice(text, 1, n_lines)).alias("line_no", "line"))
     return lines.drop(text).withColumn("line_no", F.col("line_no").cast("bigint") + 1)
@@ -38,53 +39,61 @@ def count_words(rows: DataFrame, text: str, split: Splitter = split_words) -> Da
     return count_by_key(explode_words(rows.select(text), text, split), "word")
 
 
-def score_texts(
-    rows: DataFrame, text: str, rules: DataFrame, max_inline_rules: int = MAX_INLINE_RULES
+def with_matches(
+    rows: DataFrame, words: str, table: DataFrame, max_inline_words: int = MAX_INLINE_WORDS
 ) -> DataFrame:
-    """Replace ``text`` by ``n_words``, ``n_matched`` and ``score``, the sum of its words' weights.
+    """Add ``matches``: the row of ``table`` for each item of the array ``words`` that has one.
 
-    ``rules`` has one ``weight`` per ``word``; other words weigh nothing. A short rule list becomes
-    part of the plan and rows are scored where they lie. A longer one is joined word by word.
+    ``table`` has one row per ``word``. A short table becomes part of the plan, and rows are matched
+    where they lie. A longer one is joined word by word. Matches come in no particular order.
     """
-    rules = rules.select("word", "weight")
-    first_rules = rules.take(max_inline_rules + 1)
-    if len(first_rules) > max_inline_rules:
-        return _score_by_join(rows, text, rules)
-    return _score_in_place(rows, text, dict(first_rules))
+    entry = F.to_json(F.struct("*"))
+    if_short = F.when(F.octet_length(entry) <= MAX_INLINE_ENTRY_BYTES, entry)
+    entries = [text for (text,) in table.select(if_short).take(max_inline_words + 1)]
+    if len(entries) <= max_inline_words and all(entries):
+        matched = _match_in_place(rows, words, entries, table.schema)
+    else:
+        matched = _match_by_join(rows, words, table)
+    return matched.withColumn("matches", F.coalesce("matches", F.array()))
 
 
-def _score_in_place(rows: DataFrame, text: str, weights: dict[str, int]) -> DataFrame:
-    weight_of = F.map_from_arrays(
-        array_literal(list(weights), "string"), array_literal(list(weights.values()), "bigint")
-    )
-    # Map lookups scan the keys, so a hashed membership test first drops the words without a rule.
-    matched = F.filter(text, lambda word: word.isin(list(weights)))
-    score = F.aggregate("_matched", F.lit(0).cast("bigint"), lambda n, word: n + weight_of[word])
-    return (
-        rows.withColumn(text, F.coalesce(split_words(F.col(text)), F.array()))
-        .withColumn("_matched", matched)
-        .withColumns(
-            {
-                "n_words": F.size(text).cast("bigint"),
-                "n_matched": F.size("_matched").cast("bigint"),
-                "score": score,
-            }
-        )
-        .drop(text, "_matched")
-    )
+def score_texts(
+    rows: DataFrame, text: str, rules: DataFrame, max_inline_rules: int = MAX_INLINE_WORDS
+) -> DataFrame:
+    """Replace ``text`` by ``n_words``, ``n_matched`` and ``score``, the sum of its words' weights.
+
+    ``rules`` has one ``weight`` per ``word``; other words weigh nothing.
+    """
+    split = rows.withColumn(text, F.coalesce(split_words(F.col(text)), F.array()))
+    matched = with_matches(split, text, rules.select("word", "weight"), max_inline_rules)
+    zero = F.lit(0).cast("bigint")
+    return matched.withColumns(
+        {
+            "n_words": F.size(text).cast("bigint"),
+            "n_matched": F.size("matches").cast("bigint"),
+            "score": F.aggregate("matches", zero, lambda score, rule: score + rule["weight"]),
+        }
+    ).drop(text, "matches")
+
+
+def _match_in_place(
+    rows: DataFrame, words: str, json_entries: Sequence[str], entry_type: StructType
+) -> DataFrame:
+    entries = F.from_json(F.lit(f"[{','.join(json_entries)}]"), ArrayType(entry_type))
+    entry_of = F.map_from_arrays(entries["word"], entries)
+    # Map lookups scan the keys, so a hashed membership test first drops the words without an entry.
+    listed = [json.loads(entry)["word"] for entry in json_entries]
+    found = F.filter(words, lambda word: word.isin(listed))
+    return rows.withColumn("matches", F.transform(found, lambda word: entry_of[word]))
 
 
-def _score_by_join(rows: DataFrame, text: str, rules: DataFrame) -> DataFrame:
+def _match_by_join(rows: DataFrame, words: str, table: DataFrame) -> DataFrame:
     # Row ids are stored before the shuffle, so a task that is run again cannot number differently.
     numbered = stored_copy(rows.withColumn("_row_id", F.monotonically_increasing_id()))
-    words = numbered.withColumn("_word", F.explode_outer(split_words(F.col(text)))).drop(text)
-    return (
-        lookup_join(words, rules.toDF("_word", "_weight"), ["_word"])
-        .groupBy(*numbered.drop(text).columns)
-        .agg(
-            F.count("_word").alias("n_words"),
-            F.count("_weight").alias("n_matched"),
-            sum_or_zero("_weight").alias("score"),
-        )
-        .drop("_row_id")
+    occurrences = numbered.select("_row_id", F.explode(words).alias("word"))
+    matches = (
+        lookup_join(occurrences, table, ["word"], "inner")
+        .groupBy("_row_id")
+        .agg(F.collect_list(F.struct(*table.columns)).alias("matches"))
     )
+    return numbered.join(matches, "_row_id", "left").drop("_row_id")

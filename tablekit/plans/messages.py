@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from tablekit.jobs.activity import leading_buyers, order_totals_by_age, partition_profile
 from tablekit.jobs.words import file_lines, merge_word_counts, most_frequent_allowed
 from tablekit.operators.keyed import count_by_key
-from tablekit.operators.layout import shard_number, write_groups
+from tablekit.operators.layout import shard_number
 from tablekit.operators.ordering import with_row_number
 from tablekit.operators.sets import labelled_union
 from tablekit.operators.words import count_words, score_texts
 from tablekit.plans.sql_parts import FILE_WORDS, MESSAGE_WORDS, ORDER_ROWS, SCORED_RECORDS, utc
 from tablekit.sources.tables import read_table
 from tablekit.sources.topics import RECORD_ID
-from tablekit.storage import work_folder
+from tablekit.storage import stored_table, work_folder
 
 _BOTH_TOPICS = """(
     SELECT 'words' AS topic, * FROM word_messages
@@ -151,7 +151,7 @@ def orders_rebalanced(spark: SparkSession, data_dir: str, shards: int = 3) -> Da
     """Deal the order records evenly into shards, store each on its own and read them back."""
     orders = read_table(spark, data_dir, "order_messages")
     dealt = orders.select(*RECORD_ID, "payload", shard_number(shards).alias("shard"))
-    return write_groups(dealt, "shard", work_folder(spark, "order-shards"))
+    return stored_table(dealt, work_folder(spark, "order-shards"), subfolder_by="shard")
 
 
 def _topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -1,11 +1,12 @@
 """Queries that replay the stored order topic through a streaming job, stopping and resuming it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablekit.plans.sql_parts import ORDER_ROWS, in_windows, interval_start, utc
-from tablekit.sources.embedded import embedded_database, load_table
+from tablekit.sources.embedded import load_small_table, memory_database
 from tablekit.sources.tables import read_table
-from tablekit.storage import stored_copy, work_folder
+from tablekit.storage import work_folder
 from tablekit.streaming.orders import (
     OrderCounter,
     OrderLedger,
@@ -18,14 +19,12 @@ from tablekit.streaming.replay import replay
 
 
 def order_total_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the running total of ordered quantities in a counter row of an embedded database.
-
-    Only a local session can reach that database; on a cluster, give ``OrderCounter`` the real one.
-    """
-    with embedded_database(spark) as database:
-        load_table(read_table(spark, data_dir, "order_counters"), database, "counters", key="id")
+    """Keep the running total of ordered quantities in a counter row of an in-memory database."""
+    with memory_database(spark) as database:
+        counters = read_table(spark, data_dir, "order_counters")
+        load_small_table(counters, database, "counters", key="id")
         job = OrderCounter(spark, work_folder(spark, "order-counter"), database, "counters")
-        return stored_copy(replay(_orders(spark, data_dir), job))
+        return replay(_orders(spark, data_dir), job)
 
 
 ORDER_COUNTERS_SQL = f"""
@@ -38,7 +37,9 @@ FROM order_counters
 def order_total_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each topic partition exactly once, despite redeliveries and a crash mid-way."""
     job = PartitionTotals(spark, work_folder(spark, "partition-totals"))
-    return replay(_orders(spark, data_dir), job, crash_after_batch=1)
+    # In stored order, unlike by arrival time, a record's deliveries can fall in different batches.
+    stored_order = F.monotonically_increasing_id()
+    return replay(_orders(spark, data_dir), job, order=stored_order, crash_after_batch=1)
 
 
 PARTITION_TOTALS_SQL = f"""

@@ -14,10 +14,10 @@ from tablekit.operators.keyed import (
     sum_by_key,
     value_counts_by_key,
 )
-from tablekit.operators.layout import bucket_number, partition_report, resize, write_groups
+from tablekit.operators.layout import bucket_number, partition_report, resize
 from tablekit.operators.ordering import first_values, with_slice_number
 from tablekit.sources.tables import read_table
-from tablekit.storage import work_folder
+from tablekit.storage import stored_table, work_folder
 
 # The start of every slice's tag: "partition number" in Chinese, with a full-width colon.
 SLICE_TAG = "分区号："
@@ -87,7 +87,7 @@ FROM user_scores
 def score_parity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the scores in one group per remainder of 2, and describe each stored group."""
     members = read_table(spark, data_dir, "user_scores").select("*", _remainder())
-    stored = write_groups(members, "remainder", work_folder(spark, "parity-groups"))
+    stored = stored_table(members, work_folder(spark, "parity-groups"), subfolder_by="remainder")
     return stored.groupBy("remainder").agg(
         F.count("*").alias("n"),
         F.min("score").alias("min_score"),
@@ -166,7 +166,7 @@ def scores_bucketed_by_user(spark: SparkSession, data_dir: str, buckets: int = 2
     """Store the scores in buckets that keep a user's rows together, and count what each holds."""
     scores = read_table(spark, data_dir, "user_scores")
     placed = scores.withColumn("bucket_no", bucket_number("user_id", buckets))
-    stored = write_groups(placed, "bucket_no", work_folder(spark, "score-buckets"))
+    stored = stored_table(placed, work_folder(spark, "score-buckets"), subfolder_by="bucket_no")
     return count_by_key(stored, "user_id", "bucket_no")
 
 

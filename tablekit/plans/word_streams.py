@@ -10,6 +10,7 @@ from tablekit.plans.sql_parts import (
     EVENT_WINDOW_WORDS,
     MESSAGE_WORDS,
     SCORED_RECORDS,
+    in_windows,
     interval_start,
     utc,
 )
@@ -153,6 +154,25 @@ GROUP BY ALL
 """
 
 
+def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rows that closing windows set aside, to trace missing counts to their senders."""
+    job = ClosingWindowWordCounts(spark, work_folder(spark, "punctual-words"))
+    _replay_words(data_dir, job)
+    return job.set_aside()
+
+
+LATE_MESSAGES_SQL = f"""
+SELECT topic_partition, msg_offset, user_id, payload, {utc("ts")} AS ts,
+       {utc("arrived_at")} AS arrived_at,
+       CASE WHEN ts IS NULL THEN 'no_event_time' ELSE 'late' END AS reason
+FROM word_messages
+WHERE ts IS NULL OR (topic_partition, msg_offset) IN (
+    SELECT topic_partition, msg_offset
+    FROM {in_windows("word_messages", "ts", 600, 240)}
+    WHERE {utc("arrived_at")} >= window_end + INTERVAL 10 MINUTES)
+"""
+
+
 def stream_distinct_words_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of distinct words per event-time window without keeping the words."""
     return _replay_words(data_dir, DistinctWordEstimates(spark, work_folder(spark, "vocabulary")))

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablekit.storage import FileStore
+from tablekit.storage import FileStore, write_parquet
 
 _LABEL = re.compile(r"[\w.-]+")
 
@@ -37,4 +37,4 @@ class SnapshotTable:
             raise ValueError(f"a label takes letters, digits, '_', '.' and '-', unlike {label!r}")
         version = f"{self._folder}/{len(self.labels()):010d}-{label}"
         with self._store.publishing(version) as draft:
-            rows.write.parquet(draft)
+            write_parquet(rows, draft)

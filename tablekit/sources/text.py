@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import nullcontext
 from urllib.parse import quote
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.operators.batches import for_each_batch
 from tablekit.operators.ordering import index_in_partition
 from tablekit.session import shuffle_partitions
 from tablekit.storage import FileStore
@@ -58,21 +60,13 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     if store.exists(folder):
         raise FileExistsError(folder)
     store.make_folder(folder)
-    address = store.qualified(folder)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open_folder(address)
-        # A file gets its name only when it is whole, so a lost task leaves nothing to be read.
-        draft = f"{root}/_draft-{uuid.uuid4().hex}"
-        for batch in batches:
-            for file_id, content in zip(*batch.columns):
-                with file_system.open_output_stream(draft) as target:
-                    target.write(content.as_buffer())
-                file_system.move(draft, f"{root}/{file_id}.txt")
-            yield batch.select(["file_id"])
-
     rows = files.select(F.col("file_id").cast("bigint"), "content")
-    rows.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
+    for_each_batch(
+        rows,
+        _write_files,
+        setting=store.qualified(folder),
+        set_up=lambda address: nullcontext(_open_folder(address)),
+    )
 
 
 def read_lines_with_offsets(
@@ -107,6 +101,16 @@ def read_lines_with_offsets(
     )
 
 
+def _write_files(files: pa.RecordBatch, folder: tuple[FileSystem, str]) -> None:
+    file_system, root = folder
+    # A file gets its name only when it is whole, so a lost task leaves nothing to be read.
+    draft = f"{root}/_draft-{uuid.uuid4().hex}"
+    for file_id, content in zip(*files.columns):
+        with file_system.open_output_stream(draft) as target:
+            target.write(content.as_buffer())
+        file_system.move(draft, f"{root}/{file_id}.txt")
+
+
 def _lines_starting_in(
     source: pa.NativeFile, start: int, stop: int
 ) -> tuple[np.ndarray, list[bytes]]:

@@ -1,21 +1,28 @@
 """Working folders and durable copies on the storage that all executors share.
 
 Everything lies under ``spark.checkpoint.dir``, so losing an executor loses no intermediate
-result. Nothing here deletes: results are read lazily from these folders, and the cluster's
-retention policy expires them once the application has ended.
+result. Results are read lazily from working folders, so those stay until the cluster's retention
+policy expires them. Only a scratch folder is removed, by the block that made it.
 """
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablekit.session import is_local
+from tablekit.session import default_settings, is_local, java_class
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WRITE_SETTINGS = {
+    # The default encoding of timestamps has no statistics, so no time filter could skip a file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that feeds a few subfolders keeps a file open in each instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the session's shared folder; only a local session may fall back on a temporary one."""
@@ -35,11 +42,42 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return FileStore(spark, folder).qualified(folder)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new working folder, and remove it when the block ends."""
+    folder = work_folder(spark, purpose)
+    path = java_class(spark, "org.apache.hadoop.fs.Path")(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        files.delete(path, True)
+
+
+def write_parquet(
+    rows: DataFrame,
+    folder: str,
+    subfolder_by: str | None = None,
+    options: Mapping[str, str] | None = None,
+) -> None:
+    """Write a new Parquet table, with a subfolder for each value of ``subfolder_by`` if given."""
+    with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+        rows.write.options(**(options or {})).parquet(folder, partitionBy=subfolder_by)
+
+
+def stored_table(rows: DataFrame, folder: str, subfolder_by: str | None = None) -> DataFrame:
+    """Store ``rows`` as a new Parquet table, and return that table.
+
+    Every task writes its own part of each subfolder, so a large group is never gathered.
+    """
+    write_parquet(rows, folder, subfolder_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
 def stored_copy(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table, which later steps can prune and size."""
-    folder = work_folder(rows.sparkSession, "copy")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """Compute ``rows`` once into a working table, which later steps can prune and size."""
+    return stored_table(rows, work_folder(rows.sparkSession, "copy"))
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -64,7 +102,7 @@ class FileStore:
     """Listing and renaming on the file system of ``path``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = java_class(spark, "org.apache.hadoop.fs.Path")
         self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:

@@ -5,65 +5,88 @@ That rules out a watermark, and the state store would grow by every window and w
 counts are kept per pane in Parquet instead, where old panes cost nothing until a record needs one.
 """
 
-from collections.abc import Callable
+import heapq
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from itertools import chain, pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.text import nonempty_words, split_words
-from tablekit.functions.times import SlidingWindows, floor_time
+from tablekit.functions.times import SlidingWindows, floor_time, micros
 from tablekit.operators.keyed import count_by_key
-from tablekit.operators.windows import WINDOW_BOUNDS, into_windows
+from tablekit.operators.windows import sum_panes_into_windows
 from tablekit.operators.words import Splitter, explode_words
-from tablekit.streaming.batch_log import BatchLog, add_up, replace_groups
 from tablekit.streaming.job import ARRIVAL_WINDOWS, BATCH_INTERVAL, StreamJob
+from tablekit.streaming.sinks import MergeSink, add_up, replace_groups
 
 WINDOW_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, word string, n bigint"
 
-_MAX_LISTED_WINDOWS = 20_000
+# Beyond these, a batch also publishes the unchanged windows between those that it changed.
+_MAX_LISTED_PANES = 20_000
+_MAX_SKIPPED_GAPS = 16
 
 OutputAction = Callable[[DataFrame, int], object]
+Period = tuple[int, int]
+
+
+def count_words_per_pane(
+    records: DataFrame, width: timedelta, split: Splitter = split_words
+) -> DataFrame:
+    """Return the occurrences ``n`` of each ``word`` per ``pane``, an interval of arrival time."""
+    pane = floor_time(F.col("arrived_at"), width).alias("pane")
+    words = explode_words(records.select(pane, "payload"), "payload", split)
+    return count_by_key(words, "pane", "word")
 
 
 class PaneCounts:
-    """The stored occurrences ``n`` of each ``word`` per ``pane``, an interval of arrival time."""
+    """The stored word counts per pane, from which any window can be added up."""
 
     def __init__(self, spark: SparkSession, folder: str, width: timedelta, split: Splitter):
         schema = "pane timestamp, word string, n bigint"
-        self._log = BatchLog(spark, folder, schema, add_up(["pane", "word"]))
+        self._counts = MergeSink(spark, folder, schema, add_up(["pane", "word"]), cluster_by="pane")
         self._width = width
         self._split = split
 
     def add(self, records: DataFrame, batch_id: int) -> None:
         """Count the words of one batch of records."""
-        pane = floor_time(F.col("arrived_at"), self._width).alias("pane")
-        words = explode_words(records.select(pane, "payload"), "payload", self._split)
-        self._log.add(count_by_key(words, "pane", "word"), batch_id)
+        self._counts.add(count_words_per_pane(records, self._width, self._split), batch_id)
 
     def read(self) -> DataFrame:
         """Return the counts of all batches together."""
-        return self._log.read()
+        return self._counts.read()
 
     def windows_changed_by(self, batch_id: int, windows: SlidingWindows) -> DataFrame:
         """Return the whole counts of every window that a stored batch added to.
 
-        If those are too many to list, all windows from the first of them on are returned.
+        The scan skips the history that lies outside these windows, also between late records.
         """
-        changed = into_windows(self._log.batch(batch_id), "pane", windows)
-        in_order = changed.select(F.unix_micros("window_start").alias("start")).distinct()
-        starts = [row.start for row in in_order.orderBy("start").take(_MAX_LISTED_WINDOWS + 1)]
-        earliest = F.timestamp_micros(F.lit(min(starts, default=None)).cast("bigint"))
-        wanted = F.col("window_start") >= earliest
-        if 0 < len(starts) <= _MAX_LISTED_WINDOWS:
-            wanted = F.expr(f"unix_micros(window_start) IN ({', '.join(map(str, starts))})")
-        panes = self._log.unmerged().where(F.col("pane") >= earliest)
-        return (
-            into_windows(panes, "pane", windows)
-            .where(wanted)
-            .groupBy(*WINDOW_BOUNDS, "word")
-            .agg(F.sum("n").alias("n"))
-        )
+        reach = micros(windows.length - self._width)
+        starts = [(first - reach, last) for first, last in self._periods(batch_id, windows.length)]
+        needed = [(first, last + reach) for first, last in starts]
+        panes = self._counts.unmerged().where(_within("pane", needed))
+        return sum_panes_into_windows(panes, "word", windows).where(_within("window_start", starts))
+
+    def _periods(self, batch_id: int, min_gap: timedelta) -> list[Period]:
+        """Cover the panes of a stored batch with a few periods, leaving out its widest gaps."""
+        distinct = self._counts.batch(batch_id).select(F.unix_micros("pane").alias("at")).distinct()
+        panes = [row.at for row in distinct.orderBy("at").take(_MAX_LISTED_PANES + 1)]
+        if len(panes) > _MAX_LISTED_PANES:
+            return [tuple(distinct.agg(F.min("at"), F.max("at")).collect()[0])]
+        gaps = [gap for gap in pairwise(panes) if gap[1] - gap[0] > micros(min_gap)]
+        widest = heapq.nlargest(_MAX_SKIPPED_GAPS, gaps, key=lambda gap: gap[1] - gap[0])
+        bounds = sorted(chain(panes[:1], *widest, panes[-1:]))
+        return list(zip(bounds[::2], bounds[1::2]))
+
+
+def _within(time: str, periods: Sequence[Period]) -> Column:
+    """Tell whether a time lies in a period, whose bounds are epoch microseconds and included."""
+    terms = (
+        f"{time} >= timestamp_micros({first}) AND {time} <= timestamp_micros({last})"
+        for first, last in periods
+    )
+    return F.expr(" OR ".join(terms) or "false")
 
 
 class IntervalWordCounts(StreamJob):
@@ -107,7 +130,7 @@ class WindowWordCounts(StreamJob):
         self.windows = windows
         self._action = action
         self._panes = PaneCounts(spark, f"{folder}/panes", windows.pane, self.split)
-        self._reports = BatchLog(
+        self._reports = MergeSink(
             spark, f"{folder}/reports", self.report_schema, replace_groups("window_start")
         )
 

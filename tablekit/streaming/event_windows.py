@@ -12,8 +12,8 @@ from tablekit.operators.windows import WINDOW_BOUNDS, into_windows
 from tablekit.operators.words import explode_words
 from tablekit.sources.topics import RECORD_SCHEMA
 from tablekit.streaming.arrival_windows import WINDOW_COUNT_SCHEMA
-from tablekit.streaming.batch_log import BatchLog, add_up
 from tablekit.streaming.job import EVENT_WINDOWS, StateJob, StreamJob
+from tablekit.streaming.sinks import AppendSink, MergeSink, add_up
 
 GRACE = timedelta(minutes=10)
 
@@ -27,7 +27,7 @@ class EventTimeWordCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, windows: SlidingWindows = EVENT_WINDOWS):
         super().__init__(spark, folder)
         self.windows = windows
-        self._counts = BatchLog(
+        self._counts = MergeSink(
             spark, f"{folder}/counts", WINDOW_COUNT_SCHEMA, add_up([*WINDOW_BOUNDS, "word"])
         )
 
@@ -70,7 +70,7 @@ class ClosingWindowWordCounts(EventTimeWordCounts):
     ):
         super().__init__(spark, folder, windows)
         self.grace = grace
-        self._late = BatchLog(spark, f"{folder}/late", f"{RECORD_SCHEMA}, reason string")
+        self._late = AppendSink(spark, f"{folder}/late", f"{RECORD_SCHEMA}, reason string")
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return records

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablekit.functions.times import SlidingWindows, micros
 from tablekit.session import default_settings, is_local
 from tablekit.sources.topics import Topic
-from tablekit.streaming.batch_log import BatchLog, upsert
+from tablekit.streaming.sinks import MergeSink, upsert
 
 BATCH_INTERVAL = timedelta(seconds=3)
 ARRIVAL_WINDOWS = SlidingWindows(length=timedelta(seconds=9), slide=timedelta(seconds=3))
@@ -90,7 +90,7 @@ class StateJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
         super().__init__(spark, folder)
-        self._table = BatchLog(spark, f"{folder}/table", schema, upsert(keys))
+        self._table = MergeSink(spark, f"{folder}/table", schema, upsert(keys))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         if not self._table.add(batch, batch_id):

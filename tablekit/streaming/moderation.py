@@ -6,29 +6,55 @@ runs. A deny entry has a ``word``, and holds from ``added_at`` until just before
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.text import nonempty_words
 from tablekit.functions.times import SlidingWindows
 from tablekit.operators.joins import lookup_join
-from tablekit.operators.words import explode_words, score_texts
-from tablekit.sources.topics import RECORD_ID, RECORD_SCHEMA
-from tablekit.storage import cached
+from tablekit.operators.words import MAX_INLINE_WORDS, score_texts, with_matches
+from tablekit.sources.topics import RECORD_SCHEMA
 from tablekit.streaming.arrival_windows import OutputAction, WindowWordCounts
-from tablekit.streaming.batch_log import BatchLog, add_up
 from tablekit.streaming.job import ARRIVAL_WINDOWS, StreamJob
 from tablekit.streaming.redeliveries import SeenRecords
+from tablekit.streaming.sinks import AppendSink, MergeSink, add_up
 
 Loader = Callable[[], DataFrame]
 
 
-def match_deny_list(words: DataFrame, time: str, entries: DataFrame, how: str) -> DataFrame:
-    """Keep (``left_semi``) or drop (``left_anti``) the rows whose word is denied at ``time``."""
-    not_yet_removed = F.isnull("removed_at") | (F.col("removed_at") > F.col(time))
-    in_force = (F.col("added_at") <= F.col(time)) & not_yet_removed
-    listed = entries.select("word", "added_at", "removed_at")
-    return lookup_join(words, listed, ["word"], how, where=in_force)
+def drop_denied_words(words: DataFrame, time: str, entries: DataFrame) -> DataFrame:
+    """Drop the rows whose ``word`` is denied at ``time``."""
+    in_force = _in_force(F.col("period"), time)
+    return lookup_join(words, _deny_periods(entries), ["word"], "left_anti", where=in_force)
+
+
+def with_denied_words(
+    records: DataFrame, entries: DataFrame, max_inline_words: int = MAX_INLINE_WORDS
+) -> DataFrame:
+    """Add the sorted ``denied_words`` of each payload as of its arrival, and their ``n_hits``."""
+
+    def is_denied(match: Column) -> Column:
+        return F.exists(match["periods"], lambda period: _in_force(period, "arrived_at"))
+
+    listed = _deny_periods(entries).groupBy("word").agg(F.collect_set("period").alias("periods"))
+    split = records.withColumn("_words", nonempty_words(F.col("payload")))
+    return (
+        with_matches(split, "_words", listed, max_inline_words)
+        .withColumn("_hits", F.filter("matches", is_denied)["word"])
+        .withColumn("denied_words", F.sort_array(F.array_distinct("_hits")))
+        .withColumn("n_hits", F.size("_hits").cast("bigint"))
+        .drop("_words", "matches", "_hits")
+    )
+
+
+def _deny_periods(entries: DataFrame) -> DataFrame:
+    period = F.struct(*(F.unix_micros(bound).alias(bound) for bound in ("added_at", "removed_at")))
+    return entries.where(F.isnotnull("word")).select("word", period.alias("period"))
+
+
+def _in_force(period: Column, time: str) -> Column:
+    instant, removed_at = F.unix_micros(time), period["removed_at"]
+    return (period["added_at"] <= instant) & (removed_at.isNull() | (removed_at > instant))
 
 
 class AllowedWordWindows(WindowWordCounts):
@@ -50,7 +76,7 @@ class AllowedWordWindows(WindowWordCounts):
         self._load_deny_list = load_deny_list
 
     def report(self, counts: DataFrame) -> DataFrame:
-        allowed = match_deny_list(counts, "window_end", self._load_deny_list(), "left_anti")
+        allowed = drop_denied_words(counts, "window_end", self._load_deny_list())
         every_window = counts.select("window_start").distinct()
         return allowed.unionByName(every_window, allowMissingColumns=True)
 
@@ -58,38 +84,33 @@ class AllowedWordWindows(WindowWordCounts):
 class MessageScreening(StreamJob):
     """Sends each record, once, to a quarantine if a word of it was denied when it arrived.
 
-    All other records go to a clean output.
+    All other records go to a clean output. One write fills both, so a list that changes during a
+    crash cannot send a record to both outputs or to neither.
     """
 
     def __init__(self, spark: SparkSession, folder: str, load_deny_list: Loader):
         super().__init__(spark, folder)
         self._load_deny_list = load_deny_list
         self._seen = SeenRecords(spark, f"{folder}/seen")
-        findings = "denied_words array<string>, n_hits bigint"
-        self._quarantine = BatchLog(spark, f"{folder}/quarantine", f"{RECORD_SCHEMA}, {findings}")
-        self._clean = BatchLog(spark, f"{folder}/clean", RECORD_SCHEMA)
+        schema = f"{RECORD_SCHEMA}, denied_words array<string>, n_hits bigint, output string"
+        self._outputs = AppendSink(spark, f"{folder}/screened", schema, subfolder_by="output")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._seen.first_deliveries(batch, batch_id)) as records:
-            words = explode_words(records, "payload", nonempty_words)
-            hits = match_deny_list(words, "arrived_at", self._load_deny_list(), "left_semi")
-            findings = hits.groupBy(*RECORD_ID).agg(
-                F.sort_array(F.collect_set("word")).alias("denied_words"),
-                F.count("*").alias("n_hits"),
-            )
-            self._quarantine.add(records.join(findings, list(RECORD_ID)), batch_id)
-            # What was stored decides, so a list that changes before a replay cannot send a record
-            # to both outputs or to neither.
-            diverted = self._quarantine.batch(batch_id)
-            self._clean.add(records.join(diverted, list(RECORD_ID), "left_anti"), batch_id)
+        records = self._seen.first_deliveries(batch, batch_id)
+        judged = with_denied_words(records, self._load_deny_list())
+        output = F.when(F.col("n_hits") > 0, "quarantine").otherwise("clean")
+        self._outputs.add(judged.withColumn("output", output), batch_id)
 
     def result(self) -> DataFrame:
         """Return the quarantined records with their ``denied_words`` and ``n_hits``."""
-        return self._quarantine.read()
+        return self._output("quarantine")
 
     def clean_records(self) -> DataFrame:
         """Return the records that held no denied word."""
-        return self._clean.read()
+        return self._output("clean").drop("denied_words", "n_hits")
+
+    def _output(self, name: str) -> DataFrame:
+        return self._outputs.read().where(F.col("output") == name).drop("output")
 
 
 class SenderScores(StreamJob):
@@ -107,7 +128,7 @@ class SenderScores(StreamJob):
             "last_arrived_at timestamp"
         )
         merge = add_up(["user_id"], highest=["best_score", "last_arrived_at"])
-        self._state = BatchLog(spark, f"{folder}/state", schema, merge)
+        self._state = MergeSink(spark, f"{folder}/state", schema, merge)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return records.select("user_id", "arrived_at", "payload")

@@ -15,14 +15,14 @@ from tablekit.sources.database import (
     Database,
     Transaction,
     checked_table_name,
-    scan_table,
+    read_small_table,
     transaction,
 )
 from tablekit.sources.topics import RECORD_ID
 from tablekit.storage import FileStore
-from tablekit.streaming.batch_log import BatchLog, add_up
 from tablekit.streaming.job import ARRIVAL_WINDOWS, StateJob, StreamJob
 from tablekit.streaming.redeliveries import SeenRecords
+from tablekit.streaming.sinks import AppendSink, MergeSink, add_up
 
 ORDER_INTERVAL = timedelta(milliseconds=200)
 ORDER_COUNTER_ID = 3
@@ -77,7 +77,7 @@ class OrderCounter(StreamJob):
 
     def result(self) -> DataFrame:
         """Return the counter table."""
-        return scan_table(self.spark, self._database, self._table, "id", pieces=1)
+        return read_small_table(self.spark, self._database, self._table, "id")
 
     def _claim(self, statements: Transaction, batch_id: int) -> bool:
         """Note ``batch_id`` as this job's last batch; False if it was noted already."""
@@ -104,7 +104,7 @@ class OrderLedger(StreamJob):
         super().__init__(spark, folder)
         self.interval = interval
         schema = "batch_start timestamp, n_rows bigint, delta bigint"
-        self._ledger = BatchLog(spark, f"{folder}/ledger", schema, add_up(["batch_start"]))
+        self._ledger = MergeSink(spark, f"{folder}/ledger", schema, add_up(["batch_start"]))
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return with_quantity(records, "arrived_at")
@@ -133,7 +133,7 @@ class PartitionTotals(StreamJob):
             "next_offset bigint"
         )
         merge = add_up(["topic_partition"], highest=["next_offset"])
-        self._totals = BatchLog(spark, f"{folder}/totals", schema, merge)
+        self._totals = MergeSink(spark, f"{folder}/totals", schema, merge)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return with_quantity(records, *RECORD_ID, "arrived_at")
@@ -159,7 +159,7 @@ class OrderQuarantine(StreamJob):
         super().__init__(spark, folder)
         self._seen = SeenRecords(spark, f"{folder}/seen")
         schema = "topic_partition int, msg_offset bigint, payload string, reason string"
-        self._quarantine = BatchLog(spark, f"{folder}/quarantine", schema)
+        self._quarantine = AppendSink(spark, f"{folder}/quarantine", schema)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         reason = reject_reason(F.col("payload")).alias("reason")

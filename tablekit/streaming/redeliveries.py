@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.offsets import offset_bit, offset_block
-from tablekit.streaming.batch_log import BatchLog
+from tablekit.operators.joins import lookup_join
+from tablekit.streaming.sinks import MergeSink, keep_all
 
-_SCHEMA = "topic_partition int, block bigint, bits bigint, last_arrived_at timestamp"
+_BLOCK = ("topic_partition", "block")
+_SCHEMA = (
+    "topic_partition int, block bigint, bits bigint, "
+    "first_arrived_at timestamp, last_arrived_at timestamp"
+)
 
 
 class SeenRecords:
@@ -17,7 +22,7 @@ class SeenRecords:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._log = BatchLog(spark, folder, _SCHEMA)
+        self._blocks = MergeSink(spark, folder, _SCHEMA, keep_all, cluster_by="last_arrived_at")
 
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Note the records of a batch, and return those that no earlier batch had, once each.
@@ -25,21 +30,25 @@ class SeenRecords:
         ``batch`` needs ``topic_partition``, ``msg_offset`` and ``arrived_at``. A replayed batch
         gets the same answer as the first time.
         """
-        block, bit = offset_block(F.col("msg_offset")), offset_bit(F.col("msg_offset"))
-        blocks = batch.groupBy("topic_partition", block.alias("block")).agg(
-            F.bit_or(bit).alias("bits"), F.max("arrived_at").alias("last_arrived_at")
+        bit = offset_bit(F.col("msg_offset"))
+        records = batch.withColumn("block", offset_block(F.col("msg_offset")))
+        blocks = records.groupBy(*_BLOCK).agg(
+            F.bit_or(bit).alias("bits"),
+            F.min("arrived_at").alias("first_arrived_at"),
+            F.max("arrived_at").alias("last_arrived_at"),
         )
-        self._log.add(blocks, batch_id)
-        if batch_id == 0:
-            return batch.distinct()
-        # A redelivery keeps its arrival time, so the scan can skip all older files.
-        (earliest,) = batch.agg(F.unix_micros(F.min("arrived_at"))).collect()[0]
-        recent = F.col("last_arrived_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
-        seen = self._log.unmerged(before=batch_id).where(recent)
-        seen = seen.select(F.col("topic_partition").alias("seen_partition"), "block", "bits")
-        same_record = [
-            F.col("topic_partition") == F.col("seen_partition"),
-            block == F.col("block"),
-            bit.bitwiseAND(F.col("bits")) != 0,
-        ]
-        return batch.distinct().join(seen, same_record, "left_anti")
+        self._blocks.add(blocks, batch_id)
+        if batch_id > 0:
+            seen = bit.bitwiseAND(F.col("bits")) != 0
+            records = lookup_join(records, self._earlier(batch_id), _BLOCK, "left_anti", where=seen)
+        return records.drop("block").distinct()
+
+    def _earlier(self, batch_id: int) -> DataFrame:
+        """Return the blocks of earlier batches that a stored batch could repeat.
+
+        A redelivery keeps its arrival time, so the scan skips all that is older than the batch.
+        """
+        earliest = self._blocks.batch(batch_id).agg(F.unix_micros(F.min("first_arrived_at")))
+        since = F.timestamp_micros(F.lit(earliest.collect()[0][0]).cast("bigint"))
+        recent = self._blocks.unmerged(before=batch_id).where(F.col("last_arrived_at") >= since)
+        return recent.select(*_BLOCK, "bits")

@@ -1,20 +1,19 @@
 """Running a streaming job over stored records, for backfills and recovery drills."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.operators.ordering import stored_positions
 from tablekit.sources.topics import FolderTopic
-from tablekit.storage import FileStore, work_folder
+from tablekit.storage import FileStore, scratch_folder, write_parquet
 from tablekit.streaming.job import StreamJob
 
 DELIVERIES = 3
 
 _MIN_FILE_ROWS = 10_000
+_QUANTILE_ACCURACY = 1000
 
 
 class PlannedCrash(RuntimeError):
@@ -25,40 +24,47 @@ def replay(
     records: DataFrame,
     job: StreamJob,
     deliveries: int = DELIVERIES,
+    order: Column | None = None,
     crash_after_batch: int | None = None,
 ) -> DataFrame:
-    """Stream a stored table through ``job`` in its stored order, and return the job's result.
+    """Stream stored records through ``job``, and return the job's result.
 
-    The records reach a topic folder in ``deliveries`` equal parts. The job takes each part as a
-    batch and stops, so every later part is handled by a run that resumes from the checkpoint. With
-    ``crash_after_batch`` the job also fails once at the worst moment, with that batch written but
-    its progress not saved.
+    The records reach a topic folder in up to ``deliveries`` parts of about equal size, by arrival
+    time or by the integer ``order``. The job takes each part as a batch and stops, so every later
+    part is handled by a run that resumes from the checkpoint. With ``crash_after_batch`` the job
+    also fails once at the worst moment, with that batch written but its progress not saved.
     """
-    folder = work_folder(job.spark, "replay")
-    store = FileStore(job.spark, folder)
-    topic = FolderTopic(f"{folder}/topic")
-    for batch_id, name in enumerate(_write_backlog(records, f"{folder}/backlog", deliveries)):
-        store.rename(f"{folder}/backlog/{name}", f"{topic.folder}/{name}")
-        if batch_id == crash_after_batch:
-            _run_and_crash(job, topic)
-        job.start(topic, until_caught_up=True).awaitTermination()
+    if order is None:
+        order = F.unix_micros("arrived_at")
+    with scratch_folder(job.spark, "replay") as folder:
+        store = FileStore(job.spark, folder)
+        backlog, topic = f"{folder}/backlog", FolderTopic(f"{folder}/topic")
+        _write_backlog(records.withColumn("_place", order), backlog, deliveries)
+        in_turn = sorted(store.names(backlog), key=lambda name: int(name.partition("=")[2]))
+        for batch_id, name in enumerate(in_turn):
+            store.rename(f"{backlog}/{name}", f"{topic.folder}/{name}")
+            if batch_id == crash_after_batch:
+                _run_and_crash(job, topic)
+            job.start(topic, until_caught_up=True).awaitTermination()
     return job.result()
 
 
-def _write_backlog(records: DataFrame, folder: str, deliveries: int) -> Sequence[str]:
+def _write_backlog(records: DataFrame, folder: str, deliveries: int) -> None:
     """Write one subfolder per delivery, with enough files to keep all cores busy."""
-    spark = records.sparkSession
-    position, total = stored_positions(records)
-    delivery_rows = max(math.ceil(total / deliveries), 1)
-    file_rows = math.ceil(delivery_rows / spark.sparkContext.defaultParallelism)
-    delivery = F.call_function("div", position, F.lit(delivery_rows))
-    (
-        records.withColumn("delivery", delivery)
-        .write.option("maxRecordsPerFile", max(file_rows, _MIN_FILE_ROWS))
-        .partitionBy("delivery")
-        .parquet(folder)
-    )
-    return sorted(FileStore(spark, folder).names(folder), key=lambda name: (len(name), name))
+    shares = [index / deliveries for index in range(deliveries)]
+    quantiles = F.percentile_approx("_place", shares, _QUANTILE_ACCURACY)
+    total, starts = records.agg(F.count("*"), quantiles).collect()[0]
+    if total == 0:
+        return
+    delivery = sum((F.col("_place") >= start).cast("int") for start in starts)
+    file_rows = math.ceil(total / deliveries / records.sparkSession.sparkContext.defaultParallelism)
+    options = {
+        "maxRecordsPerFile": str(max(file_rows, _MIN_FILE_ROWS)),
+        # The files are read once, so building dictionaries would cost more than it saves.
+        "parquet.enable.dictionary": "false",
+    }
+    dealt = records.withColumn("delivery", delivery).drop("_place")
+    write_parquet(dealt, folder, "delivery", options)
 
 
 def _run_and_crash(job: StreamJob, topic: FolderTopic) -> None:

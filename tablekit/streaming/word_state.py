@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.times import SlidingWindows, micros
 from tablekit.operators.keyed import count_by_key
-from tablekit.operators.windows import into_windows
+from tablekit.operators.windows import WINDOW_BOUNDS, into_windows, sum_panes_into_windows
 from tablekit.operators.words import count_words, explode_words
-from tablekit.streaming.batch_log import BatchLog, add_up
+from tablekit.streaming.arrival_windows import WINDOW_COUNT_SCHEMA, count_words_per_pane
 from tablekit.streaming.job import ARRIVAL_WINDOWS, BATCH_INTERVAL, StateJob, StreamJob
+from tablekit.streaming.sinks import MergeSink, add_up
 
 
 class RunningWordCount(StateJob):
@@ -58,20 +59,24 @@ class WordStateHistory(StreamJob):
         super().__init__(spark, folder)
         self.windows = windows
         schema = "window_end timestamp, word string, added bigint"
-        self._history = BatchLog(spark, f"{folder}/history", schema, add_up(["window_end", "word"]))
+        merge = add_up(["window_end", "word"])
+        self._history = MergeSink(spark, f"{folder}/history", schema, merge)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return records.select("arrived_at", "payload")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        words = into_windows(explode_words(batch, "payload"), "arrived_at", self.windows)
-        self._history.add(count_by_key(words, "window_end", "word", name="added"), batch_id)
+        panes = count_words_per_pane(batch, self.windows.pane)
+        counts = sum_panes_into_windows(panes, "word", self.windows)
+        self._history.add(counts.select("window_end", "word", F.col("n").alias("added")), batch_id)
 
     def result(self) -> DataFrame:
-        # However frequent a word is, it has at most one row per window here.
+        # However frequent a word is, it has a row per window. One shuffle serves both steps.
+        by_word = self._history.unmerged().repartition("word")
+        additions = by_word.groupBy("window_end", "word").agg(F.sum("added").alias("added"))
         so_far = Window.partitionBy("word").orderBy("window_end")
         total = F.sum("added").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-        return self._history.read().withColumn("total", total)
+        return additions.withColumn("total", total)
 
 
 class LiveClockWordCounts(StateJob):
@@ -83,8 +88,7 @@ class LiveClockWordCounts(StateJob):
 
     def __init__(self, spark: SparkSession, folder: str, windows: SlidingWindows = ARRIVAL_WINDOWS):
         windows.require_multiple_of(self.interval)
-        schema = "window_start timestamp, window_end timestamp, word string, n bigint"
-        super().__init__(spark, folder, schema, keys=["window_start", "window_end", "word"])
+        super().__init__(spark, folder, WINDOW_COUNT_SCHEMA, keys=[*WINDOW_BOUNDS, "word"])
         self.windows = windows
 
     def prepare(self, records: DataFrame) -> DataFrame:

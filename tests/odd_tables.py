@@ -47,14 +47,25 @@ _ORDER_RECORDS = [
 ] + [(9, 1, 8, "only junk", at(0), at(500))]
 
 _CONTENTS = [
-    f"{BOM}a b\n{BOM}\n", "", "\n", "\r", "a b\r\nb  a \r\n", "a\rb\n\r\n\nbad", "   \n,,,\n,a,,b,,",
-    f'"x,y",{EMOJI}\t{ACCENTS}\n', "a b\r\nb  a \r\n", "a " * 40_000, "null\x00\x0b\x85 always\n\r",
+    f"{BOM}a b\n{BOM}\n",
+    "",
+    "\n",
+    "\r",
+    "a b\r\nb  a \r\n",
+    "a\rb\n\r\n\nbad",
+    "   \n,,,\n,a,,b,,",
+    f'"x,y",{EMOJI}\t{ACCENTS}\n',
+    "a b\r\nb  a \r\n",
+    "a " * 40_000,
+    "null\x00\x0b\x85 always\n\r",
 ]
 
 _JSON_LINES = [
     f'{BOM}{{"name":"Ann","age":30}}',
     '{"name":"Ann","age":30}',
     ' {"age": 30, "name": "Ann"}\t',
+    '{"name":\n"Ann",\r"age":30}',
+    '{"name":"A\nn"}',
     '{"name":"ann","age":30,"zip":1,"credit":1,"memo":null}',
     '{"name":"Ann ","age":30,"zip":"01","credit":2.5,"likes":[1,"a"]}',
     '{"name":"","age":0,"vip":true}',

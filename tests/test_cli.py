@@ -50,7 +50,8 @@ def test_a_database_job_takes_connection_settings(spark, run):
     with embedded_database(spark) as database:
         load_table(users, database, "people", key="id")
         settings = ("--jdbc-url", database.url, "--table", "people")
-        assert listed(run("job", "scan-users", *settings, "--lower", 2)) == [(2, None, None, "null:0")]
+        scanned = run("job", "scan-users", *settings, "--lower", 2)
+    assert listed(scanned) == [(2, None, None, "null:0")]
 
 
 def test_a_stream_takes_topic_window_and_list_settings(run, tmp_path, odd_dir):

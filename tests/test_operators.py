@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tablekit.jobs.users import USER_SCHEMA
 from tablekit.operators import keyed, layout, sets
-from tablekit.operators.batches import map_batches
+from tablekit.operators.batches import for_each_batch, map_batches
 from tablekit.operators.schemas import SchemaMismatch, conform
 from tablekit.operators.sketches import frequent_values, split_points
 from tablekit.operators.words import score_texts
+from tablekit.storage import stored_table
 from tests.support import bag, frame, listed, plan_of
 
 
@@ -69,7 +70,7 @@ def test_distinct_rows_come_in_the_pieces_asked_for(spark, pieces):
 def test_equal_rows_are_dealt_evenly_into_readable_shards(spark, tmp_path, partitions, shards):
     rows = spark.range(0, 600, 1, partitions).select(F.lit("same").alias("v"))
     folder = str(tmp_path / "shards")
-    layout.write_groups(rows.withColumn("shard", layout.shard_number(shards)), "shard", folder)
+    stored_table(rows.withColumn("shard", layout.shard_number(shards)), folder, "shard")
     sizes = [spark.read.parquet(f"{folder}/shard={shard}").count() for shard in range(shards)]
     assert sizes == [600 // shards] * shards
 
@@ -136,6 +137,14 @@ def test_set_up_is_entered_and_left_once_per_partition(spark):
     assert (entered.value, left.value) == (2, 2)
 
 
+def test_an_action_sees_every_row_and_its_failure_fails_the_job(spark):
+    total = spark.sparkContext.accumulator(0)
+    for_each_batch(spark.range(30_000), lambda batch, step: total.add(len(batch) * step), setting=2)
+    assert total.value == 60_000
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        for_each_batch(spark.range(1), lambda batch, divisor: len(batch) / divisor, setting=0)
+
+
 def test_frequent_values_hold_their_bounds_when_the_sketch_overflows(spark):
     frequent = F.expr("if(id % 2 = 0, int(sqrt(id % 1000)), -id)")
     rows = spark.range(0, 400_000, 1, 6).select(frequent.alias("v"))
@@ -159,5 +168,20 @@ def test_texts_score_the_same_inline_and_by_join(spark, max_inline_rules):
     rules = frame(spark, [("hero", 1), ("king", 2), ("page", 0)], "word string, weight int")
     texts = [(1, "hero king king x page"), (2, None), (2, None), (3, "  "), (4, "")]
     scored = score_texts(frame(spark, texts, "id int, t string"), "t", rules, max_inline_rules)
-    assert scored.schema.simpleString() == "struct<id:int,n_words:bigint,n_matched:bigint,score:bigint>"
-    assert bag(scored) == bag([(1, 5, 4, 5), (2, 0, 0, 0), (2, 0, 0, 0), (3, 0, 0, 0), (4, 1, 0, 0)])
+    measures = [(name, "bigint") for name in ("n_words", "n_matched", "score")]
+    assert scored.dtypes == [("id", "int"), *measures]
+    expected = [(1, 5, 4, 5), (2, 0, 0, 0), (2, 0, 0, 0), (3, 0, 0, 0), (4, 1, 0, 0)]
+    assert bag(scored) == bag(expected)
+
+
+@pytest.mark.parametrize(
+    ("listed_words", "joins"),
+    [([], False), (['"\\\x00'], False), (["w" * 5000], True)],
+    ids=["empty", "escapes", "long"],
+)
+def test_only_a_list_of_few_bytes_becomes_part_of_the_plan(spark, listed_words, joins):
+    rules = frame(spark, [(word, 3) for word in listed_words], "word string, weight int")
+    scored = score_texts(frame(spark, [(" ".join(["x", *listed_words]),)], "t string"), "t", rules)
+    assert ("Join" in plan_of(scored)) == joins
+    n_listed = len(listed_words)
+    assert listed(scored) == [(1 + n_listed, n_listed, 3 * n_listed)]

@@ -38,7 +38,9 @@ def test_a_run_of_equal_rows_spans_several_ranges(spark):
     assert largest_partition_share(numbered) < 0.4
 
 
-@pytest.mark.parametrize(("ascending", "order"), [(True, "NULLS FIRST"), (False, "DESC NULLS LAST")])
+@pytest.mark.parametrize(
+    ("ascending", "order"), [(True, "NULLS FIRST"), (False, "DESC NULLS LAST")]
+)
 def test_tags_sort_in_either_direction(spark, odd_dir, ascending, order):
     _, expected = run_sql(odd_dir, f"FROM user_tags ORDER BY user_id {order}, tag NULLS FIRST")
     assert [row[1:] for row in listed(tags_sorted_by_user(spark, odd_dir, ascending))] == expected
@@ -59,13 +61,21 @@ def test_top_rows_break_ties_and_put_nulls_last(spark):
 
 def test_first_values_follow_the_given_order(spark):
     rows = frame(spark, [(3, 1), (1, 3), (2, 2)], "id int, v int")
-    firsts = spark.range(1).select(first_values(rows, 2, "v", "id"), first_values(rows, 2, "v", "v"))
+    firsts = spark.range(1).select(*(first_values(rows, 2, "v", by) for by in ("id", "v")))
     assert listed(firsts) == [((3, 2), (1, 2))]
 
 
 @pytest.mark.parametrize(
     ("size", "slices", "spread"),
-    [(20, 4, 10), (10, 4, 10**6), (10, 3, 2**61), (2, 5, 10), (7, 1, 9), (900, 7, 2**30), (300, 70, 999)],
+    [
+        (20, 4, 10),
+        (10, 4, 10**6),
+        (10, 3, 2**61),
+        (2, 5, 10),
+        (7, 1, 9),
+        (900, 7, 2**30),
+        (300, 70, 999),
+    ],
 )
 def test_slices_equal_brute_force(spark, size, slices, spread):
     keys = random.Random(size).sample(range(-spread, spread), size)

@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from tablekit.plans import files, logins, messages, scores, users, word_streams
+from tablekit.plans import files, logins, messages, scores, user_database, users, word_streams
 from tablekit.plans.sql_parts import EVENT_WINDOW_WORDS, address
 from tests.support import bag, components_by_search, listed, run_sql
 
@@ -38,6 +38,17 @@ def test_split_points_are_ids_near_their_ranks(spark, folder):
         assert abs(bisect_right(ids, split_id) - split_no * total / 16) <= total / 200 + 1
 
 
+def test_balanced_ranges_bring_every_user_in_even_parts(spark, folder):
+    ids = [row[0] for row in run_sql(folder, user_database.USER_DATABASE_SCAN_SQL)[1]]
+    ranges = sorted(user_database.user_scan_balanced_ranges(spark, folder).collect())
+    assert [row.range_no for row in ranges] == list(range(len(ranges))) and len(ranges) <= 16
+    ends = [0, *(row.upper_id for row in ranges)]
+    assert ends == [*(row.lower_id - 1 for row in ranges), 99_999_999]
+    for row in ranges:
+        assert row.n_rows == sum(row.lower_id <= user <= row.upper_id for user in ids)
+        assert row.n_rows <= 1.25 * len(ids) / 16 + 1
+
+
 def test_rebalancing_keeps_every_row_and_evens_the_shards(spark, folder):
     rows = listed(messages.orders_rebalanced(spark, folder))
     _, stored = run_sql(folder, "SELECT topic_partition, msg_offset, payload FROM order_messages")
@@ -67,7 +78,8 @@ def test_layout_report_accounts_for_every_piece_and_row(spark, folder, pieces):
 
 
 def test_linked_accounts_equal_a_search_of_the_graph(spark, folder):
-    _, visits = run_sql(folder, f"SELECT user_id, {address('ip')} FROM logins WHERE user_id NOTNULL")
+    known = f"SELECT user_id, {address('ip')} FROM logins WHERE user_id IS NOT NULL"
+    _, visits = run_sql(folder, known)
     edges = [(user, user if number is None else f"ip {number}") for user, number in visits]
     groups = [
         [node for node in nodes if isinstance(node, int)] for nodes in components_by_search(edges)

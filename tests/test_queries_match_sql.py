@@ -83,6 +83,7 @@ STREAM_QUERIES = {
     word_streams.stream_denylist_windows: word_streams.ALLOWED_WORD_WINDOWS_SQL,
     word_streams.stream_event_time_windows: word_streams.EVENT_TIME_WINDOWS_SQL,
     word_streams.stream_windows_late_cutoff: word_streams.CLOSING_WINDOWS_SQL,
+    word_streams.stream_late_messages: word_streams.LATE_MESSAGES_SQL,
     word_streams.stream_denied_messages: word_streams.DENIED_MESSAGES_SQL,
     word_streams.stream_user_rule_scores: word_streams.SENDER_SCORES_SQL,
     word_streams.stream_topic_archive: word_streams.TOPIC_ARCHIVE_SQL,

@@ -3,6 +3,7 @@
 import os
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,13 @@ from tablekit.jobs.words import merge_word_counts
 from tablekit.session import default_settings
 from tablekit.sources.snapshots import SnapshotTable
 from tablekit.sources.tables import SCHEMAS
-from tablekit.storage import CHECKPOINT_SETTING, shared_root, work_folder
+from tablekit.storage import (
+    CHECKPOINT_SETTING,
+    scratch_folder,
+    shared_root,
+    work_folder,
+    write_parquet,
+)
 from tests.support import at, bag, frame, listed
 
 
@@ -44,6 +51,24 @@ def test_working_folders_are_new_and_under_the_shared_root(spark):
     assert first != second and shared_root(spark) in first
 
 
+def test_a_scratch_folder_goes_even_after_a_failure_and_takes_nothing_else(spark):
+    neighbour = work_folder(spark, "test")
+    write_parquet(spark.range(1), neighbour)
+    with pytest.raises(KeyError), scratch_folder(spark, "test") as folder:
+        write_parquet(spark.range(1), f"{folder}/rows")
+        raise KeyError
+    assert not os.path.exists(folder.removeprefix("file:"))
+    assert spark.read.parquet(neighbour).count() == 1
+
+
+def test_stored_times_have_the_statistics_that_let_filters_skip_files(spark, tmp_path):
+    rows = frame(spark, [(at(1),), (at(2.000001),)], "t timestamp").coalesce(1)
+    write_parquet(rows, str(tmp_path / "rows"))
+    (file,) = tmp_path.glob("rows/*.parquet")
+    statistics = pq.read_metadata(file).row_group(0).column(0).statistics
+    assert (statistics.min, statistics.max) == (at(1), at(2.000001))
+
+
 def test_default_settings_yield_to_the_user_and_leave_no_trace(spark):
     preferred = {"spark.sql.shuffle.partitions": "3", "spark.tablekit.example": "on"}
     with default_settings(spark, preferred):
@@ -69,7 +94,8 @@ def test_a_delivery_is_merged_only_once(spark, tmp_path):
 
     merge({"old": 1, "both": 2}, "day-1")
     merged = merge({"both": 3, "new": 4}, "day-2")
-    assert merged == bag([("old", 1, 1, "kept"), ("both", 2, 5, "updated"), ("new", 0, 4, "inserted")])
+    expected = [("old", 1, 1, "kept"), ("both", 2, 5, "updated"), ("new", 0, 4, "inserted")]
+    assert merged == bag(expected)
     assert merge({"both": 3, "new": 4}, "day-2") == merge({"old": 1, "both": 2}, "day-1") == merged
 
 

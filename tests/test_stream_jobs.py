@@ -7,17 +7,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tablekit.functions.times import SlidingWindows
-from tablekit.sources.tables import SCHEMAS
+from tablekit.plans.word_streams import DENIED_MESSAGES_SQL
+from tablekit.sources.tables import SCHEMAS, read_table
 from tablekit.sources.topics import FolderTopic
 from tablekit.streaming import arrival_windows
 from tablekit.streaming.archive import TopicArchive
 from tablekit.streaming.arrival_windows import WindowWordCounts
 from tablekit.streaming.event_windows import ClosingWindowWordCounts
-from tablekit.streaming.moderation import AllowedWordWindows, MessageScreening
+from tablekit.streaming.moderation import AllowedWordWindows, MessageScreening, with_denied_words
 from tablekit.streaming.orders import OrderLedger, OrderQuarantine
 from tablekit.streaming.word_state import RunningWordCount, WindowedWordState
 from tests.stream_support import Deliveries, crash
-from tests.support import EPOCH, at, bag, frame, listed
+from tests.support import EPOCH, assert_matches_sql, at, bag, frame, listed
 
 
 @pytest.fixture
@@ -81,8 +82,12 @@ def test_the_action_gets_whole_counts_of_only_the_windows_that_changed(spark, to
     assert handed[3] == bag([])
 
 
-def test_a_batch_may_change_more_windows_than_can_be_listed(spark, topic, folder, monkeypatch):
-    monkeypatch.setattr(arrival_windows, "_MAX_LISTED_WINDOWS", 2)
+@pytest.mark.parametrize(
+    ("limit", "value"),
+    [("_MAX_LISTED_PANES", 1), ("_MAX_SKIPPED_GAPS", 0), ("_MAX_SKIPPED_GAPS", 1)],
+)
+def test_a_batch_may_change_windows_far_apart(spark, topic, folder, monkeypatch, limit, value):
+    monkeypatch.setattr(arrival_windows, limit, value)
     job = WindowWordCounts(spark, folder)
     for second in (30, 0):
         topic.add_payloads("a", second=second)
@@ -127,6 +132,15 @@ def test_each_record_is_in_one_output_although_the_list_changes_in_a_crash(spark
     assert bag(job.clean_records().select("payload")) == bag([("ham",), (None,)])
 
 
+@pytest.mark.parametrize("max_inline_words", [1, 1000])
+def test_short_and_long_deny_lists_find_the_same_words(spark, odd_dir, max_inline_words):
+    records = read_table(spark, odd_dir, "word_messages").distinct()
+    judged = with_denied_words(records, read_table(spark, odd_dir, "deny_words"), max_inline_words)
+    assert judged.count() == records.count()
+    denied = judged.where("n_hits > 0").drop("payload", "ts", "arrived_at")
+    assert_matches_sql(denied, odd_dir, DENIED_MESSAGES_SQL)
+
+
 def test_rows_that_miss_a_window_or_lack_a_time_are_set_aside(spark, topic, folder):
     job = ClosingWindowWordCounts(spark, folder, grace=timedelta(seconds=5))
     topic.add(

@@ -4,11 +4,19 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tablekit.plans import order_streams, word_streams
 from tablekit.sources.tables import read_table
 from tablekit.storage import FileStore
-from tablekit.streaming import archive, arrival_windows, event_windows, moderation, orders, word_state
+from tablekit.streaming import (
+    archive,
+    arrival_windows,
+    event_windows,
+    moderation,
+    orders,
+    word_state,
+)
 from tablekit.streaming.replay import replay
 from tests.odd_tables import ODD_TABLES
 from tests.stream_support import Deliveries, crash
@@ -63,7 +71,8 @@ def test_a_crash_between_writing_and_saving_progress(spark, odd_dir, tmp_path, j
 
     job.write_batch = note_and_write
     table = "word_messages" if job_type in WORD_JOBS else "order_messages"
-    replay(read_table(spark, odd_dir, table), job, crash_after_batch=1)
+    stored_order = F.monotonically_increasing_id()
+    replay(read_table(spark, odd_dir, table), job, order=stored_order, crash_after_batch=1)
     assert written == [0, 1, 1, 2]
     assert_exact(build(job_type, spark, odd_dir, tmp_path), odd_dir)
 
