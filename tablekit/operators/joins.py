@@ -80,10 +80,7 @@ def salted_join(
     right rows. Finding the hot keys computes ``left`` an extra time; pass ``splits`` to take them
     from a cheaper frame. Splits only place rows and never change the result.
     """
-    splits = splits or find_hot_keys(left, on)
-    if splits.any_hot:
-        left, right = _deal_and_copy(left, right, on, splits, "_piece")
-        on = [*on, "_piece"]
+    left, right, on = _salted(left, right, on, splits or find_hot_keys(left, on))
     return _equi_join(left, right, on, how, null_safe, where).drop("_piece")
 
 
@@ -98,7 +95,9 @@ def lookup_join(
     """Look ``rows`` up in ``table``: by broadcast if it measures small, else by a salted join."""
     if fits_broadcast(table):
         return _equi_join(rows, F.broadcast(table), on, how, False, where)
-    return salted_join(rows, table, on, how, where=where)
+    rows, table, on = _salted(rows, table, on, find_hot_keys(rows, on))
+    # Without the hint, Spark could still broadcast a side by the size of its compressed files.
+    return _equi_join(rows, table.hint("merge"), on, how, False, where).drop("_piece")
 
 
 def join_pairs(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -139,6 +138,15 @@ def _field_bytes(field: StructField) -> Column:
     return F.coalesce(content, F.lit(0)).cast("bigint") + _BYTES_PER_FIELD
 
 
+def _salted(
+    left: DataFrame, right: DataFrame, on: Sequence[str], splits: KeySplits
+) -> tuple[DataFrame, DataFrame, Sequence[str]]:
+    """Add ``_piece`` to both sides and to the keys, unless no key is hot."""
+    if not splits.any_hot:
+        return left, right, on
+    return *_deal_and_copy(left, right, on, splits, "_piece"), [*on, "_piece"]
+
+
 def _deal_and_copy(
     dealt: DataFrame, copied: DataFrame, on: Sequence[str], splits: KeySplits, name: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -189,4 +197,4 @@ def _grid_join(
     tasks = shuffle_partitions(left.sparkSession)
     left = left.select(cell, *columns).repartition(tasks, "_cell")
     right = right.select(cell, *right_columns).repartition(tasks, "_cell")
-    return left.join(right, "_cell").drop("_cell")
+    return left.join(right.hint("merge"), "_cell").drop("_cell")

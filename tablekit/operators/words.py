@@ -96,4 +96,4 @@ def _match_by_join(rows: DataFrame, words: str, table: DataFrame) -> DataFrame:
         .groupBy("_row_id")
         .agg(F.collect_list(F.struct(*table.columns)).alias("matches"))
     )
-    return numbered.join(matches, "_row_id", "left").drop("_row_id")
+    return numbered.join(matches.hint("merge"), "_row_id", "left").drop("_row_id")

@@ -12,15 +12,18 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.functions.aggregates import sum_or_zero
 from tablekit.operators.batches import for_each_batch
 from tablekit.operators.ordering import index_in_partition
-from tablekit.session import shuffle_partitions
 from tablekit.storage import FileStore
 
 RANGE_BYTES = 32 * 1024 * 1024
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _READ_AHEAD_BYTES = 64 * 1024
+# A task reads about this much, where opening a file counts as reading _OPEN_COST_BYTES.
+_TASK_BYTES = 256 * 1024 * 1024
+_OPEN_COST_BYTES = 128 * 1024
 _ADDRESS = re.compile(r"(?P<scheme>[\w+.-]+):(?://(?P<authority>[^/]*))?(?P<path>/.*)")
 _ARROW_SCHEMES = {"s3a": "s3"}
 
@@ -84,6 +87,8 @@ def read_lines_with_offsets(
         F.substr("path", F.lit(len(address) + 2)).alias("file_name"),
         F.explode(starts).alias("start"),
     )
+    (work,) = listing.agg(sum_or_zero(F.col("length") + _OPEN_COST_BYTES)).collect()[0]
+    tasks = max(work // _TASK_BYTES, spark.sparkContext.defaultParallelism)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = _open_folder(address)
@@ -95,7 +100,7 @@ def read_lines_with_offsets(
                 yield pa.record_batch(columns, names=["file_name", "byte_offset", "line"])
 
     return (
-        ranges.repartition(shuffle_partitions(spark), "file_name", "start")
+        ranges.repartition(tasks, "file_name", "start")
         .mapInArrow(read, "file_name string, byte_offset bigint, line binary")
         .withColumn("line", F.rtrim(F.make_valid_utf8(F.col("line").cast("string")), F.lit("\r\n")))
     )

@@ -89,6 +89,14 @@ def test_a_lookup_falls_back_on_a_shuffle_beyond_the_limit(spark, request):
     assert bag(large) == bag(small)
 
 
+def test_what_measures_too_large_is_not_broadcast_by_estimate_either(spark):
+    rows, table = skewed(spark, 4000, "v"), frame(spark, [(0, 1)], "k long, w int")
+    with default_settings(spark, {BROADCAST_BYTES_SETTING: "1"}):
+        for joined in (lookup_join(rows, table, ["k"]), join_pairs(rows, table, ["k"])):
+            joined.collect()
+            assert "Broadcast" not in plan_of(joined)
+
+
 def test_every_row_meets_every_entry_on_both_routes(spark, request):
     rows = frame(spark, [(1,), (1,), (None,), *zip(range(2, 30))], "v int")
     table = frame(spark, [("a", 1), ("a", 1), (None, None)], "word string, weight int")
