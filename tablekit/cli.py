@@ -17,9 +17,10 @@ from tablekit import plans
 from tablekit.functions.times import SlidingWindows
 from tablekit.jobs import users, words
 from tablekit.session import build_session
-from tablekit.sources import text
+from tablekit.sources import json_lines, text
 from tablekit.sources.database import Database
 from tablekit.sources.topics import FolderTopic, KafkaTopic, Topic
+from tablekit.storage import write_parquet
 from tablekit.streaming import (
     archive,
     arrival_windows,
@@ -28,12 +29,15 @@ from tablekit.streaming import (
     orders,
     word_state,
 )
+from tablekit.streaming.job import StreamJob
 
 BATCH_JOBS = {
     "count-words": words.count_folder_words,
     "line-offsets": text.read_lines_with_offsets,
     "compact-text": text.compact_folder,
     "select-users": users.select_users,
+    "infer-json-fields": json_lines.infer_folder_fields,
+    "quarantine-users": users.quarantine_from_files,
     "append-users": users.append_users_to_folder,
     "scan-users": users.scan_users,
     "profile-id-ranges": users.profile_id_ranges,
@@ -100,7 +104,7 @@ def build_parser() -> ArgumentParser:
             for parameter in _parameters(target):
                 _add_option(command, parameter)
             if kind == "stream":
-                _add_topic_options(command)
+                _add_stream_options(command)
     return parser
 
 
@@ -111,12 +115,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = {each.name: _argument(spark, options, each) for each in _parameters(options.run)}
     result = options.run(spark, **arguments)
     if options.kind == "stream":
-        result.start(_topic(options), until_caught_up=options.until_caught_up).awaitTermination()
-        result = result.result()
+        result = _run_stream(result, options)
     if result is None:
         return
     if options.output:
-        result.write.parquet(options.output)
+        write_parquet(result, options.output)
     else:
         result.show()
 
@@ -130,12 +133,17 @@ def _seconds(value: str) -> timedelta:
     return timedelta(seconds=float(value))
 
 
+def _json_file(path: str) -> dict[str, str]:
+    """Read settings from a file, which keeps passwords out of the list of processes."""
+    return json.loads(Path(path).read_text())
+
+
 def _add_option(command: ArgumentParser, parameter: inspect.Parameter) -> None:
     name, kind, default = parameter.name, parameter.annotation, parameter.default
     flag = f"--{name.replace('_', '-')}"
     if kind is Database:
         command.add_argument("--jdbc-url", required=True)
-        command.add_argument("--jdbc-properties", type=Path, help="JSON file, as for a password")
+        command.add_argument("--jdbc-properties", type=_json_file, default={}, metavar="JSON_FILE")
     elif kind is SlidingWindows:
         command.add_argument("--window", type=_seconds, default=default.length, metavar="SECONDS")
         command.add_argument("--slide", type=_seconds, default=default.slide, metavar="SECONDS")
@@ -152,21 +160,35 @@ def _add_option(command: ArgumentParser, parameter: inspect.Parameter) -> None:
 
 def _argument(spark: SparkSession, options: Namespace, parameter: inspect.Parameter) -> Any:
     if parameter.annotation is Database:
-        file = options.jdbc_properties
-        return Database(options.jdbc_url, json.loads(file.read_text()) if file else {})
+        return Database(options.jdbc_url, options.jdbc_properties)
     if parameter.annotation is SlidingWindows:
         return SlidingWindows(options.window, options.slide)
     value = getattr(options, parameter.name)
     return partial(spark.read.parquet, value) if parameter.name in _LIST_OPTIONS else value
 
 
-def _add_topic_options(command: ArgumentParser) -> None:
-    command.add_argument("--topic", required=True, help="folder of Parquet records, or Kafka topic")
-    command.add_argument("--brokers", help="Kafka bootstrap servers; without them, read a folder")
-    command.add_argument("--group", help="Kafka consumer group")
-    command.add_argument("--starting-offsets", default="latest", help="where Kafka is first read")
+def _add_stream_options(command: ArgumentParser) -> None:
+    task = command.add_mutually_exclusive_group(required=True)
+    task.add_argument("--topic", help="folder of Parquet records, or Kafka topic, to read")
+    task.add_argument("--result", action="store_true", help="only return the result so far")
+    task.add_argument("--compact", action="store_true", help="only compact the job's history")
     command.add_argument("--batch-limit", type=int, help="most Kafka records, or files, per batch")
     command.add_argument("--until-caught-up", action="store_true", help="stop after the backlog")
+    kafka = command.add_argument_group("Kafka")
+    kafka.add_argument("--brokers", help="bootstrap servers; without them, the topic is a folder")
+    kafka.add_argument("--group", help="consumer group")
+    kafka.add_argument("--starting-offsets", default="latest", help="where a new job starts")
+    kafka.add_argument("--event-time-header", help="header that holds the sender's time")
+    kafka.add_argument("--kafka-options", type=_json_file, default={}, metavar="JSON_FILE")
+
+
+def _run_stream(job: StreamJob, options: Namespace) -> DataFrame | None:
+    if options.compact:
+        job.compact()
+        return None
+    if options.topic:
+        job.start(_topic(options), until_caught_up=options.until_caught_up).awaitTermination()
+    return job.result()
 
 
 def _topic(options: Namespace) -> Topic:
@@ -178,4 +200,6 @@ def _topic(options: Namespace) -> Topic:
         options.group,
         options.starting_offsets,
         max_records_per_batch=options.batch_limit,
+        event_time_header=options.event_time_header,
+        options=options.kafka_options,
     )

@@ -39,9 +39,6 @@ class KeySplits:
         return F.get(array_literal(self.pieces, "int"), _bucket(on, len(self.pieces)))
 
 
-NO_SPLITS = KeySplits()
-
-
 def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> KeySplits:
     """Plan to cut every key that would fill more than half a task's fair share of ``rows``.
 
@@ -192,7 +189,9 @@ def _grid_join(
     right_columns = [name for name in right.columns if name not in on]
     left, right = _deal_and_copy(left, right, on, left_splits, "_grid_row")
     right, left = _deal_and_copy(right, left, on, right_splits, "_grid_column")
-    cell = F.struct(*on, "_grid_row", "_grid_column").alias("_cell")
+    # Both sides need the very same key type, nullability included, or Spark would shuffle twice.
+    fields = [*on, "_grid_row", "_grid_column"]
+    cell = F.struct(*fields).cast(left.select(*fields).schema.simpleString()).alias("_cell")
     # The output can dwarf the input, so the task count is fixed instead of sized by input bytes.
     tasks = shuffle_partitions(left.sparkSession)
     left = left.select(cell, *columns).repartition(tasks, "_cell")

@@ -1,6 +1,8 @@
 """Row numbers, running totals and slices over one global order, without a single-task window."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -104,17 +106,21 @@ def _sum_of_earlier_partitions(rows: DataFrame, value: Column) -> Column:
 def _keys_at_positions(
     rows: DataFrame, key: Column, positions: Sequence[int], key_span: int
 ) -> list[int]:
-    """Find exact order statistics by histograms, each of which settles more bits of the keys."""
+    """Find exact order statistics by histograms, each of which settles more bits of the keys.
+
+    Every pass after the first asks for narrow key ranges, so the scan can skip most files.
+    """
     searches = [(0, position) for position in positions]
-    settled = F.lit(0)
+    settled, wanted = F.lit(0), rows
     open_bits = max(key_span.bit_length(), 1)
     while open_bits:
         open_bits = max(open_bits - _HISTOGRAM_BITS, 0)
         finer = F.shiftright(key, open_bits)
-        wanted = rows.where(settled.isin([prefix for prefix, _ in searches]))
         bins = sorted(wanted.groupBy(settled.alias("prefix"), finer).count().collect())
         searches = [_narrow(bins, prefix, position) for prefix, position in searches]
-        settled = finer
+        starts = {prefix << open_bits for prefix, _ in searches}
+        in_bin = (key.between(start, start + 2**open_bits - 1) for start in sorted(starts))
+        settled, wanted = finer, rows.where(reduce(operator.or_, in_bin))
     return [prefix for prefix, _ in searches]
 
 

@@ -24,7 +24,7 @@ from tablekit.sources.text import (
     unpack_files,
     write_lines,
 )
-from tablekit.storage import work_folder
+from tablekit.storage import scratch_folder, work_folder
 
 
 def folder_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +55,11 @@ FROM {FILE_LINES}
 
 def text_files_compacted(spark: SparkSession, data_dir: str, max_files: int = 3) -> DataFrame:
     """Merge many small text files into a few, and count the copies of each line in those."""
-    source, target = work_folder(spark, "text"), work_folder(spark, "compacted")
-    files = read_table(spark, data_dir, "text_files")
-    unpack_files(files.withColumn("content", as_file_start(F.col("content"))), source)
-    compact_folder(spark, source, target, max_files)
+    files, target = read_table(spark, data_dir, "text_files"), work_folder(spark, "compacted")
+    with scratch_folder(spark, "text") as scratch:
+        source = f"{scratch}/files"
+        unpack_files(files.withColumn("content", as_file_start(F.col("content"))), source)
+        compact_folder(spark, source, target, max_files)
     return count_by_key(read_lines(spark, target), "line", name="copies")
 
 

@@ -18,7 +18,12 @@ from tablekit.sources.tables import read_table
 from tablekit.sources.topics import RECORD_ID
 from tablekit.storage import work_folder
 from tablekit.streaming.archive import TopicArchive
-from tablekit.streaming.arrival_windows import IntervalWordCounts, TopWords, WindowWordCounts
+from tablekit.streaming.arrival_windows import (
+    IntervalWordCounts,
+    OutputAction,
+    TopWords,
+    WindowWordCounts,
+)
 from tablekit.streaming.event_windows import (
     ClosingWindowWordCounts,
     DistinctWordEstimates,
@@ -82,10 +87,13 @@ GROUP BY batch_start, word
 
 
 def stream_window_word_counts(
-    spark: SparkSession, data_dir: str, windows: SlidingWindows = ARRIVAL_WINDOWS
+    spark: SparkSession,
+    data_dir: str,
+    windows: SlidingWindows = ARRIVAL_WINDOWS,
+    action: OutputAction | None = None,
 ) -> DataFrame:
-    """Count the words of the last 9 seconds, every 3 seconds."""
-    job = WindowWordCounts(spark, work_folder(spark, "window-words"), windows)
+    """Count the words of the last 9 seconds, every 3 seconds; ``action`` sees each batch's rows."""
+    job = WindowWordCounts(spark, work_folder(spark, "window-words"), windows, action)
     return _replay_words(data_dir, job)
 
 

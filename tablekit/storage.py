@@ -2,9 +2,11 @@
 
 Everything lies under ``spark.checkpoint.dir``, so losing an executor loses no intermediate
 result. Results are read lazily from working folders, so those stay until the cluster's retention
-policy expires them. Only a scratch folder is removed, by the block that made it.
+policy expires them. Only scratch and temporary folders are removed, by the code that made them.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -31,7 +33,9 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablekit-"))
+    temporary = tempfile.mkdtemp(prefix="tablekit-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    spark.sparkContext.setCheckpointDir(temporary)
     return spark.sparkContext.getCheckpointDir()
 
 

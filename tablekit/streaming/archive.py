@@ -21,7 +21,7 @@ class TopicArchive(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.archive = f"{folder}/archive"
-        self._seen = SeenRecords(spark, f"{folder}/seen")
+        self._seen = SeenRecords(self)
         self._store = FileStore(spark, folder)
         self._store.make_folder(self.archive)
 

@@ -19,7 +19,7 @@ from tablekit.operators.keyed import count_by_key
 from tablekit.operators.windows import sum_panes_into_windows
 from tablekit.operators.words import Splitter, explode_words
 from tablekit.streaming.job import ARRIVAL_WINDOWS, BATCH_INTERVAL, StreamJob
-from tablekit.streaming.sinks import MergeSink, add_up, replace_groups
+from tablekit.streaming.sinks import add_up, replace_groups
 
 WINDOW_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, word string, n bigint"
 
@@ -43,9 +43,9 @@ def count_words_per_pane(
 class PaneCounts:
     """The stored word counts per pane, from which any window can be added up."""
 
-    def __init__(self, spark: SparkSession, folder: str, width: timedelta, split: Splitter):
+    def __init__(self, job: StreamJob, width: timedelta, split: Splitter):
         schema = "pane timestamp, word string, n bigint"
-        self._counts = MergeSink(spark, folder, schema, add_up(["pane", "word"]), cluster_by="pane")
+        self._counts = job.merge_sink("panes", schema, add_up(["pane", "word"]), cluster_by="pane")
         self._width = width
         self._split = split
 
@@ -95,7 +95,7 @@ class IntervalWordCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, interval: timedelta = BATCH_INTERVAL):
         super().__init__(spark, folder)
         self.interval = interval
-        self._panes = PaneCounts(spark, f"{folder}/panes", interval, split_words)
+        self._panes = PaneCounts(self, interval, split_words)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return records.select("arrived_at", "payload")
@@ -129,10 +129,9 @@ class WindowWordCounts(StreamJob):
         super().__init__(spark, folder)
         self.windows = windows
         self._action = action
-        self._panes = PaneCounts(spark, f"{folder}/panes", windows.pane, self.split)
-        self._reports = MergeSink(
-            spark, f"{folder}/reports", self.report_schema, replace_groups("window_start")
-        )
+        self._panes = PaneCounts(self, windows.pane, self.split)
+        newest_wins = replace_groups("window_start")
+        self._reports = self.merge_sink("reports", self.report_schema, newest_wins)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return records.select("arrived_at", "payload")

@@ -13,7 +13,7 @@ from tablekit.operators.words import explode_words
 from tablekit.sources.topics import RECORD_SCHEMA
 from tablekit.streaming.arrival_windows import WINDOW_COUNT_SCHEMA
 from tablekit.streaming.job import EVENT_WINDOWS, StateJob, StreamJob
-from tablekit.streaming.sinks import AppendSink, MergeSink, add_up
+from tablekit.streaming.sinks import AppendSink, add_up
 
 GRACE = timedelta(minutes=10)
 
@@ -27,9 +27,8 @@ class EventTimeWordCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, windows: SlidingWindows = EVENT_WINDOWS):
         super().__init__(spark, folder)
         self.windows = windows
-        self._counts = MergeSink(
-            spark, f"{folder}/counts", WINDOW_COUNT_SCHEMA, add_up([*WINDOW_BOUNDS, "word"])
-        )
+        merge = add_up([*WINDOW_BOUNDS, "word"])
+        self._counts = self.merge_sink("counts", WINDOW_COUNT_SCHEMA, merge)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return records.select("ts", "payload")

@@ -10,13 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tablekit.functions.times import SlidingWindows, micros
 from tablekit.session import default_settings, is_local
 from tablekit.sources.topics import Topic
-from tablekit.streaming.sinks import MergeSink, upsert
+from tablekit.storage import FileStore
+from tablekit.streaming.sinks import Merge, MergeSink, upsert
 
 BATCH_INTERVAL = timedelta(seconds=3)
 ARRIVAL_WINDOWS = SlidingWindows(length=timedelta(seconds=9), slide=timedelta(seconds=3))
 EVENT_WINDOWS = SlidingWindows(length=timedelta(minutes=10), slide=timedelta(minutes=4))
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 
 
 class StreamJob(ABC):
@@ -31,7 +33,21 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.folder = FileStore(spark, folder).qualified(folder)
+        self._merge_sinks: list[MergeSink] = []
+
+    def merge_sink(
+        self, name: str, schema: str, merge: Merge, cluster_by: str | None = None
+    ) -> MergeSink:
+        """Open the table ``name`` in the job's folder, and include it in :meth:`compact`."""
+        sink = MergeSink(self.spark, f"{self.folder}/{name}", schema, merge, cluster_by)
+        self._merge_sinks.append(sink)
+        return sink
+
+    def compact(self) -> None:
+        """Compact the history of a job that has run for hours or more; it need not be stopped."""
+        for sink in self._merge_sinks:
+            sink.compact()
 
     def prepare(self, records: DataFrame) -> DataFrame:
         """Transform the stream of records into the rows that :meth:`write_batch` receives."""
@@ -47,7 +63,11 @@ class StreamJob(ABC):
 
     def settings(self) -> dict[str, str]:
         """Return the Spark settings that the job prefers where the session has none."""
-        return {}
+        if not self.folder.startswith("file:"):
+            return {}
+        # On a local disk, the default manager starts several processes for every file it renames.
+        manager = f"{_STREAMING_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+        return {"spark.sql.streaming.checkpointFileManagerClass": manager}
 
     def start(
         self,
@@ -90,7 +110,7 @@ class StateJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
         super().__init__(spark, folder)
-        self._table = MergeSink(spark, f"{folder}/table", schema, upsert(keys))
+        self._table = self.merge_sink("table", schema, upsert(keys))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         if not self._table.add(batch, batch_id):
@@ -101,11 +121,10 @@ class StateJob(StreamJob):
         return self._table.read()
 
     def settings(self) -> dict[str, str]:
-        settings = {
+        rocks_db = f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider"
+        settings = super().settings() | {
             # State that never expires has to live on disk and be saved by its changes.
-            f"{_STATE_STORE}.providerClass": (
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-            ),
+            f"{_STATE_STORE}.providerClass": rocks_db,
             f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
             f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",

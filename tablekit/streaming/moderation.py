@@ -17,7 +17,7 @@ from tablekit.sources.topics import RECORD_SCHEMA
 from tablekit.streaming.arrival_windows import OutputAction, WindowWordCounts
 from tablekit.streaming.job import ARRIVAL_WINDOWS, StreamJob
 from tablekit.streaming.redeliveries import SeenRecords
-from tablekit.streaming.sinks import AppendSink, MergeSink, add_up
+from tablekit.streaming.sinks import AppendSink, add_up
 
 Loader = Callable[[], DataFrame]
 
@@ -91,7 +91,7 @@ class MessageScreening(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, load_deny_list: Loader):
         super().__init__(spark, folder)
         self._load_deny_list = load_deny_list
-        self._seen = SeenRecords(spark, f"{folder}/seen")
+        self._seen = SeenRecords(self)
         schema = f"{RECORD_SCHEMA}, denied_words array<string>, n_hits bigint, output string"
         self._outputs = AppendSink(spark, f"{folder}/screened", schema, subfolder_by="output")
 
@@ -128,7 +128,7 @@ class SenderScores(StreamJob):
             "last_arrived_at timestamp"
         )
         merge = add_up(["user_id"], highest=["best_score", "last_arrived_at"])
-        self._state = MergeSink(spark, f"{folder}/state", schema, merge)
+        self._state = self.merge_sink("state", schema, merge)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return records.select("user_id", "arrived_at", "payload")

@@ -19,10 +19,9 @@ from tablekit.sources.database import (
     transaction,
 )
 from tablekit.sources.topics import RECORD_ID
-from tablekit.storage import FileStore
 from tablekit.streaming.job import ARRIVAL_WINDOWS, StateJob, StreamJob
 from tablekit.streaming.redeliveries import SeenRecords
-from tablekit.streaming.sinks import AppendSink, MergeSink, add_up
+from tablekit.streaming.sinks import AppendSink, add_up
 
 ORDER_INTERVAL = timedelta(milliseconds=200)
 ORDER_COUNTER_ID = 3
@@ -55,8 +54,7 @@ class OrderCounter(StreamJob):
         self._table = checked_table_name(table)
         self._progress = f"{table}_progress"
         self._counter_id = counter_id
-        address = FileStore(spark, folder).qualified(folder)
-        self._job = hashlib.sha256(address.encode()).hexdigest()
+        self._job = hashlib.sha256(self.folder.encode()).hexdigest()
         with transaction(spark, database) as statements:
             if not statements.has_table(self._progress):
                 statements.execute(
@@ -104,7 +102,7 @@ class OrderLedger(StreamJob):
         super().__init__(spark, folder)
         self.interval = interval
         schema = "batch_start timestamp, n_rows bigint, delta bigint"
-        self._ledger = MergeSink(spark, f"{folder}/ledger", schema, add_up(["batch_start"]))
+        self._ledger = self.merge_sink("ledger", schema, add_up(["batch_start"]))
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return with_quantity(records, "arrived_at")
@@ -127,13 +125,13 @@ class PartitionTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._seen = SeenRecords(spark, f"{folder}/seen")
+        self._seen = SeenRecords(self)
         schema = (
             "topic_partition int, n_records bigint, n_rejected bigint, total bigint, "
             "next_offset bigint"
         )
         merge = add_up(["topic_partition"], highest=["next_offset"])
-        self._totals = MergeSink(spark, f"{folder}/totals", schema, merge)
+        self._totals = self.merge_sink("totals", schema, merge)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return with_quantity(records, *RECORD_ID, "arrived_at")
@@ -157,7 +155,7 @@ class OrderQuarantine(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._seen = SeenRecords(spark, f"{folder}/seen")
+        self._seen = SeenRecords(self)
         schema = "topic_partition int, msg_offset bigint, payload string, reason string"
         self._quarantine = AppendSink(spark, f"{folder}/quarantine", schema)
 

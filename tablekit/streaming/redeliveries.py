@@ -1,11 +1,12 @@
 """Dropping records that a topic delivers more than once, however far apart."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablekit.functions.offsets import offset_bit, offset_block
 from tablekit.operators.joins import lookup_join
-from tablekit.streaming.sinks import MergeSink, keep_all
+from tablekit.streaming.job import StreamJob
+from tablekit.streaming.sinks import keep_all
 
 _BLOCK = ("topic_partition", "block")
 _SCHEMA = (
@@ -21,8 +22,8 @@ class SeenRecords:
     state row per record and sends all copies of a record to one task.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._blocks = MergeSink(spark, folder, _SCHEMA, keep_all, cluster_by="last_arrived_at")
+    def __init__(self, job: StreamJob):
+        self._blocks = job.merge_sink("seen", _SCHEMA, keep_all, cluster_by="last_arrived_at")
 
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Note the records of a batch, and return those that no earlier batch had, once each.

@@ -104,8 +104,9 @@ class MergeSink(AppendSink):
     """A table whose batches are combined by a ``merge`` rule when it is read.
 
     A batch therefore costs its own rows, not a rewrite of the table. To spare readers the small
-    files, every ``fan_in`` batches are compacted into one folder, and so on upwards. Compacted rows
-    are sorted by ``cluster_by``, so that filters on that column still skip most of them.
+    files, every run of ``fan_in`` batches is compacted into one folder, and so is every run of
+    ``fan_in`` such folders. Longer runs would stall the stream and are left to :meth:`compact`.
+    Compacted rows are sorted by ``cluster_by``, so that filters on it still skip most of them.
     """
 
     def __init__(
@@ -124,9 +125,20 @@ class MergeSink(AppendSink):
 
     def add(self, rows: DataFrame, batch_id: int) -> bool:
         is_new = super().add(rows, batch_id)
-        self._compact(before=batch_id)
+        for length in (self._fan_in, self._fan_in**2):
+            if batch_id > 0 and batch_id % length == 0:
+                self._compact_run(batch_id - length, length)
         return is_new
 
+    def compact(self) -> None:
+        """Compact the long runs. Another application may do this while the stream goes on."""
+        length = self._fan_in**3
+        while self._compact_run(0, length):
+            first = length
+            while self._compact_run(first, length):
+                first += length
+            length *= self._fan_in
+
     def read(self) -> DataFrame:
         return self._merge(self._read(self._fewest_folders())).drop("batch_id")
 
@@ -149,18 +161,18 @@ class MergeSink(AppendSink):
                 length //= self._fan_in
         return folders
 
-    def _compact(self, before: int) -> None:
-        """Merge the full runs of batches that end just before ``before``; none can be replayed."""
-        length = self._fan_in
-        while before and before % length == 0:
-            first, step = before - length, length // self._fan_in
-            if not self._store.exists(self._run_folder(first, length)):
-                parts = [self._run_folder(start, step) for start in range(first, before, step)]
-                merged = self._merge(self._read(parts))
-                if self._cluster_by:
-                    merged = merged.sortWithinPartitions(self._cluster_by)
-                self._write(merged, self._run_folder(first, length))
-            length *= self._fan_in
+    def _compact_run(self, first: int, length: int) -> bool:
+        """Give a run of batches its own folder if it has none; False if it is not complete yet."""
+        folder, step = self._run_folder(first, length), length // self._fan_in
+        parts = [self._run_folder(start, step) for start in range(first, first + length, step)]
+        if not self._store.exists(parts[-1]):
+            return False
+        if not self._store.exists(folder):
+            merged = self._merge(self._read(parts))
+            if self._cluster_by:
+                merged = merged.sortWithinPartitions(self._cluster_by)
+            self._write(merged, folder)
+        return True
 
     def _run_folder(self, first: int, length: int) -> str:
         if length == 1:

@@ -11,7 +11,7 @@ from tablekit.operators.windows import WINDOW_BOUNDS, into_windows, sum_panes_in
 from tablekit.operators.words import count_words, explode_words
 from tablekit.streaming.arrival_windows import WINDOW_COUNT_SCHEMA, count_words_per_pane
 from tablekit.streaming.job import ARRIVAL_WINDOWS, BATCH_INTERVAL, StateJob, StreamJob
-from tablekit.streaming.sinks import MergeSink, add_up
+from tablekit.streaming.sinks import add_up
 
 
 class RunningWordCount(StateJob):
@@ -59,8 +59,7 @@ class WordStateHistory(StreamJob):
         super().__init__(spark, folder)
         self.windows = windows
         schema = "window_end timestamp, word string, added bigint"
-        merge = add_up(["window_end", "word"])
-        self._history = MergeSink(spark, f"{folder}/history", schema, merge)
+        self._history = self.merge_sink("history", schema, add_up(["window_end", "word"]))
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return records.select("arrived_at", "payload")

@@ -38,6 +38,13 @@ def test_users_are_selected_by_sql(run, tmp_path):
     assert listed(rows) == [("Name:Bo",)]
 
 
+def test_bad_lines_of_a_file_are_quarantined(run, tmp_path):
+    file = tmp_path / "users.json"
+    file.write_text('{"name":"Ann"}\n{"age":"ten"}\n')
+    rows = run("job", "quarantine-users", "--path", file, "--folder", tmp_path / "quarantine")
+    assert listed(rows) == [('{"age":"ten"}', "bad_age")]
+
+
 def test_a_job_without_a_result_only_writes(spark, tmp_path):
     source, target = tmp_path / "in.txt", tmp_path / "out"
     source.write_text("a\rb")
@@ -63,3 +70,12 @@ def test_a_stream_takes_topic_window_and_list_settings(run, tmp_path, odd_dir):
         "--until-caught-up",
     )
     assert bag(rows) == bag([(at(6), at(12), "fine", 1)])
+
+
+def test_a_stream_is_compacted_and_read_without_its_topic(run, tmp_path):
+    topic = Deliveries(tmp_path)
+    topic.add_payloads("4", "x")
+    job = ("stream", "partition-totals", "--folder", str(tmp_path / "job"))
+    main([*job, "--topic", str(topic.folder), "--until-caught-up"])
+    main([*job, "--compact"])
+    assert listed(run(*job, "--result")) == [(0, 2, 1, 4, 2)]

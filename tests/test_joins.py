@@ -70,6 +70,7 @@ def test_a_key_that_is_hot_on_both_sides_gives_every_pair_once(spark, hot_key):
     size, distinct = joined.agg(F.count("*"), F.count_distinct("v", "w")).first()
     assert size == distinct == 2200 * 2200 + 2200
     assert largest_partition_share(joined) < 0.5
+    assert plan_of(joined).count("Exchange") == 2
 
 
 def test_broadcast_is_decided_by_measured_bytes(spark):

@@ -40,7 +40,7 @@ def test_split_points_are_ids_near_their_ranks(spark, folder):
 
 def test_balanced_ranges_bring_every_user_in_even_parts(spark, folder):
     ids = [row[0] for row in run_sql(folder, user_database.USER_DATABASE_SCAN_SQL)[1]]
-    ranges = sorted(user_database.user_scan_balanced_ranges(spark, folder).collect())
+    ranges = sorted(user_database.user_scan_ranges(spark, folder, balanced=True).collect())
     assert [row.range_no for row in ranges] == list(range(len(ranges))) and len(ranges) <= 16
     ends = [0, *(row.upper_id for row in ranges)]
     assert ends == [*(row.lower_id - 1 for row in ranges), 99_999_999]

@@ -39,11 +39,25 @@ def test_a_group_is_replaced_whole(spark, tmp_path):
 
 def test_readers_open_few_folders_and_can_stop_before_any_batch(spark, tmp_path):
     sink = fill(spark, tmp_path, keep_all, [[(index, 1)] for index in range(10)])
+    sink.compact()
     assert len({file.rpartition("/")[0] for file in sink.read().inputFiles()}) == 3
     for before in (0, 3, 8, 9):
         assert sorted(k for k, _ in listed(sink.unmerged(before))) == list(range(before))
 
 
+def test_long_runs_are_compacted_beside_the_stream_and_not_in_it(spark, tmp_path):
+    def compacted_runs():
+        return {folder.name for folder in (tmp_path / "_compacted").iterdir()}
+
+    sink = fill(spark, tmp_path, add_up(["k"]), [[(1, 2**index)] for index in range(17)])
+    short_runs = compacted_runs()
+    for _ in range(2):
+        MergeSink(spark, str(tmp_path), SCHEMA, add_up(["k"]), fan_in=2).compact()
+    assert compacted_runs() - short_runs == {"0-7", "8-15", "0-15"}
+    sink.add(frame(spark, [(1, 2**17)], SCHEMA), 17)
+    assert listed(sink.read()) == [(1, 2**18 - 1)]
+
+
 @pytest.mark.parametrize("batch_id", [0, 3])
 def test_batches_of_another_checkpoint_are_refused(spark, tmp_path, batch_id):
     sink = fill(spark, tmp_path, keep_all, [[], []])
