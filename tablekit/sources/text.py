@@ -75,12 +75,15 @@ def unpack_files(files: DataFrame, folder: str) -> None:
 def read_lines_with_offsets(
     spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES
 ) -> DataFrame:
-    """Return ``file_name``, ``byte_offset`` and ``line`` for the files under ``folder``.
+    """Return ``file_name``, ``byte_offset`` and ``line`` for a ``folder`` or a single file.
 
     Spark's text reader hides offsets, and rebuilding them with a running sum would shuffle all the
     text. Here files are cut into byte ranges, and a task reads the lines that start in its ranges.
     """
-    address = FileStore(spark, folder).qualified(folder)
+    store = FileStore(spark, folder)
+    address = store.qualified(folder)
+    if store.is_file(folder):
+        address = address.rpartition("/")[0]
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))
     ranges = listing.where("length > 0").select(

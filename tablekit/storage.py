@@ -117,6 +117,10 @@ class FileStore:
         """Tell whether a file or folder is at ``path``."""
         return self._files.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Tell whether ``path``, which must exist, is a file rather than a folder."""
+        return self._files.getFileStatus(self._path(path)).isFile()
+
     def make_folder(self, folder: str) -> None:
         """Create ``folder`` and its parents where they are missing."""
         self._files.mkdirs(self._path(folder))

@@ -40,6 +40,13 @@ def test_a_line_longer_than_many_ranges_is_read_whole(spark, tmp_path):
     assert bag(lines) == bag([("long", 0, "x" * 300_000), ("long", 300_001, "end")])
 
 
+def test_offsets_of_a_single_file(spark, tmp_path):
+    for name in ("wanted.txt", "other.txt"):
+        (tmp_path / name).write_text("a b\nc")
+    lines = read_lines_with_offsets(spark, str(tmp_path / "wanted.txt"))
+    assert bag(lines) == bag([("wanted.txt", 0, "a b"), ("wanted.txt", 4, "c")])
+
+
 def test_unpacked_files_hold_the_exact_bytes_and_replace_nothing(spark, tmp_path):
     files = frame(spark, [(1, "a\r\n\N{SNOWMAN}"), (-2, "")], "file_id long, content string")
     folder = tmp_path / "files"
