@@ -82,9 +82,10 @@ def test_linked_accounts_equal_a_search_of_the_graph(spark, folder):
     _, visits = run_sql(folder, known)
     edges = [(user, user if number is None else f"ip {number}") for user, number in visits]
     groups = [
-        [node for node in nodes if isinstance(node, int)] for nodes in components_by_search(edges)
+        sorted(node for node in nodes if isinstance(node, int))
+        for nodes in components_by_search(edges)
     ]
-    expected = [(user, min(group), len(group)) for group in groups for user in group]
+    expected = [(user, group[0], len(group)) for group in groups for user in group]
     assert bag(logins.linked_accounts(spark, folder)) == bag(expected)
 
 
