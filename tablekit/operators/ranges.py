@@ -2,7 +2,8 @@
 
 A join on ``BETWEEN`` would compare every row with every range and repeat the rows that lie in
 several. Instead the ranges are first flattened into stretches that do not overlap. Each row then
-makes one hash lookup by its cell of the number line and meets at most one stretch.
+makes one hash lookup by its cell of the number line and lies in at most one stretch. Crowded cells
+are cut finer, so that no lookup has to compare with more than 256 stretches.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,7 @@ from tablekit.storage import stored_copy
 
 _NUMBER_BITS = 32
 _CELL_BITS = 16
+_FINE_CELL_WIDTH = 256
 
 
 def with_narrowest_range(rows: DataFrame, number: str, ranges: DataFrame) -> DataFrame:
@@ -23,10 +25,23 @@ def with_narrowest_range(rows: DataFrame, number: str, ranges: DataFrame) -> Dat
     the lowest value in those columns. A range with a null or reversed bound holds nothing.
     """
     stretches = stored_copy(_flatten(ranges))
-    inside = (F.col(number) >= F.col("_start")) & (F.col(number) < F.col("_end"))
-    located = rows.withColumn("_cell", _cell(F.col(number)))
-    found = lookup_join(located, stretches, ["_cell"], "left", where=inside)
-    return found.drop("_cell", "_start", "_end")
+    # There are only 65,536 cells, so this list is bounded.
+    sizes = stretches.groupBy("_cell").count().where(F.col("count") > _FINE_CELL_WIDTH)
+    crowded = [cell for cell, _ in sizes.collect()]
+
+    def lookup_key(value: Column) -> Column:
+        width = F.when(_cell(value).isin(crowded), _FINE_CELL_WIDTH).otherwise(2**_CELL_BITS)
+        return value.cast("bigint") - F.pmod(value, width)
+
+    start, end, value = F.col("_start"), F.col("_end"), F.col(number)
+    every_key = F.sequence(lookup_key(start), lookup_key(end - 1), F.lit(_FINE_CELL_WIDTH))
+    found = lookup_join(
+        rows.withColumn("_key", lookup_key(value)),
+        stretches.drop("_cell").withColumn("_key", F.explode(every_key)),
+        ["_key"],
+        where=(value >= start) & (value < end),
+    )
+    return found.drop("_key", "_start", "_end")
 
 
 def _flatten(ranges: DataFrame) -> DataFrame:

@@ -18,9 +18,9 @@ Update = Callable[[tuple | None, int], tuple | None]
 class CustomState(StateJob):
     """Replaces a key's state by ``update(state, amount)`` in every batch that holds the key.
 
-    ``to_amounts`` turns the stream of records into rows of ``key`` and an integer ``amount``. A
-    state is a tuple that fits ``state_schema``. It starts as None, and returning None forgets the
-    key.
+    ``to_amounts`` turns the stream of records into rows of a text or integer ``key`` and an integer
+    ``amount``. A state is a tuple that fits ``state_schema``. It starts as None, and returning None
+    forgets the key.
 
     ``update`` gets the sum of the key's amounts in the batch rather than their list. Tasks can
     therefore add up before the shuffle, and a hot key does not bring all its rows to one task.
@@ -36,8 +36,8 @@ class CustomState(StateJob):
         state_schema: str,
         key_type: str = "string",
     ):
-        self._schema = f"key {key_type}, {state_schema}, is_kept boolean"
-        super().__init__(spark, folder, self._schema, keys=["key"])
+        schema = f"key {key_type}, {state_schema}, is_kept boolean"
+        super().__init__(spark, folder, schema, keys=["key"])
         self._to_amounts = to_amounts
         self._update = update
         self._state_schema = StructType.fromDDL(state_schema)

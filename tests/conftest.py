@@ -20,7 +20,8 @@ def spark():
         # An awkward offset from UTC shows any result that depends on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("tablekit-tests", "local[*]", settings)
+    # A task gets two attempts, so that tests can fail the first one.
+    session = build_session("tablekit-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -1,4 +1,4 @@
-"""The command line."""
+"""The command line. All users, messages and corrupted lines are made up."""
 
 import pytest
 
