@@ -25,7 +25,10 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic whose records arrive as Parquet files anywhere under ``folder``."""
+    """A topic whose records arrive as Parquet files anywhere under ``folder``.
+
+    Spark passes over a new file whose modification time lies over a week before the newest one's.
+    """
 
     folder: str
     max_files_per_batch: int | None = None

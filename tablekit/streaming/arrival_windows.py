@@ -95,6 +95,7 @@ class IntervalWordCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, interval: timedelta = BATCH_INTERVAL):
         super().__init__(spark, folder)
         self.interval = interval
+        self.windows = SlidingWindows(length=interval, slide=interval)
         self._panes = PaneCounts(self, interval, split_words)
 
     def prepare(self, records: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ class StreamJob(ABC):
 
     interval = BATCH_INTERVAL
     output_mode = "append"
+    windows: SlidingWindows | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -80,6 +81,7 @@ class StreamJob(ABC):
 
         ``after_batch`` gets each batch's id once it is written, before its progress is saved.
         """
+        self._claim_folder()
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             self.write_batch(batch, batch_id)
@@ -99,6 +101,16 @@ class StreamJob(ABC):
         with default_settings(self.spark, self.settings()):
             return writer.start()
 
+    def _claim_folder(self) -> None:
+        """Refuse to resume another job, or other windows, whose stored rows mean something else."""
+        spans = (self.windows.length, self.windows.slide) if self.windows else ()
+        name = "-".join([type(self).__name__, *(f"{span.total_seconds()}s" for span in spans)])
+        store, marker = FileStore(self.spark, self.folder), f"{self.folder}/started-as"
+        for earlier in store.names(marker):
+            if earlier != name:
+                raise ValueError(f"{self.folder} was started as {earlier}, not as {name}")
+        store.make_folder(f"{marker}/{name}")
+
 
 class StateJob(StreamJob):
     """A job whose :meth:`prepare` aggregates in Spark's state store.

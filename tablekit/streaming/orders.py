@@ -101,6 +101,7 @@ class OrderLedger(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, interval: timedelta = ORDER_INTERVAL):
         super().__init__(spark, folder)
         self.interval = interval
+        self.windows = SlidingWindows(length=interval, slide=interval)
         schema = "batch_start timestamp, n_rows bigint, delta bigint"
         self._ledger = self.merge_sink("ledger", schema, add_up(["batch_start"]))
 

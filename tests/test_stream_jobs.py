@@ -67,6 +67,18 @@ def test_windows_must_be_whole_batches(spark, folder, job_type, length, slide):
         job_type(spark, folder, windows)
 
 
+def test_a_folder_is_resumed_only_by_the_same_job_with_the_same_windows(spark, topic, folder):
+    topic.add_payloads("a")
+    topic.run(WindowedWordState(spark, folder))
+    shorter = SlidingWindows(timedelta(seconds=6), timedelta(seconds=3))
+    for other in (WindowedWordState(spark, folder, shorter), RunningWordCount(spark, folder)):
+        with pytest.raises(ValueError, match="was started as WindowedWordState"):
+            topic.run(other)
+    topic.add_payloads("a")
+    topic.run(job := WindowedWordState(spark, folder))
+    assert listed(job.result()) == [("a", 6)]
+
+
 def test_the_action_gets_whole_counts_of_only_the_windows_that_changed(spark, topic, folder):
     handed = {}
 
