@@ -13,10 +13,11 @@ _GROUP_SHIFTS = (24, 16, 8, 0)
 
 def address_number(ip: Column) -> Column:
     """Return the number of a proper address (four groups from 0 to 255), else null."""
-    number = F.lit(0)
-    for place, shift in enumerate(_GROUP_SHIFTS, start=1):
-        group = F.substring_index(F.substring_index(ip, ".", place), ".", -1)
-        number += F.shiftleft(group.cast("bigint"), shift)
+    halves = (F.substring_index(ip, ".", count) for count in (2, -2))
+    groups = (F.substring_index(half, ".", end) for half in halves for end in (1, -1))
+    number = sum(
+        F.shiftleft(group.cast("bigint"), shift) for group, shift in zip(groups, _GROUP_SHIFTS)
+    )
     return F.when(ip.rlike(_PROPER_ADDRESS), number)
 
 

@@ -77,23 +77,21 @@ def activity_by_user(
 
     The sources are stacked and aggregated together, which needs no outer join.
     """
-    record = ("user_id", "topic_partition AS part", "msg_offset AS serial", "arrived_at AS at")
-    login = ("user_id", "0 AS part", "login_id AS serial", "logged_at AS at")
+    record = ("user_id", *RECORD_ID, F.col("arrived_at").alias("at"))
     sources = {
-        "n_word_messages": word_records.selectExpr(*record),
-        "n_order_messages": order_records.selectExpr(*record),
-        "n_logins": logins.selectExpr(*login),
+        "n_word_messages": word_records.select(*record),
+        "n_order_messages": order_records.select(*record),
+        "n_logins": logins.select("user_id", "login_id", F.col("logged_at").alias("at")),
     }
-    events = labelled_union(sources, "source").where(F.isnotnull("user_id")).distinct()
-    accounts = users.select(F.col("id").alias("user_id"), F.lit("registered").alias("source"))
-    return (
-        events.unionByName(accounts, allowMissingColumns=True)
-        .groupBy("user_id")
-        .agg(
-            F.bool_or(F.col("source") == "registered").alias("registered"),
-            *(F.count_if(F.col("source") == name).alias(name) for name in sources),
-            F.max("at").alias("last_seen"),
-        )
+    stacked = users.select(F.col("id").alias("user_id"), F.lit(True).alias("registered"))
+    for name, events in sources.items():
+        once = events.where(F.isnotnull("user_id")).distinct()
+        marked = once.select("user_id", "at", F.lit(True).alias(name))
+        stacked = stacked.unionByName(marked, allowMissingColumns=True)
+    return stacked.groupBy("user_id").agg(
+        (F.count("registered") > 0).alias("registered"),
+        *(F.count(name).alias(name) for name in sources),
+        F.max("at").alias("last_seen"),
     )
 
 
