@@ -6,7 +6,14 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+WRITE_SETTINGS = {
+    # The default encoding of timestamps has no statistics, so no time filter could skip a file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that feeds a few subfolders keeps a file open in each instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
 DEFAULT_SETTINGS = {
+    **WRITE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     # Micro-batches are small: keep them on all cores, and keep their compiled code between runs.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

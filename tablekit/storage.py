@@ -14,17 +14,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablekit.session import default_settings, is_local, java_class
+from tablekit.session import WRITE_SETTINGS, default_settings, is_local, java_class
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_WRITE_SETTINGS = {
-    # The default encoding of timestamps has no statistics, so no time filter could skip a file.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A task that feeds a few subfolders keeps a file open in each instead of sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
-}
-
 
 def shared_root(spark: SparkSession) -> str:
     """Return the session's shared folder; only a local session may fall back on a temporary one."""
@@ -66,7 +59,7 @@ def write_parquet(
     options: Mapping[str, str] | None = None,
 ) -> None:
     """Write a new Parquet table, with a subfolder for each value of ``subfolder_by`` if given."""
-    with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+    with default_settings(rows.sparkSession, WRITE_SETTINGS):
         rows.write.options(**(options or {})).parquet(folder, partitionBy=subfolder_by)
 
 
