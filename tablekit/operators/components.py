@@ -43,6 +43,18 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return leaders
 
 
+def lowest_connected(nodes: int, links: np.ndarray) -> np.ndarray:
+    """Within one task, give each node from 0 the lowest one that the two rows of ``links`` reach."""
+    parent = np.arange(nodes)
+    while links.size:
+        np.minimum.at(parent, links.max(axis=0), links.min(axis=0))
+        while not np.array_equal(parent, grandparent := parent[parent]):
+            parent = grandparent
+        links = parent[links]
+        links = links[:, links[0] != links[1]]
+    return parent
+
+
 def _stored_edges(edges: DataFrame) -> DataFrame:
     ends = (F.least("a", "b").cast("bigint"), F.greatest("a", "b").cast("bigint"))
     return stored_copy(edges.where("a != b").select(*ends).toDF("a", "b").distinct())
@@ -50,9 +62,9 @@ def _stored_edges(edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, pieces: int, seed: int) -> DataFrame:
     ranks = {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("a", "b")}
+    cut = edges.coalesce(1) if pieces == 1 else edges.repartitionByRange(pieces, "a", "b")
     return (
-        edges.repartitionByRange(pieces, "a", "b")
-        .withColumns(ranks)
+        cut.withColumns(ranks)
         .mapInArrow(_merge_piece, _LEADER_SCHEMA)
         .groupBy("node")
         .agg(F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader"))
@@ -74,12 +86,5 @@ def _merge_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     a, b, a_rank, b_rank = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
     nodes, first_seen, ends = np.unique(np.append(a, b), return_index=True, return_inverse=True)
     by_rank = np.argsort(np.append(a_rank, b_rank)[first_seen])
-    links = np.argsort(by_rank)[ends].reshape(2, -1)
-    parent = np.arange(len(nodes))
-    while links.size:
-        np.minimum.at(parent, links.max(axis=0), links.min(axis=0))
-        while not np.array_equal(parent, grandparent := parent[parent]):
-            parent = grandparent
-        links = parent[links]
-        links = links[:, links[0] != links[1]]
+    parent = lowest_connected(len(nodes), np.argsort(by_rank)[ends].reshape(2, -1))
     yield pa.record_batch({"node": nodes[by_rank], "leader": nodes[by_rank][parent]})

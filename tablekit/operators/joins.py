@@ -1,10 +1,10 @@
 """Joins that broadcast only what they have measured and split the keys that are hot."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -39,26 +39,28 @@ class KeySplits:
         return F.get(array_literal(self.pieces, "int"), _bucket(on, len(self.pieces)))
 
 
-def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> KeySplits:
+def find_hot_keys(rows: DataFrame, on: Sequence[str], weight: str | None = None) -> KeySplits:
     """Plan to cut every key that would fill more than half a task's fair share of ``rows``.
 
     Rows are counted per hash bucket rather than per key, so the pass reads only the key columns,
-    and what it shuffles and collects is bounded by the number of tasks.
+    and what it shuffles and collects is bounded by the number of tasks. If the keys have been
+    counted already, ``weight`` names the column with their counts.
     """
     tasks = shuffle_partitions(rows.sparkSession)
-    buckets = tasks * _BUCKETS_PER_TASK
-    counts = dict(rows.groupBy(_bucket(on, buckets)).count().collect())
-    piece_rows = max(sum(counts.values()) / (tasks * _PIECES_PER_TASK), _MIN_PIECE_ROWS)
-    return KeySplits(
-        tuple(math.ceil(counts.get(bucket, 1) / piece_rows) for bucket in range(buckets))
-    )
+    size = F.sum(weight) if weight else F.count("*")
+    counts = rows.groupBy(_bucket(on, tasks * _BUCKETS_PER_TASK)).agg(size)
+    return KeySplits(_pieces_by_bucket(dict(counts.collect()), tasks))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return the most bytes that may be broadcast: ``spark.tablekit.broadcastBytes``."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` and tell whether it is within ``spark.tablekit.broadcastBytes``."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     row_bytes = sum(_field_bytes(field) for field in table.schema)
-    return (table.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= limit
+    return (table.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= broadcast_limit(table.sparkSession)
 
 
 def salted_join(
@@ -100,9 +102,10 @@ def lookup_join(
 def join_pairs(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner-join two large sets in which keys repeat on both sides; null matches null.
 
-    A key that is hot on both sides is cut into a grid, so no task holds either side's whole group.
+    A key that is heavy on either side, or in the pairs that it yields, is cut into a grid, so no
+    task holds a whole group or writes a large share of the output.
     """
-    left_splits, right_splits = find_hot_keys(left, on), find_hot_keys(right, on)
+    left_splits, right_splits = _plan_grid(left, right, on)
     if left_splits.any_hot or right_splits.any_hot:
         return _grid_join(left, right, on, left_splits, right_splits)
     return _equi_join(left, right, on, "inner", True, None)
@@ -125,6 +128,43 @@ def _bucket(on: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*on), F.lit(buckets)).cast("int")
 
 
+def _pieces_by_bucket(sizes: Mapping[int, float], tasks: int) -> tuple[int, ...]:
+    """Cut each hash bucket into pieces of at most half a task's fair share of all ``sizes``."""
+    piece_rows = max(sum(sizes.values()) / (tasks * _PIECES_PER_TASK), _MIN_PIECE_ROWS)
+    buckets = range(tasks * _BUCKETS_PER_TASK)
+    return tuple(max(math.ceil(sizes.get(bucket, 0) / piece_rows), 1) for bucket in buckets)
+
+
+def _plan_grid(left: DataFrame, right: DataFrame, on: Sequence[str]) -> tuple[KeySplits, KeySplits]:
+    """Cut both sides so that a cell's rows, and the product of them, stay within a fair share."""
+    tasks = shuffle_partitions(left.sparkSession)
+    sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
+    on_left = F.col("_left")
+    keys = sides.groupBy(*on).agg(F.count_if(on_left).alias("_l"), F.count_if(~on_left).alias("_r"))
+    pairs = F.col("_l").cast("double") * F.col("_r")
+    buckets = (
+        keys.groupBy(_bucket(on, tasks * _BUCKETS_PER_TASK).alias("bucket"))
+        .agg(
+            F.sum("_l").alias("left"),
+            F.sum("_r").alias("right"),
+            F.sum(pairs).alias("pairs"),
+            F.max_by(F.try_divide("_l", "_r"), pairs).alias("aspect"),
+        )
+        .collect()
+    )
+    rows, columns, cells = (
+        list(_pieces_by_bucket({entry.bucket: entry[size] for entry in buckets}, tasks))
+        for size in ("left", "right", "pairs")
+    )
+    for bucket, *_, aspect in buckets:
+        if rows[bucket] * columns[bucket] < cells[bucket]:
+            # Square cells copy the fewest rows for a given number of pairs.
+            square = round(math.sqrt(cells[bucket] * aspect))
+            rows[bucket] = max(rows[bucket], min(square, cells[bucket]))
+            columns[bucket] = max(columns[bucket], math.ceil(cells[bucket] / rows[bucket]))
+    return KeySplits(tuple(rows)), KeySplits(tuple(columns))
+
+
 def _field_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, (StringType, BinaryType)):
         content = F.octet_length(field.name)

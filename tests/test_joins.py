@@ -73,6 +73,23 @@ def test_a_key_that_is_hot_on_both_sides_gives_every_pair_once(spark, hot_key):
     assert plan_of(joined).count("Exchange") == 2
 
 
+def test_a_key_that_is_heavy_only_in_its_pairs_is_spread(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "100")
+    key = F.when(F.col("id") % 250 == 0, F.lit(0)).otherwise(F.col("id")).alias("k")
+    left, right = (wide.range(200_000).select(key, F.col("id").alias(name)) for name in "vw")
+    assert not find_hot_keys(left, ["k"]).any_hot
+    joined = join_pairs(left, right, ["k"])
+    size, distinct = joined.agg(F.count("*"), F.count_distinct("v", "w")).first()
+    assert size == distinct == 800 * 800 + 199_200
+    assert largest_partition_share(joined) < 0.1
+
+
+def test_counted_keys_are_split_like_their_rows(spark):
+    rows = skewed(spark, 50_000, "v")
+    assert find_hot_keys(rows.groupBy("k").count(), ["k"], "count") == find_hot_keys(rows, ["k"])
+
+
 def test_broadcast_is_decided_by_measured_bytes(spark):
     table = frame(spark, [("x" * 5000, [1, 2], None)], "k string, list array<int>, w string")
     with default_settings(spark, {BROADCAST_BYTES_SETTING: "1000"}):
