@@ -5,8 +5,8 @@ every labelled sentence with an identity term is paired with copies in which tha
 for another, and the squared change of the logit is added to the loss (counterfactual logit pairing:
 Garg et al., "Counterfactual fairness in text classification through robustness", 2019).
 
-Features are the presence of lower-cased words and of pairs of neighbouring words. The weights are
-sparse, so the length of a harmless text does not raise its score.
+Features are lower-cased words, their stems, which inflected forms share, and pairs of neighbouring
+words. The weights are sparse and can ask for a density, so length alone does not raise a score.
 """
 
 import random
@@ -22,8 +22,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.llm.arrays import binary_rows, bytes_of, mix, row_sums, rows_of, run_offsets
+from tablekit.functions.evaluation import computed_once
+from tablekit.llm.arrays import (
+    binary_rows,
+    bytes_of,
+    hash_slices,
+    mix,
+    row_sums,
+    rows_of,
+    run_offsets,
+)
 from tablekit.llm.frames import map_chunks, whole_text, with_text_fields, working_tables
+from tablekit.llm.sparse_logistic import SparseRows, fit_weights, sigmoid
 from tablekit.llm.words import is_letter, split_at_spaces, split_runs
 from tablekit.session import shuffle_partitions
 
@@ -42,68 +52,44 @@ IDENTITY_TERMS = tuple(
 NEUTRAL_TERM = "someone"
 
 _SWAPS_PER_SENTENCE = 4
-# The likelihood-ratio statistic that a feature must reach: chance gives it once in a thousand.
-_MIN_EVIDENCE = 10.83
-_SPARSITY = 0.5
-_REWEIGHTINGS = 3
-_STEPS = 150
+_STEM_BYTES = range(4, 11)
+# A feature has a weight for each level: so many occurrences, and so many per million bytes.
+_LEVELS = ((1, 0), (1, 500), (1, 2000), (2, 500))
+# The bit of a feature's hash that tells words from stems and pairs.
+_WHOLE_WORD = 1
+# The likelihood-ratio statistic that a feature must reach: chance gives it once in a hundred.
+_MIN_EVIDENCE = 6.63
+# A decisive word is in this share of the toxic texts, and a text with it is toxic at these odds.
+_DECISIVE_SHARE, _DECISIVE_ODDS = 0.05, 12
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the features that count, their weights, and the logit of an empty text."""
+    """The hashes of the features in use, their weights by level, and an empty text's logit."""
 
     features: pd.Index
     weights: np.ndarray
     bias: float
 
 
-@dataclass(frozen=True)
-class _Rows:
-    """A sparse matrix with entries of 1 or -1, whose row i stands for ``copies[i]`` equal rows."""
-
-    row: np.ndarray
-    column: np.ndarray
-    sign: np.ndarray
-    copies: np.ndarray
-
-    @classmethod
-    def decode(cls, table: pa.Table) -> "_Rows":
-        """Read ``count`` and ``features``: column numbers, complemented where the entry is -1."""
-        data, offsets = bytes_of(table["features"].combine_chunks())
-        entries = data.view(np.int32).astype(np.intp)
-        column, sign = np.maximum(entries, ~entries), np.where(entries < 0, -1.0, 1.0)
-        return cls(rows_of(offsets // 4), column, sign, table["count"].to_numpy())
-
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        """Return the product of every row with ``weights``."""
-        return np.bincount(self.row, weights[self.column] * self.sign, len(self.copies))
-
-    def column_sums(self, factors: np.ndarray, columns: int) -> np.ndarray:
-        """Sum all rows, each multiplied by its factor."""
-        return np.bincount(self.column, (factors * self.copies)[self.row] * self.sign, columns)
-
-    def curvature(self, columns: int) -> np.ndarray:
-        """Return a diagonal that bounds the matrix's product with itself from above."""
-        return np.bincount(self.column, self.copies[self.row] * np.bincount(self.row)[self.row], columns)
+def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """Return ``text`` and ``toxic`` of at most ``max_examples`` labelled ids.
 
-
-def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> DataFrame:
-    """Return ``text`` and ``toxic`` of at most ``max_examples`` documents that have a label.
-
-    They are chosen by a hash of ``doc_id``, and that bound lets the labels be broadcast. Labels
-    with a null are ignored, an id with several labels is toxic if any says so, and an id with
-    several texts contributes the first in byte order.
+    The ids are chosen by their hash, and their bound lets the labels be broadcast. Labels with a
+    null are ignored. Copies would make their rare words look like evidence, so of texts that share
+    a label and their shingle with the least hash only one is taken.
     """
-    known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
-    toxic = F.max(F.col("toxic").cast("boolean")).alias("toxic")
-    chosen = known.groupBy("doc_id").agg(toxic).orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna().distinct()
+    chosen = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
+    words = computed_once(F.split(whole_text(), " ")).alias("words")
+    shingles = F.transform("words", lambda _, at: F.xxhash64(F.slice("words", at + 1, 5)))
     return (
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "toxic")
-        .agg(F.min(whole_text()).alias("text"))
-        .drop("doc_id")
+        .select("toxic", whole_text().alias("text"), words)
+        .groupBy("toxic", F.array_min(shingles))
+        .agg(F.min("text").alias("text"))
+        .select("text", "toxic")
     )
 
 
@@ -128,22 +114,22 @@ def fit_toxicity_model(
         sample = labelled_sample(documents, labels, max_examples)
         examples = store(sample.repartition(shuffle_partitions(documents.sparkSession)))
         sizes = Counter(dict(examples.groupBy("toxic").count().collect()))
-        bias = float(np.log((sizes[True] + 1) / (sizes[False] + 1)))
         if len(sizes) < 2:
+            bias = float(np.log((sizes[True] + 1) / (sizes[False] + 1)))
             return ToxicityModel(pd.Index([], np.int64), np.zeros(0), bias)
-        features = _telling_features(examples, sizes, max_features)
-        encoded = map_chunks(examples, _encode, "toxic boolean, features binary", features)
-        encoded = encoded.groupBy("toxic", "features").count().toArrow().sort_by("features")
-        changes = map_chunks(examples, _counterfactual_changes, "features binary", (features, terms))
-        changes = changes.groupBy("features").count().toArrow().sort_by("features")
-    weights, bias = _solve(
-        _Rows.decode(encoded),
-        encoded["toxic"].to_numpy(),
-        _Rows.decode(changes),
+        features, prior = _telling_features(examples, sizes, max_features)
+        rows = _counted(map_chunks(examples, _encode, "features binary, toxic boolean", features))
+        swaps = _counted(map_chunks(examples, _swap_changes, "features binary", (features, terms)))
+    weights, bias = fit_weights(
+        SparseRows.decode(rows),
+        rows["toxic"].to_numpy(),
+        SparseRows.decode(swaps),
         counterfactual_weight,
-        np.append(np.zeros(len(features)), bias),
+        np.outer(prior, np.arange(len(_LEVELS)) == 0).reshape(-1),
     )
-    return ToxicityModel(features[weights != 0], weights[weights != 0], bias)
+    weights = weights.reshape(len(features), len(_LEVELS))
+    used = weights.any(axis=1)
+    return ToxicityModel(features[used], weights[used].reshape(-1), bias)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -171,21 +157,38 @@ def counterfactuals(text: str, terms: Sequence[str]) -> Iterator[tuple[str, str]
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return the text and the hash of every word, and of every pair that one space separates."""
+    """Return the text and the hash of every word, stem, and pair that one space separates."""
     data, bounds = bytes_of(pc.utf8_lower(texts))
     words = split_runs(data, bounds, is_letter(data))
     text, hashes = rows_of(words.offsets), words.hashes()
     spaced = (words.starts[1:] == words.ends[:-1] + 1) & (data[words.ends[:-1]] == ord(" "))
     first = np.flatnonzero(spaced & (text[1:] == text[:-1]))
-    return np.append(text, text[first]), np.append(hashes, mix(hashes[first]) ^ hashes[first + 1])
+    owners, features = [text, text[first]], [mix(hashes[first]) ^ hashes[first + 1]]
+    for size in _STEM_BYTES:
+        long = np.flatnonzero(words.ends - words.starts >= size)
+        owners.append(text[long])
+        features.append(hash_slices(data, words.starts[long], np.full(len(long), size)))
+    marked = [hashes | _WHOLE_WORD, *(others & ~_WHOLE_WORD for others in features)]
+    return np.concatenate(owners), np.concatenate(marked)
 
 
-def _present(texts: pa.Array, features: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """Return, as a ragged array, the ascending numbers of the ``features`` in each text."""
+def _occurrences(texts: pa.Array, features: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return text, feature number and count, in that order, for the ``features`` that occur."""
     text, hashes = _features(texts)
-    column = features.get_indexer(hashes)
-    cells = np.unique((text << 32 | column)[column >= 0])
-    return cells.astype(np.int32), np.searchsorted(cells >> 32, np.arange(len(texts) + 1))
+    number = features.get_indexer(hashes)
+    known = np.flatnonzero(number >= 0)
+    cells, counts = np.unique(text[known] << 32 | number[known], return_counts=True)
+    return cells >> 32, cells.astype(np.int32), counts
+
+
+def _present(texts: pa.Array, features: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """Return, as a ragged array, each text's columns: one per feature and level that it reaches."""
+    text, number, counts = _occurrences(texts, features)
+    per_million = counts * 1e6 / pc.binary_length(texts).to_numpy()[text]
+    reached = [(counts >= least) & (per_million >= rate) for least, rate in _LEVELS]
+    cell, level = np.nonzero(np.column_stack(reached))
+    columns = (number[cell] * len(_LEVELS) + level).astype(np.int32)
+    return columns, np.searchsorted(text[cell], np.arange(len(texts) + 1))
 
 
 def _count_features(chunk: pa.RecordBatch, _: None) -> dict:
@@ -201,11 +204,18 @@ def _count_features(chunk: pa.RecordBatch, _: None) -> dict:
     }
 
 
-def _telling_features(examples: DataFrame, sizes: Counter, limit: int) -> pd.Index:
-    """Return the features that are most clearly more frequent in toxic texts, by a G-test."""
+def _telling_features(
+    examples: DataFrame, sizes: Counter, limit: int
+) -> tuple[pd.Index, np.ndarray]:
+    """Return the features most clearly commoner in toxic texts, by a G-test, and a prior weight.
+
+    Insults come together, so a few of them explain all examples and selection would drop the rest.
+    A word that is decisive by itself therefore has its log-likelihood ratio as a prior.
+    """
 
     def entropy(first: Column, second: Column) -> Column:
-        whole, *parts = (n * F.log(F.greatest(n, F.lit(1))) for n in (first + second, first, second))
+        counts = (first + second, first, second)
+        whole, *parts = (count * F.log(F.greatest(count, F.lit(1))) for count in counts)
         return whole - sum(parts)
 
     toxic, clean, all_toxic, all_clean = *map(F.col, ("toxic", "clean")), sizes[True], sizes[False]
@@ -219,25 +229,37 @@ def _telling_features(examples: DataFrame, sizes: Counter, limit: int) -> pd.Ind
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((toxic * all_clean > clean * all_toxic) & (evidence >= _MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "feature")
+        .orderBy(evidence.desc(), F.col("feature").bitwiseAND(_WHOLE_WORD).desc(), "feature")
         .limit(limit)
     )
-    return pd.Index([row.feature for row in chosen.collect()], np.int64)
+    features, in_toxic, in_clean = np.array(chosen.collect(), np.int64).reshape(-1, 3).T
+    ratio = (in_toxic + 0.5) / (in_clean + 0.5)
+    decisive = (ratio >= _DECISIVE_ODDS) & (in_toxic >= _DECISIVE_SHARE * all_toxic)
+    prior = (features & _WHOLE_WORD) * decisive * np.log(ratio * all_clean / all_toxic)
+    return pd.Index(features), prior
+
+
+def _counted(rows: DataFrame) -> pa.Table:
+    """Collect the distinct rows of the bounded sample, with their counts and in a fixed order."""
+    counts = rows.groupBy(*rows.columns).count().toArrow()
+    return counts.sort_by([(name, "ascending") for name in rows.columns])
 
 
 def _encode(chunk: pa.RecordBatch, features: pd.Index) -> dict:
     return {"toxic": chunk["toxic"], "features": binary_rows(*_present(chunk["text"], features))}
 
 
-def _counterfactual_changes(chunk: pa.RecordBatch, setting: tuple[pd.Index, Sequence[str]]) -> dict:
+def _swap_changes(chunk: pa.RecordBatch, setting: tuple[pd.Index, Sequence[str]]) -> dict:
     """Return the features that each swap adds and, complemented, those that it removes."""
     features, terms = setting
     term_hashes = split_at_spaces(pa.array(terms, pa.string())).hashes()
-    _, mentions = _present(chunk["text"], pd.Index(np.unique(term_hashes)))
-    texts = chunk["text"].filter(np.diff(mentions) > 0).to_pylist()
+    mentioning, *_ = _occurrences(chunk["text"], pd.Index(np.unique(term_hashes)))
+    texts = chunk["text"].take(np.unique(mentioning)).to_pylist()
     sentences = [each for text in texts for pair in counterfactuals(text, terms) for each in pair]
-    columns, offsets = _present(pa.array(sentences, pa.string()), features)
-    present = np.split(columns, offsets[1:-1])
+    sentence, number, _ = _occurrences(pa.array(sentences, pa.string()), features)
+    # A sentence can take a feature to any level in its text, so all levels are held to account.
+    columns = number[:, None] * len(_LEVELS) + np.arange(len(_LEVELS), dtype=np.int32)
+    present = np.split(columns, np.searchsorted(sentence, np.arange(1, len(sentences))))
     changes = (
         np.append(np.setdiff1d(swapped, original), ~np.setdiff1d(original, swapped))
         for original, swapped in zip(present[::2], present[1::2])
@@ -245,36 +267,6 @@ def _counterfactual_changes(chunk: pa.RecordBatch, setting: tuple[pd.Index, Sequ
     return {"features": pa.array([each.tobytes() for each in changes if len(each)], pa.binary())}
 
 
-def _solve(
-    examples: _Rows, toxic: np.ndarray, changes: _Rows, pairing: float, start: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """Minimise log loss + pairing × squared logit changes + a sparsity penalty.
-
-    This is accelerated proximal gradient descent; the last parameter is the bias. The L1 penalty
-    is reweighted a few times, so that it drops weak features without shrinking strong ones.
-    """
-    columns = len(start) - 1
-
-    def gradient(point: np.ndarray) -> np.ndarray:
-        errors = _sigmoid(examples.times(point) + point[-1]) - toxic
-        of_pairs = 2 * pairing * changes.column_sums(changes.times(point), columns)
-        return np.append(examples.column_sums(errors, columns) + of_pairs, errors @ examples.copies)
-
-    curvature = examples.curvature(columns) / 2 + 2 * pairing * changes.curvature(columns)
-    step, best = 1 / np.append(curvature, examples.copies.sum() / 2), start
-    for _ in range(_REWEIGHTINGS):
-        shrink, ahead = step * np.append(_SPARSITY / (0.5 + np.abs(best[:-1])), 0), best
-        for done in range(_STEPS):
-            moved = ahead - step * gradient(ahead)
-            previous, best = best, moved - np.clip(moved, -shrink, shrink)
-            ahead = best + done / (done + 3) * (best - previous)
-    return best[:-1], float(best[-1])
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(logits / 2)) / 2
-
-
 def _score(chunk: pa.RecordBatch, model: ToxicityModel) -> dict:
     columns, offsets = _present(chunk["text"], model.features)
-    return {"score": _sigmoid(row_sums(model.weights[columns], offsets) + model.bias)}
+    return {"score": sigmoid(row_sums(model.weights[columns], offsets) + model.bias)}
