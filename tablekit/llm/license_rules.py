@@ -14,23 +14,29 @@ class LicenseRule(NamedTuple):
 # From the strictest to the freest.
 CATEGORIES = ("proprietary", "restricted", "copyleft", "permissive", "public-domain")
 
-# A sentence is a legal one if, in lower case, it holds one of these.
+# A sentence is looked up if, in lower case, it holds one of these at the start of a word.
 KEYWORDS = (
     "licen",
-    "rights reserved",
-    "copyright notice",
-    "hereby granted",
+    "unlicense",
+    "unencumbered",
+    "copyright",
+    "reserved",
+    "hereby",
     "redistribut",
     "warrant",
-    "no event shall",
-    "endorse or",
-    "public domain",
-    "creative commons",
+    "liable",
+    "endorse",
+    "commons",
+    "domain",
     "cc by",
     "cc-by",
     "cc0",
     "gpl",
+    "agpl",
+    "lgpl",
 )
+# One that is not found still counts, as an unknown legal sentence, if it holds one of these.
+LEGAL_WORDS = r"\b(?:licens|redistribut|warrant[yi]|[al]?gpl)"
 
 # Spellings and phrases that mean the same, applied in this order to text without punctuation.
 EQUIVALENTS = {
@@ -100,14 +106,14 @@ SENTENCES = {
     "apache-as-is": "on an as is basis without warranties or conditions of any kind",
     "apache-see": "see the license for the specific language governing permissions",
     "mpl-2-name": f"(?:{_GRANT}|terms of the) (?:mozilla public license|mpl) 2",
-    "cc0-name": f"{_GRANT} (?:cc )?(?:cc0|cc zero)",
+    "cc0-name": f"{_GRANT} (?:cc )?(?:cc0|cc zero)|cc0 1",
     "unlicense": f"{_GRANT} unlicense|free and unencumbered software",
     "public-domain": "(?:released|dedicated|placed|is) (?:in|into|to) the public domain",
     **{
         f"{name}-{version}".lower(): f"{_GRANT} {_spoken(name)}{_PUBLISHER} {_spoken(version)}"
         for name, version in _GNU
     },
-    "or-later": r"\d or later",
+    "or-later": r"[\d.]+ or later",
     "gnu-no-warranty": "in the hope that it will be useful but without any warranty",
     "gnu-see": "see the [al]?gpl for more details",
     "gnu-copy": "you should have received a copy of the [al]?gpl",
@@ -117,25 +123,27 @@ SENTENCES = {
     },
 }
 
+
+def _software(license: str, category: str, sentences: str) -> LicenseRule:
+    """Make a rule that also uses up the reservation of rights before a software licence."""
+    return LicenseRule(license, category, f"all-rights-reserved? {sentences.lower()}")
+
+
 # The first rule that fits takes its sentences, so the longer of two related rules comes first.
 RULES = (
-    LicenseRule(
-        "BSD-3-Clause", "permissive", "all-rights-reserved? bsd-grant bsd-source bsd-binary bsd-endorse"
-    ),
-    LicenseRule("BSD-2-Clause", "permissive", "all-rights-reserved? bsd-grant bsd-source bsd-binary"),
-    LicenseRule("BSD-3-Clause", "permissive", "all-rights-reserved? bsd-3-name"),
-    LicenseRule("BSD-2-Clause", "permissive", "all-rights-reserved? bsd-2-name"),
-    LicenseRule("MIT", "permissive", "all-rights-reserved? mit-grant mit-notice mit-as-is?"),
-    LicenseRule("MIT-0", "permissive", "all-rights-reserved? mit-grant mit-as-is"),
-    LicenseRule("MIT", "permissive", "all-rights-reserved? mit-name"),
-    LicenseRule("ISC", "permissive", "all-rights-reserved? isc-grant"),
-    LicenseRule("ISC", "permissive", "all-rights-reserved? isc-name"),
-    LicenseRule("Apache-2.0", "permissive", "all-rights-reserved? apache-2-name"),
-    LicenseRule("MPL-2.0", "copyleft", "all-rights-reserved? mpl-2-name"),
+    _software("BSD-3-Clause", "permissive", "bsd-grant bsd-source bsd-binary bsd-endorse"),
+    _software("BSD-2-Clause", "permissive", "bsd-grant bsd-source bsd-binary"),
+    _software("BSD-3-Clause", "permissive", "bsd-3-name"),
+    _software("BSD-2-Clause", "permissive", "bsd-2-name"),
+    _software("MIT", "permissive", "mit-grant mit-notice mit-as-is?"),
+    _software("MIT-0", "permissive", "mit-grant mit-as-is"),
+    _software("MIT", "permissive", "mit-name"),
+    _software("ISC", "permissive", "isc-grant"),
+    _software("ISC", "permissive", "isc-name"),
+    _software("Apache-2.0", "permissive", "apache-2-name"),
+    _software("MPL-2.0", "copyleft", "mpl-2-name"),
     *(
-        LicenseRule(
-            f"{name}-{version}-{scope}", "copyleft", f"all-rights-reserved? {name}-{version} {more}".lower()
-        )
+        _software(f"{name}-{version}-{scope}", "copyleft", f"{name}-{version} {more}")
         for name, version in _GNU
         for scope, more in (("or-later", "or-later"), ("only", ""))
     ),

@@ -20,6 +20,7 @@ from tablekit.llm.license_rules import (
     CATEGORIES,
     EQUIVALENTS,
     KEYWORDS,
+    LEGAL_WORDS,
     NEGATION,
     RULES,
     SENTENCES,
@@ -47,24 +48,31 @@ def scan_licenses(
     columns with the three names are replaced.
     """
     lowered = documents.select(F.struct("*").alias("row"), computed_once(F.lower(whole_text())))
-    legal = F.when(_has_keyword(F.col("col")), F.filter(F.split("col", _SENTENCE_END), _has_keyword))
-    identifiers = F.transform(F.transform(legal, _normalised), lambda each: _identify(each, sentences))
-    sequence = F.coalesce(F.array_join(identifiers, " "), F.lit(""))
+    legal = F.when(_has_keyword(F.col("col")), F.filter(F.split("col", _SENTENCE_END), _is_legal))
+    normalised = F.transform(legal, _normalised)
+    identifiers = F.transform(normalised, lambda sentence: _identify(sentence, sentences))
+    sequence = F.coalesce(F.array_join(F.array_remove(identifiers, ""), " "), F.lit(""))
     rewritten = F.when(F.col("sequence") != "", _rewritten(F.col("sequence"), rules)).otherwise("")
+    named = F.regexp_extract_all("rewritten", F.lit("<(.*?)>"))
     found = (
         lowered.select("row", computed_once(sequence).alias("sequence"))
         .withColumn("license_sentences", F.array_remove(F.split("sequence", " "), ""))
         .withColumn("rewritten", computed_once(rewritten))
-        .withColumn("licenses", F.array_distinct(F.regexp_extract_all("rewritten", F.lit("<(.*?)>"))))
+        .withColumn("licenses", F.array_distinct(named))
         .withColumn("license_category", _category(rules))
     )
     return unboxed(found, ["licenses", "license_category", "license_sentences"])
 
 
 def _has_keyword(text: Column) -> Column:
+    """Search without a pattern, which spares most texts from being cut into sentences."""
     return reduce(operator.or_, (text.contains(keyword) for keyword in KEYWORDS))
 
 
+def _is_legal(sentence: Column) -> Column:
+    return _has_keyword(sentence) & sentence.rlike(rf"\b(?:{'|'.join(KEYWORDS)})")
+
+
 def _normalised(sentence: Column) -> Column:
     """Drop punctuation and comment marks, keep version numbers, and unify equivalent phrases."""
     words = F.regexp_replace(F.regexp_replace(sentence, _NOT_A_WORD, " "), " +", " ")
@@ -80,7 +88,8 @@ def _identify(sentence: Column, sentences: Mapping[str, str]) -> Column:
         for identifier, pattern in sentences.items()
     )
     identifiers = F.when(~sentence.rlike(NEGATION), F.concat_ws(" ", *fitting)).otherwise("")
-    return F.regexp_replace(identifiers, "^$", UNKNOWN_SENTENCE)
+    unknown = F.when(sentence.rlike(LEGAL_WORDS), UNKNOWN_SENTENCE).otherwise("")
+    return F.regexp_replace(identifiers, F.lit("^$"), unknown)
 
 
 def _rewritten(sequence: Column, rules: Sequence[LicenseRule]) -> Column:
