@@ -37,7 +37,8 @@ def sample_tokens(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     least = np.empty((SAMPLES, len(offsets) - 1), np.uint32)
     permuted = np.empty_like(odd_tokens)
     for multiplier, minima in zip(multipliers, least):
-        np.minimum.reduceat(np.multiply(odd_tokens, multiplier, out=permuted), offsets[:-1], out=minima)
+        np.multiply(odd_tokens, multiplier, out=permuted)
+        np.minimum.reduceat(permuted, offsets[:-1], out=minima)
     return np.ascontiguousarray((least.T >> 1).astype("<u2"))
 
 
@@ -66,7 +67,8 @@ def candidate_clusters(
         while missed * (1 - survival(threshold, depth)) ** runs > 1 - recall:
             runs += 1
         paths = F.explode(F.sequence(F.lit(first_run), F.lit(first_run + runs - 1))).alias("path")
-        rounds = list(_split(sets.select("set_id", "samples", paths), sets, threshold, bucket_limit, store))
+        roots = sets.select("set_id", "samples", paths)
+        rounds = list(_split(roots, sets, threshold, bucket_limit, store))
         found += rounds
         depth = len(rounds) * _LEVELS_PER_SHUFFLE
         missed *= (1 - survival(threshold, depth)) ** runs
@@ -102,8 +104,9 @@ def _split(
             yield small, large.select("set_id", F.col("set_id").alias("hub"))
             return
         draw = F.xxhash64("samples", "path")
-        alike = _agreement(F.min_by("samples", draw), F.max_by("samples", draw)) >= _cutoff(threshold)
-        verdicts = store(large.groupBy("path").agg(F.min("set_id").alias("hub"), alike.alias("dense")))
+        agreement = _agreement(F.min_by("samples", draw), F.max_by("samples", draw))
+        alike = (agreement >= _cutoff(threshold)).alias("dense")
+        verdicts = store(large.groupBy("path").agg(F.min("set_id").alias("hub"), alike))
         dense = salted_join(large, verdicts.where("dense"), ["path"], splits=splits)
         yield small, dense.select("set_id", "hub")
         loose = verdicts.where("not dense")
@@ -144,9 +147,11 @@ def _brute_force(buckets: pa.RecordBatch, threshold: float) -> dict:
     later = offsets[1:][rows_of(offsets)] - members - 1
     links = []
     for part in bounded_slices(later, _PAIRS_PER_PASS):
-        pairs = np.stack([np.repeat(members[part], later[part]), ranges(members[part] + 1, later[part])])
+        firsts, partners = members[part], later[part]
+        pairs = np.stack([np.repeat(firsts, partners), ranges(firsts + 1, partners)])
         equal = samples.take(pairs[0], axis=0) == samples.take(pairs[1], axis=0)
-        links.append(pairs[:, equal.view(np.uint8).sum(axis=1, dtype=np.uint8) >= _cutoff(threshold)])
+        agreement = equal.view(np.uint8).sum(axis=1, dtype=np.uint8)
+        links.append(pairs[:, agreement >= _cutoff(threshold)])
     cluster = lowest_connected(len(ids), np.concatenate(links, axis=1))
     hubs = ids.copy()
     np.minimum.at(hubs, cluster, ids)

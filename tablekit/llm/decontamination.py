@@ -6,6 +6,7 @@ their shift form an alignment, which counts if it fills the slots consistently:
 that the item repeats must be replaced by the same value each time, and two names by two.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -110,8 +111,8 @@ def find_benchmark_matches(
             .toDF("item_id", "item_version", "item_tokens", "item_position", "window", "item_slots")
             .distinct()
         )
-        widths = [width for (width,) in item_windows.select(F.size("item_slots")).distinct().collect()]
-        lookup = (widths, HashFilter.of(item_windows.select("window")))
+        widths = item_windows.select(F.size("item_slots")).distinct().collect()
+        lookup = ([width for (width,) in widths], HashFilter.of(item_windows.select("window")))
         hits = map_chunks(keyed_texts(documents), _possible_hits, _WINDOW_SCHEMA, lookup)
         matched = lookup_join(hits, item_windows, ["window"], "inner")
         return stored_copy(_covered_items(_consistent_alignments(matched, rule), rule))
@@ -210,7 +211,9 @@ def _windows(templates: _Templates, width: int) -> tuple[np.ndarray, np.ndarray,
     return starts, texts, hashes
 
 
-def _window_rows(chunk: pa.RecordBatch, widths: list[int], wanted) -> pa.Table:
+def _window_rows(
+    chunk: pa.RecordBatch, widths: list[int], wanted: Callable[..., np.ndarray]
+) -> pa.RecordBatch:
     """Return the windows of these widths that ``wanted(width, text sizes, hashes)`` marks."""
     templates, parts = _templates(chunk["text"]), []
     sizes = np.diff(templates.offsets)
@@ -232,7 +235,7 @@ def _window_rows(chunk: pa.RecordBatch, widths: list[int], wanted) -> pa.Table:
 
 def _item_windows(chunk: pa.RecordBatch, rule: MatchRule) -> pa.RecordBatch:
     widths = list(range(min(rule.min_item_tokens, rule.window), rule.window + 1))
-    return _window_rows(chunk, widths, lambda width, sizes, _: np.minimum(sizes, rule.window) == width)
+    return _window_rows(chunk, widths, lambda width, sizes, _: sizes.clip(max=rule.window) == width)
 
 
 def _possible_hits(chunk: pa.RecordBatch, lookup: tuple[list[int], HashFilter]) -> pa.RecordBatch:
@@ -276,7 +279,8 @@ def _covered_items(alignments: DataFrame, rule: MatchRule) -> DataFrame:
             covered.alias("matched_tokens"),
             F.max(F.col("old") != F.col("new")).alias("reparameterised"),
         )
-        .where((F.col("matched_tokens") >= rule.min_tokens) | (F.col("coverage") >= rule.min_coverage))
+        .where(f"matched_tokens >= {rule.min_tokens:d} OR coverage >= {rule.min_coverage:f}")
     )
     best = F.max(F.struct("coverage", "matched_tokens", "reparameterised")).alias("best")
-    return matches.groupBy(*DOCUMENT_KEY, "item_id").agg(best).select(*DOCUMENT_KEY, "item_id", "best.*")
+    pair = (*DOCUMENT_KEY, "item_id")
+    return matches.groupBy(*pair).agg(best).select(*pair, "best.*")

@@ -1,11 +1,11 @@
 """Document fingerprints that can be subtracted, with Spark's own functions only.
 
 A fingerprint is an invertible Bloom lookup table of the digests of a text's distinct paragraphs.
-Every digest lies in one cell of each of three rows, and a cell holds the count of its digests, their
-XOR, and the XOR of their checksums. Subtracting two tables cancels the shared paragraphs. A cell with
-a single digest left gives it away, and taking that one out frees further cells. If this peeling gets
-stuck, both tables are built again, larger (Eppstein, Goodrich, Uyeda and Varghese, "What's the
-difference?", 2011).
+Every digest lies in one cell of each of three rows, and a cell holds the count of its digests,
+their XOR, and the XOR of their checksums. Subtracting two tables cancels the shared paragraphs. A
+cell with a single digest left gives it away, and taking that one out frees further cells. If this
+peeling gets stuck, both tables are built again, larger (Eppstein, Goodrich, Uyeda and Varghese,
+"What's the difference?", 2011).
 
 Everything is an expression over one row, so nothing is shuffled.
 """
@@ -37,14 +37,15 @@ def paragraph_digests(text: Column) -> Column:
 
 def sketch(digests: Column, width: Column | int = FINGERPRINT_WIDTH) -> Column:
     """Return the table of these digests: three rows of ``width`` cells, in one array."""
-    return _table(F.transform(digests, lambda digest: _cell(F.lit(1), digest, F.hash(digest))), width)
+    entries = F.transform(digests, lambda digest: _cell(F.lit(1), digest, F.hash(digest)))
+    return _table(entries, width)
 
 
 def encode_sketch(cells: Column) -> Column:
     """Write a table as text: ``count:digest:check`` in hexadecimal, or nothing, between commas."""
 
     def written(cell: Column) -> Column:
-        fields = (F.hex(cell["count"]), F.hex(cell.digest), F.hex(cell.check.bitwiseAND(0xFFFFFFFF)))
+        fields = map(F.hex, (cell["count"], cell.digest, cell.check.bitwiseAND(0xFFFFFFFF)))
         return F.when(cell["count"] == 0, "").otherwise(F.concat_ws(":", *fields))
 
     return F.array_join(F.transform(cells, written), ",")
@@ -58,9 +59,11 @@ def decode_sketch(fingerprint: Column) -> Column:
             F.coalesce(F.conv(F.get(fields, index), 16, -10).cast("bigint"), F.lit(0))
             for index in range(3)
         )
-        return _cell(count.cast("int"), digest, F.shiftright(F.shiftleft(check, 32), 32).cast("int"))
+        signed_check = F.shiftright(F.shiftleft(check, 32), 32)
+        return _cell(count.cast("int"), digest, signed_check.cast("int"))
 
-    return F.transform(F.transform(F.split(fingerprint, ","), lambda cell: F.split(cell, ":")), read)
+    cells = F.transform(F.split(fingerprint, ","), lambda cell: F.split(cell, ":"))
+    return F.transform(cells, read)
 
 
 def subtract_sketches(old: Column, new: Column) -> Column:
@@ -80,9 +83,11 @@ def reconcile(old: Column, new: Column) -> Column:
     difference, tables of twice the size are built from the digests until one decodes.
     """
 
+    def difference(width: Column) -> Column:
+        return _minus(sketch(old.digests, width), sketch(new.digests, width))
+
     def retry(attempt: Column, _: Column) -> Column:
-        width = (F.size(attempt.cells) * _GROWTH / _ROWS).cast("int")
-        larger = _let(width, lambda size: _minus(sketch(old.digests, size), sketch(new.digests, size)))
+        larger = _let((F.size(attempt.cells) * _GROWTH / _ROWS).cast("int"), difference)
         return F.when(attempt.decoded, attempt).otherwise(_peeled(larger))
 
     first = _peeled(_minus(old.sketch, new.sketch))
@@ -203,7 +208,8 @@ def _peeled(difference: Column) -> Column:
 
     def finish(last: Column) -> Column:
         decoded = F.forall(last.cells, lambda cell: (cell["count"] == 0) & (cell.digest == 0))
-        return F.struct(decoded.alias("decoded"), last.cells.alias("cells"), last.found.alias("found"))
+        cells, found = last.cells.alias("cells"), last.found.alias("found")
+        return F.struct(decoded.alias("decoded"), cells, found)
 
     def run(cells: Column) -> Column:
         # A table that needs more rounds than a row has cells is too full, and counts as stuck.
@@ -222,12 +228,13 @@ def _outcome(peeled: Column, old_size: Column) -> Column:
         removed = F.filter(attempt.found, lambda cell: cell["count"] > 0).digest
         added = F.filter(attempt.found, lambda cell: cell["count"] < 0).digest
         shared, either = old_size - F.size(removed), old_size + F.size(added)
+        likeness = F.coalesce(F.try_divide(shared, either), F.lit(1.0))
         return F.struct(
             attempt.decoded.alias("decoded"),
             F.sort_array(removed).alias("removed"),
             F.sort_array(added).alias("added"),
             F.size(attempt.cells).alias("n_cells"),
-            F.when(attempt.decoded, F.coalesce(F.try_divide(shared, either), F.lit(1.0))).alias("likeness"),
+            F.when(attempt.decoded, likeness).alias("likeness"),
         )
 
     return _let(peeled, describe)

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablekit.functions.evaluation import computed_once
+from tablekit.functions.offsets import offset_bit, offset_block
 from tablekit.llm.arrays import bounded_slices
 from tablekit.operators.joins import KeySplits, salted_join
 from tablekit.session import default_settings
@@ -180,9 +181,8 @@ class HashFilter:
         """Build the table from a DataFrame with one column of 64-bit hashes."""
         value = F.col(hashes.columns[0])
         size = min(1 << (4 * hashes.count()).bit_length(), cls.MAX_WORDS)
-        word = F.shiftright(value, 6).bitwiseAND(size - 1)
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
-        index, bits = hashes.groupBy(word).agg(F.bit_or(bit)).toArrow().columns
+        word = offset_block(value).bitwiseAND(size - 1)
+        index, bits = hashes.groupBy(word).agg(F.bit_or(offset_bit(value))).toArrow().columns
         words = np.zeros(size, np.int64)
         words[index.to_numpy()] = bits.to_numpy()
         return cls(words)

@@ -1,10 +1,10 @@
 """The self-join of documents on the Jaccard similarity of their word n-grams.
 
 Documents with the same words collapse into one set first. The chosen-path join proposes clusters
-of sets, and their texts are then compared exactly, so no link is false. For that, the sets are dealt
-into blocks of bounded size, and a task compares the proposed members of two blocks. Every pair
-belongs to one such tile, so links are counted once, and no task emits them: it reports a count and
-a spanning forest.
+of sets, and their texts are then compared exactly, so no link is false. For that, the sets are
+dealt into blocks of bounded size, and a task compares the proposed members of two blocks. Every
+pair belongs to one such tile, so links are counted once, and no task emits them: it reports a count
+and a spanning forest.
 """
 
 from dataclasses import dataclass
@@ -42,7 +42,7 @@ from tablekit.llm.frames import (
 )
 from tablekit.llm.words import split_at_spaces
 from tablekit.operators.components import connected_components, lowest_connected
-from tablekit.operators.joins import find_hot_keys, salted_join
+from tablekit.operators.joins import salted_join
 from tablekit.storage import stored_copy
 
 # A set takes at least this much room in a block, which bounds the pairs of a tile.
@@ -156,7 +156,8 @@ def _tiles(clusters: DataFrame, sets: DataFrame, block_shingles: int, store: Sto
     members = store(groups.join(sets.select("set_id", "copies", "first", room), "set_id"))
     blocks = members.groupBy("leader").agg(F.ceil(F.sum("room") / block_shingles).alias("blocks"))
     block = F.xxhash64("leader", F.pmod(F.xxhash64("first"), "blocks")).alias("block")
-    placed = store(salted_join(members, blocks, ["leader"]).select("set_id", "copies", "first", block))
+    sized = salted_join(members, blocks, ["leader"])
+    placed = store(sized.select("set_id", "copies", "first", block))
     hub_blocks = clusters.join(placed, "set_id").select("hub", F.col("block").alias("other"))
     partners = (
         salted_join(clusters, hub_blocks.distinct(), ["hub"])
@@ -219,7 +220,8 @@ def _overlaps(
         some, matrices = frequent[part], []
         for (holders, starts, counts), size in zip(sides, shared.shape):
             matrix = np.zeros((len(some), size), np.float32)
-            matrix[rows_of(offsets_of(counts[some])), holders[ranges(starts[some], counts[some])]] = 1
+            holding = holders[ranges(starts[some], counts[some])]
+            matrix[rows_of(offsets_of(counts[some])), holding] = 1
             matrices.append(matrix)
         shared += matrices[0].T @ matrices[1]
 
@@ -250,5 +252,4 @@ def _classes_of_sets(links: DataFrame, sets: DataFrame, store: Store) -> DataFra
     classes = members.groupBy("leader").agg(
         F.min("first").alias("first"), F.sum("copies").alias("class_size")
     )
-    splits = find_hot_keys(members, ["leader"])
-    return salted_join(members.select("digest", "n_links", "leader"), classes, ["leader"], splits=splits)
+    return salted_join(members.select("digest", "n_links", "leader"), classes, ["leader"])

@@ -246,7 +246,8 @@ def _count_words(chunk: pa.RecordBatch, _: None) -> dict:
     words = _letter_words(chunk["text"])
     distinct, index = words.distinct()
     languages = chunk["language"].to_numpy()[rows_of(words.offsets)]
-    pairs, counts = np.unique(index.astype(np.int64) * MAX_LANGUAGES + languages, return_counts=True)
+    pairs = index.astype(np.int64) * MAX_LANGUAGES + languages
+    pairs, counts = np.unique(pairs, return_counts=True)
     word, language = np.divmod(pairs, MAX_LANGUAGES)
     return {"language": language, "word": distinct.take(word), "n": counts}
 

@@ -17,8 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.llm.arrays import binary_rows, bytes_of, mix, offsets_of, ranges, run_offsets
-from tablekit.llm.frames import map_chunks, map_groups, whole_text
+from tablekit.llm.arrays import (
+    binary_rows,
+    bytes_of,
+    mix,
+    offsets_of,
+    ranges,
+    row_sums,
+    run_offsets,
+)
+from tablekit.llm.frames import keyed_texts, map_chunks, map_groups
 from tablekit.llm.tokenizing import ChunkTokenizer
 from tablekit.storage import stored_copy
 
@@ -87,10 +95,9 @@ def pack_documents(
     tokenizer = ChunkTokenizer(tokenizer_path)
     terms = max(tokenizer.vocabulary_size, end_id + 1)
     id_type = np.min_scalar_type(terms - 1)
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
     tokenized = stored_copy(
         map_chunks(
-            texts,
+            keyed_texts(documents).drop("version"),
             _tokenize,
             "doc_id bigint, ids binary, doc_tokens bigint, topic int, spread double",
             (tokenizer, end_id, id_type),
@@ -107,11 +114,9 @@ def pack_documents(
     # There is at most one topic per token id, which bounds the broadcast.
     line = pa.table({"topic": topic, "before": offsets_of(tokens)[:-1], "tokens": tokens})
     place = F.col("before") + F.col("spread") * F.col("tokens")
-    sharded = tokenized.join(F.broadcast(documents.sparkSession.createDataFrame(line)), "topic").select(
-        F.floor(place / shard_tokens).alias("shard"), "doc_id", "ids"
-    )
+    placed = tokenized.join(F.broadcast(documents.sparkSession.createDataFrame(line)), "topic")
     return map_groups(
-        sharded,
+        placed.select(F.floor(place / shard_tokens).alias("shard"), "doc_id", "ids"),
         ["shard"],
         lambda shard: _pack_shard(shard, id_type, shared.value, sequence_tokens),
         PIECE_SCHEMA,
@@ -119,15 +124,17 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_tokens: int = 2048) -> DataFrame:
-    """Return ``sequence_id``, ``n_tokens`` and the ``ids`` of each sequence, as the pieces have them.
+    """Return ``sequence_id``, ``n_tokens`` and the ``ids`` of each sequence, in the same encoding.
 
     A sequence is padded to ``sequence_tokens``, unless its length is a power of two.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     joined = F.aggregate(in_order, F.lit(b""), lambda before, ids: F.concat(before, ids))
-    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), joined.alias("ids"))
+    n_tokens = F.sum("length").alias("n_tokens")
+    sequences = pieces.groupBy("sequence_id").agg(n_tokens, joined.alias("ids"))
     padded = F.rpad("ids", 4 * sequence_tokens, F.lit(pad_id.to_bytes(4, "little")))
-    return sequences.withColumn("ids", F.when(F.bit_count("n_tokens") == 1, F.col("ids")).otherwise(padded))
+    is_power_of_two = F.bit_count("n_tokens") == 1
+    return sequences.withColumn("ids", F.when(is_power_of_two, F.col("ids")).otherwise(padded))
 
 
 def retrieval_order(index: ShardIndex, lengths: list[int], sequence_tokens: int) -> list[int]:
@@ -160,7 +167,7 @@ def _tokenize(chunk: pa.RecordBatch, setting: tuple[ChunkTokenizer, int, np.dtyp
     by_hash = np.argsort(mix(np.arange(1, max(tokenizer.vocabulary_size, end_id + 1) + 1)))
     by_hash = np.append(by_hash[by_hash != end_id], end_id)
     ranks = np.argsort(by_hash).astype(id_type)
-    identity = mix(chunk["doc_id"].fill_null(0).to_numpy()) + np.add.reduceat(ids, offsets[:-1], dtype=np.int64)
+    identity = mix(chunk["doc_id"].fill_null(0).to_numpy()) + row_sums(ids, offsets)
     return {
         "doc_id": chunk["doc_id"],
         "ids": binary_rows(ids, offsets),
@@ -194,9 +201,8 @@ def _document_frequencies(chunk: pa.RecordBatch, id_type: np.dtype) -> dict:
 def _statistics(
     tokenized: DataFrame, id_type: np.dtype, terms: int, documents: int, tokens: int
 ) -> CorpusStatistics:
-    counted = map_chunks(
-        tokenized.select("ids"), _document_frequencies, "term int, documents bigint", id_type, sized_by="ids"
-    )
+    ids, schema = tokenized.select("ids"), "term int, documents bigint"
+    counted = map_chunks(ids, _document_frequencies, schema, id_type, sized_by="ids")
     term, count = counted.groupBy("term").agg(F.sum("documents")).toArrow().columns
     frequencies = np.zeros(terms)
     frequencies[term.to_numpy()] = count.to_numpy()

@@ -1,4 +1,4 @@
-"""Named queries that apply a corpus operator, as in production, to a whole table of a data folder."""
+"""Named queries that each apply a corpus operator to a whole table of a data folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

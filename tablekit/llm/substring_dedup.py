@@ -45,6 +45,7 @@ from tablekit.llm.frames import (
     keyed_texts,
     map_chunks,
     map_groups,
+    whole_text,
     with_fields,
     with_text_fields,
     working_tables,
@@ -54,7 +55,13 @@ from tablekit.llm.words import Words, split_at_spaces, window_starts
 from tablekit.operators.joins import broadcast_limit, find_hot_keys, salted_join
 from tablekit.storage import stored_copy
 
-_RESULT_SCHEMA = "kept_text string, n_words bigint, n_removed bigint, removed_spans array<array<int>>"
+_RESULT_SCHEMA = (
+    "kept_text string, n_words bigint, n_removed bigint, removed_spans array<array<int>>"
+)
+_PASSAGE_SCHEMA = (
+    f"{DOCUMENT_KEY_SCHEMA}, start int, length int, anchor bigint, content bigint, "
+    "windows array<bigint>"
+)
 # One passage in 16 sets one of 64 bits; about a thousand distinct passages set 40 of them.
 _VARIETY_SAMPLING, _CROWDED_BITS = 16, 40
 
@@ -97,8 +104,8 @@ def remove_repeated_spans(
             return with_text_fields(documents, _stream_and_cut, _RESULT_SCHEMA, (window, automata))
         spans = stored_copy(_spans_by_document(shards, occurrences, window))
     rows = join_on_document(boxed(documents), spans, "left")
-    text = F.coalesce(F.make_valid_utf8(F.col("row.text").cast("string")), F.lit(""))
-    return with_fields(rows.select("row", text.alias("text"), "spans"), _cut_listed, _RESULT_SCHEMA)
+    inputs = rows.select("row", whole_text("row.text").alias("text"), "spans")
+    return with_fields(inputs, _cut_listed, _RESULT_SCHEMA)
 
 
 def _passages(words: Words, hasher: SpanHasher, window: int) -> _Passages:
@@ -158,9 +165,9 @@ def _repeat_candidates(texts: DataFrame, window: int, store: Store) -> DataFrame
         )
         .where("n > 1")
     )
-    filters = (HashFilter.of(rows.select("anchor")) for rows in (repeated, repeated.where("crowded")))
-    schema = "start int, length int, anchor bigint, content bigint, windows array<bigint>"
-    passages = map_chunks(texts, _passage_rows, f"{DOCUMENT_KEY_SCHEMA}, {schema}", (window, *filters))
+    listed = (rows.select("anchor") for rows in (repeated, repeated.where("crowded")))
+    setting = (window, *map(HashFilter.of, listed))
+    passages = map_chunks(texts, _passage_rows, _PASSAGE_SCHEMA, setting)
     splits = find_hot_keys(repeated, ["anchor"], weight="n")
     crowded, part = F.col("crowded"), F.col("col")
     parts = F.when(crowded, F.col("windows")).otherwise(F.array("content"))
@@ -243,7 +250,8 @@ def _spans_by_document(shards: DataFrame, occurrences: DataFrame, window: int) -
         route, content = shard["route"].take(rows), shard["content"].take(rows)
         return {"route": route, "content": content, "first": first, "size": sizes}
 
-    spans = map_groups(shards, ["shard"], match, "route bigint, content bigint, first int, size int")
+    schema = "route bigint, content bigint, first int, size int"
+    spans = map_groups(shards, ["shard"], match, schema)
     span = F.struct((F.col("start") + F.col("first")).alias("first"), "size")
     placed = salted_join(occurrences, spans, ["route", "content"])
     return placed.groupBy(*DOCUMENT_KEY).agg(F.collect_set(span).alias("spans"))

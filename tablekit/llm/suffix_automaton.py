@@ -72,7 +72,7 @@ class RepeatAutomaton:
     def spans(
         self, words: np.ndarray, offsets: np.ndarray, min_length: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Return row, first word and length of each maximal accepted run of ``min_length`` or more."""
+        """Return row, first word and length of the maximal accepted runs from ``min_length``."""
         statistics = self.matching_statistics(words, offsets)
         ends = np.flatnonzero((statistics >= min_length) & (np.diff(statistics, append=0) <= 0))
         rows = np.searchsorted(offsets, ends, side="right") - 1

@@ -58,8 +58,9 @@ class MergeTable:
     @classmethod
     def _of_scores(cls, scores: dict[str, float]) -> "MergeTable":
         characters = sorted(set("".join(scores)))
-        symbol = {text: index for index, text in enumerate(dict.fromkeys([*characters, *scores]), 1)}
-        rank = {score: index for index, score in enumerate(sorted({*scores.values()}, reverse=True))}
+        texts, best_first = dict.fromkeys([*characters, *scores]), sorted({*scores.values()})[::-1]
+        symbol = {text: index for index, text in enumerate(texts, 1)}
+        rank = {score: index for index, score in enumerate(best_first)}
         merges = [
             (symbol[piece[:cut]], symbol[piece[cut:]], rank[score], symbol[piece])
             for piece, score in scores.items()
@@ -69,10 +70,10 @@ class MergeTable:
         left, right, ranks, results = np.array(merges, np.int64).reshape(-1, 4).T
         symbol_of_point = np.zeros(ord(characters[-1]) + 2, np.int32)
         symbol_of_point[code_points("".join(characters))] = np.arange(1, len(characters) + 1)
-        fallback = np.array([0, *(0 if text in scores else len(text.encode()) - 1 for text in symbol)])
+        fallback = [0, *(0 if text in scores else len(text.encode()) - 1 for text in texts)]
         return cls(
             symbol_of_point,
-            fallback,
+            np.array(fallback),
             pd.Index(left * len(fallback) + right),
             np.append(ranks, _NO_MERGE).astype(np.int32),
             np.append(results, 0).astype(np.int32),

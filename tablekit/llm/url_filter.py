@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.evaluation import computed_once
 from tablekit.functions.literals import array_literal
+from tablekit.functions.offsets import offset_bit
 from tablekit.llm.frames import unboxed
 from tablekit.operators.joins import lookup_join
 from tablekit.storage import stored_copy
@@ -112,9 +113,9 @@ def filter_urls(
     verdict; among equally long ones a block wins, then the last by text. Without a rule, a page is
     blocked if it is ``listed``: if a ``url`` of ``blocked_urls`` has the same canonical form.
 
-    A URL that is null or has no ``://`` has an empty host and path, and is allowed. Rules and listed
-    URLs without a host, and rules without a verdict, are ignored; a null path fits every path.
-    Repeated pages each get their row, and input columns with the five names are replaced.
+    A URL that is null or has no ``://`` has an empty host and path, and is allowed. Rules and
+    listed URLs without a host, and rules without a verdict, are ignored; a null path fits every
+    path. Repeated pages each get their row, and input columns with the five names are replaced.
 
     The filter takes two bytes a key up to ``max_filter_bytes``; a longer list only lets more false
     positives into the join. That join gets each distinct set of possible hits once, so a hot host
@@ -156,8 +157,7 @@ def _block(digest: Column, blocks: int) -> Column:
 
 
 def _bit(digest: Column, word: int) -> Column:
-    position = F.shiftright(digest, 6 * word).bitwiseAND(63).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+    return offset_bit(F.shiftright(digest, 6 * word))
 
 
 def _url_part(url: Column, group: int) -> Column:
