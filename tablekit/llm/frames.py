@@ -1,5 +1,6 @@
 """What the corpus operators share on the Spark side: chunked Python steps and working tables."""
 
+import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,6 +10,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -84,6 +86,11 @@ def typed_batch(columns: Mapping[str, Any], schema: pa.Schema) -> pa.RecordBatch
     return pa.record_batch({name: columns[name] for name in schema.names}).cast(schema)
 
 
+def broadcast(rows: DataFrame, value: Any) -> Broadcast:
+    """Send a value of bounded size to each executor once, together with the code of its classes."""
+    return rows.sparkSession.sparkContext.broadcast(_WithCode(value))
+
+
 def map_chunks(
     rows: DataFrame,
     function: ChunkFunction,
@@ -192,10 +199,20 @@ class HashFilter:
         return (self.words[(hashes >> 6) & (len(self.words) - 1)] >> (hashes & 63)) & 1 == 1
 
 
+@dataclass(frozen=True)
+class _WithCode:
+    """Unpickles as ``value``. A plain broadcast would need this library on every executor."""
+
+    value: Any
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def _chunked(
     rows: DataFrame, function: ChunkFunction, schema: str, setting: Any, sized_by: str, budget: int
 ) -> Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]:
-    shared, output = rows.sparkSession.sparkContext.broadcast(setting), arrow_schema(schema)
+    shared, output = broadcast(rows, setting), arrow_schema(schema)
 
     def apply(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for chunk in bounded_slices(pc.binary_length(batch[sized_by]).to_numpy(), budget):

@@ -26,7 +26,7 @@ from tablekit.llm.arrays import (
     row_sums,
     run_offsets,
 )
-from tablekit.llm.frames import keyed_texts, map_chunks, map_groups
+from tablekit.llm.frames import broadcast, keyed_texts, map_chunks, map_groups
 from tablekit.llm.tokenizing import ChunkTokenizer
 from tablekit.storage import stored_copy
 
@@ -108,7 +108,7 @@ def pack_documents(
     topics = topics.toArrow().sort_by("topic")
     topic, tokens, sizes = (column.to_numpy() for column in topics.columns)
     statistics = _statistics(tokenized, id_type, terms, sizes.sum(), tokens.sum())
-    shared = documents.sparkSession.sparkContext.broadcast(statistics)
+    shared = broadcast(documents, statistics)
 
     # Topics lie on a line, each as long as its tokens, so a large one spreads over many shards.
     # There is at most one topic per token id, which bounds the broadcast.

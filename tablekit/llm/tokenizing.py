@@ -1,8 +1,5 @@
 """Token ids of whole chunks of texts, asking the tokenizer only about words it has not seen."""
 
-from functools import cached_property
-from pathlib import Path
-
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -26,23 +23,15 @@ class ChunkTokenizer:
     """
 
     def __init__(self, path: str):
-        self._definition = Path(path).read_text(encoding="utf-8")
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
         self._words = pa.array([], pa.large_binary())
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
         by_words, whole = self._encode_words(pa.array([_PROBE])), self._ask([_PROBE])
         self._by_words = np.array_equal(by_words[0], whole[0])
 
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of every text as a ragged array."""
         return self._encode_words(texts) if self._by_words else self._ask(texts.to_pylist())
