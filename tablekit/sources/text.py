@@ -1,8 +1,9 @@
 """Folders of UTF-8 text files, whose lines end at LF, CRLF or CR."""
 
+import io
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import nullcontext
 from urllib.parse import quote
 
@@ -26,11 +27,25 @@ _TASK_BYTES = 256 * 1024 * 1024
 _OPEN_COST_BYTES = 128 * 1024
 _ADDRESS = re.compile(r"(?P<scheme>[\w+.-]+):(?://(?P<authority>[^/]*))?(?P<path>/.*)")
 _ARROW_SCHEMES = {"s3a": "s3"}
+_COMPRESSED = r"\.(gz|bz2|zst)$"
 
+_Lines = tuple[np.ndarray, list[bytes]]
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Return every ``line`` of every file under ``folder``; large files are read in parallel."""
-    return spark.read.text(folder, recursiveFileLookup=True).toDF("line")
+
+def read_lines(spark: SparkSession, folder: str, only_lf: bool = False) -> DataFrame:
+    """Return every ``line`` of every file under ``folder``; large files are read in parallel.
+
+    That includes files whose names start with ``_`` or ``.``, which Spark's reader skips, but not
+    the markers of writers. With ``only_lf``, a CR ends no line.
+    """
+    separator = "\n" if only_lf else None
+    lines = spark.read.text(folder, lineSep=separator, recursiveFileLookup=True).toDF("line")
+    hidden = FileStore(spark, folder).hidden_files(folder)
+    if not hidden:
+        return lines
+    more = _read_ranges(_listing(spark, hidden), RANGE_BYTES, only_lf, decompress=True)
+    marked = (F.col("byte_offset") == 0) & F.col("line").startswith(_BYTE_ORDER_MARK)
+    return lines.union(more.select(F.substr("line", 1 + marked.cast("int"))))
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
@@ -68,7 +83,7 @@ def unpack_files(files: DataFrame, folder: str) -> None:
         rows,
         _write_files,
         setting=store.qualified(folder),
-        set_up=lambda address: nullcontext(_open_folder(address)),
+        set_up=lambda address: nullcontext(_resolve(address)),
     )
 
 
@@ -85,27 +100,49 @@ def read_lines_with_offsets(
     if store.is_file(folder):
         address = address.rpartition("/")[0]
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))
-    ranges = listing.where("length > 0").select(
-        F.substr("path", F.lit(len(address) + 2)).alias("file_name"),
-        F.explode(starts).alias("start"),
-    )
-    (work,) = listing.agg(sum_or_zero(F.col("length") + _OPEN_COST_BYTES)).collect()[0]
-    tasks = max(work // _TASK_BYTES, spark.sparkContext.defaultParallelism)
+    files = listing.select("path", "length")
+    if hidden := store.hidden_files(folder):
+        files = files.union(_listing(spark, hidden))
+    file_name = F.substr("path", F.lit(len(address) + 2)).alias("file_name")
+    return _read_ranges(files, range_bytes).select(file_name, "byte_offset", "line")
+
+
+def _listing(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"path": list(sizes), "length": list(sizes.values())}))
+
+
+def _read_ranges(
+    files: DataFrame, range_bytes: int, only_lf: bool = False, decompress: bool = False
+) -> DataFrame:
+    """Return ``path``, ``byte_offset`` and ``line`` for files given by ``path`` and ``length``."""
+    whole = F.lit(decompress) & F.col("path").rlike(_COMPRESSED)
+    last = F.when(whole, 0).otherwise(F.col("length") - 1)
+    starts = F.explode(F.sequence(F.lit(0), last, F.lit(range_bytes))).alias("start")
+    ranges = files.where("length > 0").select("path", starts, whole.alias("whole"))
+    (work,) = files.agg(sum_or_zero(F.col("length") + _OPEN_COST_BYTES)).collect()[0]
+    tasks = max(work // _TASK_BYTES, files.sparkSession.sparkContext.defaultParallelism)
+
+    def read_range(address: str, start: int, compressed: bool) -> Iterator[_Lines]:
+        file_system, path = _resolve(address)
+        if compressed:
+            with file_system.open_input_stream(path) as stream:
+                yield from _lines_of_stream(stream, range_bytes, only_lf)
+        else:
+            with file_system.open_input_file(path) as source:
+                yield _lines_starting_in(source, start, start + range_bytes, only_lf)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open_folder(address)
         for batch in batches:
-            for name, start in zip(*batch.to_pydict().values()):
-                with file_system.open_input_file(f"{root}/{name}") as source:
-                    offsets, lines = _lines_starting_in(source, start, start + range_bytes)
-                columns = [pa.repeat(name, len(lines)), offsets, pa.array(lines, pa.binary())]
-                yield pa.record_batch(columns, names=["file_name", "byte_offset", "line"])
+            for path, *place in zip(*batch.to_pydict().values()):
+                for offsets, lines in read_range(path, *place):
+                    columns = [pa.repeat(path, len(lines)), offsets, pa.array(lines, pa.binary())]
+                    yield pa.record_batch(columns, names=["path", "byte_offset", "line"])
 
+    line_ends = F.lit("\n" if only_lf else "\r\n")
     return (
-        ranges.repartition(tasks, "file_name", "start")
-        .mapInArrow(read, "file_name string, byte_offset bigint, line binary")
-        .withColumn("line", F.rtrim(F.make_valid_utf8(F.col("line").cast("string")), F.lit("\r\n")))
+        ranges.repartition(tasks, "path", "start")
+        .mapInArrow(read, "path string, byte_offset bigint, line binary")
+        .withColumn("line", F.rtrim(F.make_valid_utf8(F.col("line").cast("string")), line_ends))
     )
 
 
@@ -119,26 +156,43 @@ def _write_files(files: pa.RecordBatch, folder: tuple[FileSystem, str]) -> None:
         file_system.move(draft, f"{root}/{file_id}.txt")
 
 
-def _lines_starting_in(
-    source: pa.NativeFile, start: int, stop: int
-) -> tuple[np.ndarray, list[bytes]]:
+def _split_lines(data: bytes, only_lf: bool) -> list[bytes]:
+    return io.BytesIO(data).readlines() if only_lf else data.splitlines(keepends=True)
+
+
+def _offsets(origin: int, lines: list[bytes]) -> np.ndarray:
+    return np.cumsum([origin, *map(len, lines)], dtype=np.int64)[:-1]
+
+
+def _lines_starting_in(source: pa.NativeFile, start: int, stop: int, only_lf: bool) -> _Lines:
     """Return the offsets and bytes, line ends included, of the lines that start in a range."""
     origin = max(start - 1, 0)
     source.seek(origin)
-    lines = source.read(stop - origin).splitlines(keepends=True)
-    offsets = np.cumsum([origin, *map(len, lines)], dtype=np.int64)[:-1]
+    lines = _split_lines(source.read(stop - origin), only_lf)
+    offsets = _offsets(origin, lines)
     if start:
         # The line that holds the byte before the range belongs to an earlier range.
         offsets, lines = offsets[1:], lines[1:]
     if lines:
-        tail = [lines.pop()]
-        while not tail[-1].endswith((b"\n", b"\r")) and (more := source.read(_READ_AHEAD_BYTES)):
-            tail.append(more.splitlines(keepends=True)[0])
+        tail, ends = [lines.pop()], b"\n" if only_lf else (b"\n", b"\r")
+        while not tail[-1].endswith(ends) and (more := source.read(_READ_AHEAD_BYTES)):
+            tail.append(_split_lines(more, only_lf)[0])
         lines.append(b"".join(tail))
     return offsets, lines
 
 
-def _open_folder(address: str) -> tuple[FileSystem, str]:
-    """Resolve the full address of a folder to an Arrow file system and a path in it."""
+def _lines_of_stream(stream: pa.NativeFile, block_bytes: int, only_lf: bool) -> Iterator[_Lines]:
+    """Yield the lines of a file that cannot be cut into ranges, a block at a time."""
+    origin, rest = 0, b""
+    while block := stream.read(block_bytes):
+        *lines, rest = _split_lines(rest + block, only_lf)
+        yield _offsets(origin, lines), lines
+        origin += sum(map(len, lines))
+    if rest:
+        yield _offsets(origin, [rest]), [rest]
+
+
+def _resolve(address: str) -> tuple[FileSystem, str]:
+    """Resolve a full address to an Arrow file system and a path in it."""
     scheme, authority, path = _ADDRESS.fullmatch(address).groups("")
     return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")

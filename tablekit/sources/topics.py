@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,9 @@ RECORD_SCHEMA = (
 # Rows that agree in these columns are deliveries of one record, equal in every column.
 RECORD_ID = ("topic_partition", "msg_offset")
 
+# By default Spark passes over files that are dated a week before the newest one.
+_ANY_AGE = "10000000d"
+
 
 class Topic(Protocol):
     """Anything that streaming jobs can subscribe to."""
@@ -27,7 +31,8 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic whose records arrive as Parquet files anywhere under ``folder``.
 
-    Spark passes over a new file whose modification time lies over a week before the newest one's.
+    A file counts once, however old its modification time is, so the job remembers the name of every
+    file. Producers write under a name that starts with ``_`` or ``.``, and rename the whole file.
     """
 
     folder: str
@@ -35,12 +40,28 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Return the records of the files that are there and of those still to come."""
-        reader = spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", True)
+        reader = spark.readStream.schema(RECORD_SCHEMA)
+        reader = reader.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(self.folder)
 
 
+@dataclass(frozen=True)
+class NamedTopics:
+    """Several topics for one job. Each keeps its own progress, so either may be read ahead."""
+
+    topics: Mapping[str, Topic]
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """Return the records of all topics, each with the name of its ``topic``."""
+        streams = (
+            topic.stream(spark).withColumn("topic", F.lit(name))
+            for name, topic in sorted(self.topics.items())
+        )
+        return reduce(DataFrame.unionByName, streams)
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic with text values and the sender's id as key; needs Spark's Kafka connector.

@@ -6,11 +6,14 @@ policy expires them. Only scratch and temporary folders are removed, by the code
 """
 
 import atexit
+import re
 import shutil
 import tempfile
+import time
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +21,13 @@ from tablekit.session import WRITE_SETTINGS, default_settings, is_local, java_cl
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_HIDDEN = re.compile(r"\..*|_[^=]*", re.DOTALL)
+# What Spark, Hadoop and this library leave beside their output, or while they write it.
+_MARKER = re.compile(
+    r"_SUCCESS|_temporary|_(common_|spark_)?metadata|\..*\.crc|.*\._COPYING_|"
+    r"\.spark-staging-.*|_draft-.*"
+)
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the session's shared folder; only a local session may fall back on a temporary one."""
@@ -101,6 +111,7 @@ class FileStore:
     def __init__(self, spark: SparkSession, path: str):
         self._path = java_class(spark, "org.apache.hadoop.fs.Path")
         self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._published: set[str] = set()
 
     def qualified(self, path: str) -> str:
         """Return ``path`` with its scheme and authority."""
@@ -126,6 +137,42 @@ class FileStore:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def hidden_files(self, path: str) -> dict[str, int]:
+        """Return the size, by full address, of each data file at ``path`` that Spark skips.
+
+        Spark's readers skip names that start with ``_`` or ``.``. The markers and unfinished output
+        that writers leave under such names are no data. Other files are never looked at one by one.
+        """
+        found = [entry for entry in self._glob(path) if entry.isFile()]
+        level = path.rstrip("/")
+        while self._glob(f"{level}/*"):
+            found += self._glob(f"{level}/[_.]*")
+            level += "/*"
+        root, sizes = self.qualified(path).rpartition("/")[0], {}
+        while found:
+            entry = found.pop()
+            address = entry.getPath().toString()
+            names = address.split("/")[root.count("/") + 1 :]
+            names = names[1:] or names
+            if any(map(_MARKER.fullmatch, names)) or not any(map(_HIDDEN.fullmatch, names)):
+                continue
+            if entry.isFile():
+                sizes[address] = entry.getLen()
+            else:
+                found += self._files.listStatus(entry.getPath())
+        return sizes
+
+    def touch(self, folder: str) -> None:
+        """Create ``folder`` if it is missing, and set its modification time to now."""
+        self.make_folder(folder)
+        self._files.setTimes(self._path(folder), round(time.time() * 1000), -1)
+
+    def modified_at(self, path: str) -> float:
+        """Return the modification time of ``path`` in epoch seconds; 0 if nothing is there."""
+        if not self.exists(path):
+            return 0
+        return self._files.getFileStatus(self._path(path)).getModificationTime() / 1000
+
     def rename(self, source: str, target: str) -> None:
         """Give ``source`` the new name ``target``, which must be free."""
         if self.exists(target):
@@ -144,3 +191,13 @@ class FileStore:
         draft = f"{target.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
         yield draft
         self.rename(draft, target)
+        self._published.add(target)
+
+    def retract(self, target: str) -> None:
+        """Remove a folder that this very object has published; any other is left alone."""
+        if target in self._published:
+            self._files.delete(self._path(target), True)
+            self._published.remove(target)
+
+    def _glob(self, pattern: str) -> Sequence[Any]:
+        return self._files.globStatus(self._path(pattern)) or []

@@ -19,6 +19,31 @@ def test_every_file_of_a_folder_is_counted_as_text(spark, tmp_path):
     assert counts == {"hello": 2, "world": 1, "spark": 1, '{"age":10}': 1}
 
 
+def test_names_that_spark_skips_are_read_but_markers_are_not(spark, tmp_path):
+    source, target = tmp_path / "_source", tmp_path / "target"
+    names = ["a.txt", "_b.txt", ".c.log", "_d=1.txt", "_in/e.txt", "deep/er/_f", ".in/_g/.h"]
+    markers = ["_SUCCESS", ".z.txt.crc", "_draft-1", "_temporary/0/_part", "deep/_SUCCESS"]
+    for name in names + markers:
+        (source / name).parent.mkdir(parents=True, exist_ok=True)
+        (source / name).write_text(f"{name}\r\n")
+    assert bag(count_folder_words(spark, str(source))) == bag((name, 1) for name in names)
+    assert bag(read_lines_with_offsets(spark, str(source))) == bag((n, 0, n) for n in names)
+    compact_folder(spark, str(source), str(target), 1)
+    assert bag(read_lines(spark, str(target))) == bag(zip(names))
+    assert listed(read_lines(spark, str(source / "_b.txt"))) == [("_b.txt",)]
+
+
+@pytest.mark.parametrize("only_lf", [False, True])
+@pytest.mark.parametrize(("suffix", "encode"), [("txt", bytes), ("gz", gzip.compress)])
+def test_a_skipped_name_does_not_change_how_a_file_reads(spark, tmp_path, suffix, encode, only_lf):
+    lines = []
+    for name in ("plain", "_hidden"):
+        file = tmp_path / f"{name}.{suffix}"
+        file.write_bytes(encode("\ufeffa\r\n\nb\rc\n\ufeffd".encode()))
+        lines.append(listed(read_lines(spark, str(file), only_lf)))
+    assert lines[0] == lines[1]
+
+
 @pytest.mark.parametrize("range_bytes", [1, 2, 7, 10_000])
 def test_offsets_do_not_depend_on_where_ranges_are_cut(spark, tmp_path, range_bytes):
     draw = random.Random(6)
