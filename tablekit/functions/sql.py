@@ -1,7 +1,8 @@
 """Functions for SQL users.
 
 They are written in SQL, so Spark inlines them: no row goes to Python, and the mean keeps its
-partial aggregation. An aggregate written in Python would get each whole group in one task.
+partial aggregation. An aggregate written in Python would get each whole group in one task. Spark
+allows no aggregate inside a SQL function, so the mean takes the sum and the count from its caller.
 """
 
 from pyspark.sql import SparkSession
@@ -12,7 +13,7 @@ _DEFINITIONS = (
     RETURN concat('Name:', coalesce(name, 'null'))
     """,
     """
-    CREATE OR REPLACE TEMPORARY FUNCTION mean_or_nan(total BIGINT, n BIGINT) RETURNS DOUBLE
+    CREATE OR REPLACE TEMPORARY FUNCTION mean_or_nan(total DOUBLE, n BIGINT) RETURNS DOUBLE
     RETURN coalesce(try_divide(total, n), double('NaN'))
     """,
 )

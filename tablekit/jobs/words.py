@@ -40,15 +40,23 @@ def most_frequent_allowed(texts: DataFrame, deny_entries: DataFrame, limit: int)
 
 
 def rule_grid(files: DataFrame, rules: DataFrame) -> DataFrame:
-    """Count every rule word in every file, zeros included, and weigh the counts as ``points``."""
+    """Count every rule word in every file, zeros included, and weigh the counts as ``points``.
+
+    Only the counts that are not zero are shuffled, to one row per file; the rules unfold last.
+    """
     words = explode_words(file_lines(files), "line").select("file_id", "word")
-    occurrences = lookup_join(words, rules, ["word"], "inner").withColumn("n", F.lit(1))
-    zeros = pair_with_each(files.select("file_id"), rules).withColumn("n", F.lit(0))
-    return (
-        occurrences.unionByName(zeros)
-        .groupBy("file_id", "word")
-        .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("weight")).alias("points"))
+    found = lookup_join(words, rules.select("word"), ["word"], "left_semi")
+    every_file = found.unionByName(files.select("file_id"), allowMissingColumns=True)
+    per_file = (
+        count_by_key(every_file, "file_id", "word")
+        .groupBy("file_id")
+        .agg(F.collect_list(F.struct("word", "n")).alias("found"))
+        .select("file_id", F.col("found.word").alias("words"), F.col("found.n").alias("counts"))
     )
+    place = (F.array_position("words", F.col("word")) - 1).cast("int")
+    n = F.coalesce(F.get("counts", place), F.lit(0))
+    grid = pair_with_each(per_file, rules).withColumn("n", n)
+    return grid.select("file_id", "word", "n", (F.col("n") * F.col("weight")).alias("points"))
 
 
 def publish_word_index(files: DataFrame, folder: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Turning text into rows of lines and words, and looking words up in a table."""
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from tablekit.functions.text import split_at_line_ends, split_words
 from tablekit.operators.joins import lookup_join
@@ -42,11 +43,12 @@ def count_words(rows: DataFrame, text: str, split: Splitter = split_words) -> Da
 def with_matches(
     rows: DataFrame, words: str, table: DataFrame, max_inline_words: int = MAX_INLINE_WORDS
 ) -> DataFrame:
-    """Add ``matches``: the row of ``table`` for each item of the array ``words`` that has one.
+    """Add ``matches``: for each item of the array ``words``, the rows of ``table`` with that word.
 
-    ``table`` has one row per ``word``. A short table becomes part of the plan, and rows are matched
-    where they lie. A longer one is joined word by word. Matches come in no particular order.
+    A short table becomes part of the plan, and rows are matched where they lie. A longer one is
+    joined word by word, with the same result. Matches come in no particular order.
     """
+    table = table.where(F.isnotnull("word"))
     entry = F.to_json(F.struct("*"))
     if_short = F.when(F.octet_length(entry) <= MAX_INLINE_ENTRY_BYTES, entry)
     entries = [text for (text,) in table.select(if_short).take(max_inline_words + 1)]
@@ -62,10 +64,12 @@ def score_texts(
 ) -> DataFrame:
     """Replace ``text`` by ``n_words``, ``n_matched`` and ``score``, the sum of its words' weights.
 
-    ``rules`` has one ``weight`` per ``word``; other words weigh nothing.
+    ``rules`` gives a ``word`` a ``weight``. A word with several rules matches each of them, and
+    other words and null weights add nothing.
     """
     split = rows.withColumn(text, F.coalesce(split_words(F.col(text)), F.array()))
-    matched = with_matches(split, text, rules.select("word", "weight"), max_inline_rules)
+    weights = rules.select("word", F.coalesce("weight", F.lit(0)).alias("weight"))
+    matched = with_matches(split, text, weights, max_inline_rules)
     zero = F.lit(0).cast("bigint")
     return matched.withColumns(
         {
@@ -79,12 +83,14 @@ def score_texts(
 def _match_in_place(
     rows: DataFrame, words: str, json_entries: Sequence[str], entry_type: StructType
 ) -> DataFrame:
-    entries = F.from_json(F.lit(f"[{','.join(json_entries)}]"), ArrayType(entry_type))
-    entry_of = F.map_from_arrays(entries["word"], entries)
+    by_word = defaultdict(list)
+    for entry in map(json.loads, json_entries):
+        by_word[entry["word"]].append(entry)
+    map_type = MapType(StringType(), ArrayType(entry_type))
+    entries_of = F.from_json(F.lit(json.dumps(by_word)), map_type)
     # Map lookups scan the keys, so a hashed membership test first drops the words without an entry.
-    listed = [json.loads(entry)["word"] for entry in json_entries]
-    found = F.filter(words, lambda word: word.isin(listed))
-    return rows.withColumn("matches", F.transform(found, lambda word: entry_of[word]))
+    found = F.filter(words, lambda word: word.isin(list(by_word)))
+    return rows.withColumn("matches", F.flatten(F.transform(found, lambda word: entries_of[word])))
 
 
 def _match_by_join(rows: DataFrame, words: str, table: DataFrame) -> DataFrame:

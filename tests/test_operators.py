@@ -13,8 +13,9 @@ from tablekit.operators.batches import for_each_batch, map_batches
 from tablekit.operators.schemas import SchemaMismatch, conform
 from tablekit.operators.sketches import frequent_values, split_points
 from tablekit.operators.words import score_texts
+from tablekit.plans.files import FILE_RULE_GRID_SQL, file_rule_grid
 from tablekit.storage import stored_table
-from tests.support import bag, frame, listed, plan_of
+from tests.support import assert_matches_sql, bag, frame, listed, plan_of
 
 
 def numbers(spark, *values):
@@ -185,3 +186,17 @@ def test_only_a_list_of_few_bytes_becomes_part_of_the_plan(spark, listed_words,
     assert ("Join" in plan_of(scored)) == joins
     n_listed = len(listed_words)
     assert listed(scored) == [(1 + n_listed, n_listed, 3 * n_listed)]
+
+
+@pytest.mark.parametrize("max_inline_rules", [1, 1000])
+def test_a_repeated_rule_word_matches_each_rule_at_every_list_size(spark, max_inline_rules):
+    rules = frame(spark, [("a", 2), ("a", 3), (None, 7), ("b", None)], "word string, weight int")
+    scored = score_texts(frame(spark, [("a b c",)], "t string"), "t", rules, max_inline_rules)
+    assert listed(scored) == [(3, 3, 5)]
+
+
+def test_the_rule_grid_unfolds_after_its_last_shuffle(spark, odd_dir, request):
+    plan = plan_of(file_rule_grid(spark, odd_dir))
+    assert plan.index("Generate inline") < plan.index("Exchange")
+    request.getfixturevalue("no_broadcast")
+    assert_matches_sql(file_rule_grid(spark, odd_dir), odd_dir, FILE_RULE_GRID_SQL)
