@@ -1,19 +1,22 @@
 """Running a streaming job over stored records, for backfills and recovery drills."""
 
 import math
+from collections.abc import Mapping
+from itertools import zip_longest
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.sources.topics import FolderTopic
+from tablekit.functions.literals import array_literal
+from tablekit.sources.topics import RECORD_ID, FolderTopic, NamedTopics, Topic
 from tablekit.storage import FileStore, scratch_folder, write_parquet
 from tablekit.streaming.job import StreamJob
 
 DELIVERIES = 3
 
 _MIN_FILE_ROWS = 10_000
-_QUANTILE_ACCURACY = 1000
+_SAMPLED_PLACES = 1000
 
 
 class PlannedCrash(RuntimeError):
@@ -21,45 +24,57 @@ class PlannedCrash(RuntimeError):
 
 
 def replay(
-    records: DataFrame,
+    records: DataFrame | Mapping[str, DataFrame],
     job: StreamJob,
     deliveries: int = DELIVERIES,
     order: Column | None = None,
     crash_after_batch: int | None = None,
 ) -> DataFrame:
-    """Stream stored records through ``job``, and return the job's result.
+    """Stream stored records, or those of several named topics, through ``job``; return its result.
 
     The records reach a topic folder in up to ``deliveries`` parts of about equal size, by arrival
-    time or by the integer ``order``. The job takes each part as a batch and stops, so every later
-    part is handled by a run that resumes from the checkpoint. With ``crash_after_batch`` the job
-    also fails once at the worst moment, with that batch written but its progress not saved.
+    time or by the integer ``order``, and then by partition and offset. The job takes each part as a
+    batch and stops, so every later part is handled by a run that resumes from the checkpoint. With
+    ``crash_after_batch`` the job also fails once at the worst moment, with that batch written but
+    its progress not saved.
     """
     if order is None:
         order = F.unix_micros("arrived_at")
+    tables = records if isinstance(records, Mapping) else {"only": records}
     with scratch_folder(job.spark, "replay") as folder:
         store = FileStore(job.spark, folder)
-        backlog, topic = f"{folder}/backlog", FolderTopic(f"{folder}/topic")
-        _write_backlog(records.withColumn("_place", order), backlog, deliveries)
-        in_turn = sorted(store.names(backlog), key=lambda name: int(name.partition("=")[2]))
-        for batch_id, name in enumerate(in_turn):
-            store.rename(f"{backlog}/{name}", f"{topic.folder}/{name}")
+        topics = {name: FolderTopic(f"{folder}/topics/{name}") for name in tables}
+        source = NamedTopics(topics) if isinstance(records, Mapping) else topics["only"]
+        backlogs = []
+        for name, table in tables.items():
+            store.make_folder(topics[name].folder)
+            backlog = f"{folder}/backlogs/{name}"
+            _write_backlog(table.withColumn("_place", order), backlog, deliveries)
+            in_turn = sorted(store.names(backlog), key=lambda part: int(part.partition("=")[2]))
+            backlogs.append([f"{name}/{part}" for part in in_turn])
+        for batch_id, parts in enumerate(zip_longest(*backlogs)):
+            for part in filter(None, parts):
+                store.rename(f"{folder}/backlogs/{part}", f"{folder}/topics/{part}")
             if batch_id == crash_after_batch:
-                _run_and_crash(job, topic)
-            job.start(topic, until_caught_up=True).awaitTermination()
+                _run_and_crash(job, source)
+            job.start(source, until_caught_up=True).awaitTermination()
     return job.result()
 
 
 def _write_backlog(records: DataFrame, folder: str, deliveries: int) -> None:
     """Write one subfolder per delivery, with enough files to keep all cores busy."""
-    shares = [index / deliveries for index in range(deliveries)]
-    quantiles = F.percentile_approx("_place", shares, _QUANTILE_ACCURACY)
-    total, starts = records.agg(F.count("*"), quantiles).collect()[0]
-    if total == 0:
+    parts = (F.coalesce(name, F.lit(0)).cast("bigint") for name in ("_place", *RECORD_ID))
+    place = F.array(*parts)
+    drawn = records.select(place.alias("at")).orderBy(F.xxhash64("at")).take(_SAMPLED_PLACES)
+    if not drawn:
         return
-    delivery = sum((F.col("_place") >= start).cast("int") for start in starts)
-    file_rows = math.ceil(total / deliveries / records.sparkSession.sparkContext.defaultParallelism)
+    sample = sorted({tuple(row.at) for row in drawn})
+    starts = {sample[index * len(sample) // deliveries] for index in range(1, deliveries)}
+    later = (place >= array_literal(start, "bigint") for start in starts - {sample[0]})
+    delivery = sum((is_later.cast("int") for is_later in later), F.lit(0))
+    tasks = deliveries * records.sparkSession.sparkContext.defaultParallelism
     options = {
-        "maxRecordsPerFile": str(max(file_rows, _MIN_FILE_ROWS)),
+        "maxRecordsPerFile": str(max(math.ceil(records.count() / tasks), _MIN_FILE_ROWS)),
         # The files are read once, so building dictionaries would cost more than it saves.
         "parquet.enable.dictionary": "false",
     }
@@ -67,7 +82,7 @@ def _write_backlog(records: DataFrame, folder: str, deliveries: int) -> None:
     write_parquet(dealt, folder, "delivery", options)
 
 
-def _run_and_crash(job: StreamJob, topic: FolderTopic) -> None:
+def _run_and_crash(job: StreamJob, topic: Topic) -> None:
     crashed: list[int] = []
 
     def crash(batch_id: int) -> None:

@@ -37,6 +37,12 @@ def test_records_come_in_even_batches_by_arrival(spark, tmp_path, deliveries):
     assert all(abs(len(batch) - 330 / deliveries) <= 2 for batch in batches)
 
 
+@pytest.mark.parametrize("seconds", [[5] * 99, [0] * 70 + list(range(1, 30))])
+def test_records_of_one_instant_still_come_in_several_batches(spark, tmp_path, seconds):
+    batches = replay(arriving_at(spark, seconds), NotedBatches(spark, tmp_path))
+    assert batches == [list(range(first, first + 33)) for first in (0, 33, 66)]
+
+
 def test_the_caller_can_choose_the_order(spark, tmp_path):
     job = NotedBatches(spark, tmp_path)
     batches = replay(arriving_at(spark, [5] * 30), job, order=F.col("msg_offset"))
