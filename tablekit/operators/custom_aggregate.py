@@ -5,7 +5,9 @@ into a buffer per key, and only buffers are shuffled. Python is called once per
 prefer Spark's built-in aggregates wherever they can say it.
 """
 
+import math
 import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -14,10 +16,13 @@ from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablekit.session import shuffle_partitions
+
 MAX_OPEN_BUFFERS = 100_000
 
 _ROWS_PER_BATCH = 10_000
@@ -44,34 +49,67 @@ class Aggregator:
 def aggregate_by_key(
     rows: DataFrame,
     key: str,
-    value: str,
+    value: Column | str,
     aggregator: Aggregator,
     name: str,
     max_open_buffers: int = MAX_OPEN_BUFFERS,
 ) -> DataFrame:
-    """Return each text or integer ``key``, null too, with its values' aggregate as ``name``."""
+    """Return each text or integer ``key``, null too, with its values' aggregate as ``name``.
+
+    A ``value`` that is a struct reaches the aggregator as a dictionary.
+    """
+    partial = _folded(rows.select(key, value), aggregator, max_open_buffers)
+    return _merged(partial, aggregator, aggregator.finish, aggregator.result_type).toDF(key, name)
+
+
+def aggregate_all(
+    rows: DataFrame, value: Column | str, aggregator: Aggregator, name: str
+) -> DataFrame:
+    """Return one row with the aggregate of all values; of no rows, the finished empty buffer.
+
+    The tasks' buffers are merged in two levels, so that no task has to take in all of them.
+    """
+    groups = math.isqrt(shuffle_partitions(rows.sparkSession))
+    partial = _folded(rows.select(F.spark_partition_id() % groups, value), aggregator, math.inf)
+    merged = _merged(partial, aggregator, pickle.dumps, "binary").select("item")
+    empty = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(None))
+    buffers = merged.union(empty).select(F.lit(0).alias("key"), "item")
+    total = _merged(buffers, aggregator, aggregator.finish, aggregator.result_type)
+    return total.select(F.col("item").alias(name))
+
+
+def _folded(pairs: DataFrame, aggregator: Aggregator, max_open_buffers: float) -> DataFrame:
+    """Fold each task's keys and values into a pickled buffer per key."""
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Pairs:
         buffers = {}
         for batch in batches:
-            lists = pa.table(batch).group_by("key", use_threads=False).aggregate([("item", "list")])
-            for each, values in zip(lists["key"].to_pylist(), lists["item_list"].to_pylist()):
-                buffer = buffers[each] if each in buffers else aggregator.zero()
-                buffers[each] = aggregator.add(buffer, values)
+            lists = defaultdict(list)
+            for key, value in zip(*batch.to_pydict().values()):
+                lists[key].append(value)
+            for key, values in lists.items():
+                buffer = buffers[key] if key in buffers else aggregator.zero()
+                buffers[key] = aggregator.add(buffer, values)
             if len(buffers) >= max_open_buffers:
                 yield from _pickled(buffers.items())
                 buffers = {}
         yield from _pickled(buffers.items())
 
+    return _map_to_pairs(pairs.toDF("key", "item"), fold, "binary")
+
+
+def _merged(
+    partial: DataFrame, aggregator: Aggregator, finish: Callable[[Any], Any], item_type: str
+) -> DataFrame:
+    """Merge the pickled buffers of each key; a key with only a null gets the empty buffer."""
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Pairs:
         pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
-        for each, run in groupby(pairs, key=itemgetter(0)):
-            buffers = (pickle.loads(buffer) for _, buffer in run)
-            yield each, aggregator.finish(reduce(aggregator.merge, buffers))
+        for key, run in groupby(pairs, key=itemgetter(0)):
+            buffers = (pickle.loads(buffer) for _, buffer in run if buffer is not None)
+            yield key, finish(reduce(aggregator.merge, buffers, next(buffers, aggregator.zero())))
 
-    partial = _map_to_pairs(rows.select(key, value).toDF("key", "item"), fold, "binary")
-    in_runs = partial.repartition("key").sortWithinPartitions("key")
-    return _map_to_pairs(in_runs, merge, aggregator.result_type).toDF(key, name)
+    return _map_to_pairs(partial.repartition("key").sortWithinPartitions("key"), merge, item_type)
 
 
 def _pickled(buffers: Iterable[tuple[Any, Any]]) -> Pairs:

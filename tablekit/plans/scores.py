@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.aggregates import sum_or_zero
+from tablekit.functions.aggregators import day_streaks
 from tablekit.operators.batches import map_batches
+from tablekit.operators.custom_aggregate import aggregate_by_key
 from tablekit.operators.keyed import (
     aggregate_in_two_levels,
     count_by_key,
@@ -162,6 +164,31 @@ GROUP BY user_id
 """
 
 
+def score_streaks_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each user's longest run of scoring days, through an aggregate written in Python."""
+    scores, fields = read_table(spark, data_dir, "user_scores"), ("scored_on", "score")
+    streaks = aggregate_by_key(scores, "user_id", F.struct(*fields), day_streaks(*fields), "found")
+    return streaks.select("user_id", "found.*")
+
+
+SCORE_STREAKS_BY_USER_SQL = """
+WITH days AS (
+    SELECT user_id, scored_on, sum(score) AS total,
+           scored_on - (row_number() OVER (PARTITION BY user_id ORDER BY scored_on))::INTEGER AS run
+    FROM user_scores WHERE scored_on IS NOT NULL AND score IS NOT NULL GROUP BY user_id, scored_on
+), streaks AS (
+    SELECT user_id, count(*) AS n, min(scored_on) AS first_day, sum(total) AS total
+    FROM days GROUP BY user_id, run
+    UNION ALL SELECT DISTINCT user_id, 0, NULL, 0 FROM user_scores
+)
+SELECT user_id, sum(n)::BIGINT AS n_days, count(first_day) AS n_streaks, max(n) AS longest_days,
+       first(first_day ORDER BY n DESC, first_day) AS longest_start,
+       first(total ORDER BY n DESC, first_day)::BIGINT AS longest_total
+FROM streaks
+GROUP BY user_id
+"""
+
+
 def scores_bucketed_by_user(spark: SparkSession, data_dir: str, buckets: int = 2) -> DataFrame:
     """Store the scores in buckets that keep a user's rows together, and count what each holds."""
     scores = read_table(spark, data_dir, "user_scores")

@@ -1,12 +1,14 @@
 """Aggregates written in Python."""
 
 import math
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablekit.functions.aggregates import mean_or_nan
-from tablekit.operators.custom_aggregate import Aggregator, aggregate_by_key
+from tablekit.functions.aggregators import day_streaks, trimmed_mean
+from tablekit.operators.custom_aggregate import Aggregator, aggregate_all, aggregate_by_key
 from tests.support import bag, frame, listed
 
 
@@ -44,3 +46,22 @@ def test_a_hot_key_shuffles_one_buffer_per_task(spark):
     count_buffers = Aggregator(lambda: 1, lambda n, _: n, lambda a, b: a + b, int, "int")
     rows = spark.range(0, 120_000, 1, 3).withColumn("k", F.lit("hot"))
     assert listed(aggregate_by_key(rows, "k", "id", count_buffers, "buffers")) == [("hot", 3)]
+
+
+@pytest.mark.parametrize(("size", "partitions"), [(0, 1), (101, 1), (101, 7)])
+def test_the_keyless_aggregate_gives_exactly_one_row(spark, size, partitions):
+    mean = aggregate_all(spark.range(0, size, 1, partitions), "id", exact_mean(), "mean")
+    assert listed(mean) == [(50.0 if size else "NaN",)]
+
+
+def test_trimming_may_split_equal_values(spark):
+    rows = frame(spark, zip([1, 1, 1, 5, None, 9, 9, 2, 2, 2, 90]), "age int").repartition(3)
+    summary = aggregate_all(rows, F.struct("*"), trimmed_mean("age", 20), "summary")
+    assert listed(summary) == [((11, 6, 1, 9, 3.5),)]
+
+
+def test_the_earliest_of_the_longest_streaks_wins(spark):
+    days = [(9, 1), (1, 4), (8, 1), (2, 0), (1, -9), (3, None), (5, 2)]
+    rows = frame(spark, [(1, date(2025, 5, d), v) for d, v in days], "k int, day date, v int")
+    found = aggregate_by_key(rows.repartition(3), "k", F.struct("*"), day_streaks("day", "v"), "s")
+    assert listed(found) == [(1, (5, 3, 2, date(2025, 5, 1), -5))]
