@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 
 def lowest_connected(nodes: int, links: np.ndarray) -> np.ndarray:
-    """Within one task, give each node from 0 the lowest one that the two rows of ``links`` reach."""
+    """In one task, give each node from 0 the lowest one that the two rows of ``links`` reach."""
     parent = np.arange(nodes)
     while links.size:
         np.minimum.at(parent, links.max(axis=0), links.min(axis=0))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.addresses import unchecked_address_number
 from tablekit.jobs.logins import account_groups, publish_zone_report, subnet_report, with_zone
-from tablekit.plans.sql_parts import address, pieces, utc
+from tablekit.jobs.orders import publish_zone_orders
+from tablekit.plans.sql_parts import DISTINCT_ORDERS, address, interval_start, pieces, utc
 from tablekit.sources.tables import read_table
 from tablekit.storage import work_folder
 
@@ -62,6 +63,25 @@ GROUP BY login_day, zone_name
 """
 
 
+def orders_by_login_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the orders per hour and zone of their user's last login, and store the report."""
+    tables = (read_table(spark, data_dir, name) for name in ("logins", "ip_ranges"))
+    records = read_table(spark, data_dir, "order_messages")
+    return publish_zone_orders(records, *tables, work_folder(spark, "zone-orders"))
+
+
+ORDERS_BY_LOGIN_ZONE_SQL = f"""
+SELECT make_timestamp({interval_start("arrived_at", 3_600_000_000)}) AS order_hour, zone_name,
+       count(*) AS n_orders, count(DISTINCT user_id) AS n_buyers, sum(quantity)::BIGINT AS total
+FROM (SELECT o.*, zone_name
+      FROM {DISTINCT_ORDERS} AS o
+      LEFT JOIN {_ZONED_LOGINS} AS l ON l.user_id = o.user_id AND logged_at <= arrived_at
+      QUALIFY row_number() OVER (PARTITION BY topic_partition, msg_offset
+                                 ORDER BY logged_at DESC, login_id DESC) = 1)
+GROUP BY order_hour, zone_name
+"""
+
+
 def subnet_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the logins up to their 24-bit subnets."""
     return subnet_report(read_table(spark, data_dir, "logins"))

@@ -60,6 +60,8 @@ ORDER_ROWS = r"""(
     FROM (SELECT *, regexp_replace(payload, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS trimmed
           FROM order_messages))"""
 
+DISTINCT_ORDERS = f"(SELECT DISTINCT * FROM {ORDER_ROWS} WHERE quantity IS NOT NULL)"
+
 SCORED_RECORDS = f"""(
     SELECT topic_partition, msg_offset, count(word) AS n_words, count(weight) AS n_matched,
            coalesce(sum(weight), 0)::BIGINT AS score
