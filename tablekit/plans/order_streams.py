@@ -1,13 +1,17 @@
 """Queries that replay the stored order topic through a streaming job, stopping and resuming it."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.plans.sql_parts import ORDER_ROWS, in_windows, interval_start, utc
-from tablekit.sources.embedded import load_small_table, memory_database
+from tablekit.plans.sql_parts import DISTINCT_ORDERS, ORDER_ROWS, in_windows, interval_start, utc
+from tablekit.sources.embedded import load_directly, memory_database
 from tablekit.sources.tables import read_table
 from tablekit.storage import work_folder
+from tablekit.streaming.order_context import LOOK_BACK, MESSAGES, ORDERS, OrdersWithMessages
 from tablekit.streaming.orders import (
+    OrderBalances,
     OrderCounter,
     OrderLedger,
     OrderQuarantine,
@@ -22,7 +26,7 @@ def order_total_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the running total of ordered quantities in a counter row of an in-memory database."""
     with memory_database(spark) as database:
         counters = read_table(spark, data_dir, "order_counters")
-        load_small_table(counters, database, "counters", key="id")
+        load_directly(counters, database, "counters", key="id")
         job = OrderCounter(spark, work_folder(spark, "order-counter"), database, "counters")
         return replay(_orders(spark, data_dir), job)
 
@@ -109,5 +113,44 @@ GROUP BY user_id
 """
 
 
+def stream_order_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each user's open quantity through a state function that refuses large cancellations."""
+    return replay(_orders(spark, data_dir), OrderBalances(spark, work_folder(spark, "balances")))
+
+
+ORDER_BALANCES_SQL = f"""
+SELECT user_id, state[1] AS balance, state[2] AS peak_balance, n - state[3] AS n_accepted,
+       state[3] AS n_refused
+FROM (SELECT user_id, count(*) AS n, list_reduce(
+          list_prepend([0, 0, 0]::BIGINT[],
+                       list([quantity::BIGINT] ORDER BY arrived_at, topic_partition, msg_offset)),
+          lambda s, q: CASE WHEN s[1] + q[1] < 0 THEN [s[1], s[2], s[3] + 1]
+                            ELSE [s[1] + q[1], greatest(s[2], s[1] + q[1]), s[3]] END) AS state
+      FROM {DISTINCT_ORDERS}
+      WHERE user_id IS NOT NULL
+      GROUP BY user_id)
+"""
+
+
+def stream_orders_join_messages(
+    spark: SparkSession, data_dir: str, look_back: timedelta = LOOK_BACK
+) -> DataFrame:
+    """Relate each order to the messages that its user sent shortly before, from two topics."""
+    job = OrdersWithMessages(spark, work_folder(spark, "order-messages"), look_back)
+    messages = read_table(spark, data_dir, "word_messages")
+    return replay({ORDERS: _orders(spark, data_dir), MESSAGES: messages}, job)
+
+
+ORDERS_WITH_MESSAGES_SQL = f"""
+SELECT o.topic_partition, o.msg_offset, o.user_id, quantity, count(m.user_id) AS n_messages,
+       max([epoch_us(m.arrived_at), m.topic_partition])[2]::INTEGER AS last_partition,
+       max([epoch_us(m.arrived_at), m.topic_partition, m.msg_offset])[3] AS last_offset
+FROM {DISTINCT_ORDERS} AS o
+LEFT JOIN (SELECT DISTINCT * FROM word_messages) AS m
+ON m.user_id = o.user_id AND epoch_us(o.arrived_at) - epoch_us(m.arrived_at) BETWEEN 0 AND 600000000
+GROUP BY ALL
+"""
+
+
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_messages")

@@ -1,5 +1,6 @@
 """Queries that replay the stored word topic through a streaming job, stopping and resuming it."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +33,13 @@ from tablekit.streaming.event_windows import (
 from tablekit.streaming.job import ARRIVAL_WINDOWS, StreamJob
 from tablekit.streaming.moderation import AllowedWordWindows, MessageScreening, SenderScores
 from tablekit.streaming.replay import replay
+from tablekit.streaming.sessions import SESSION_GAP, UserSessions
 from tablekit.streaming.word_state import (
     LiveClockWordCounts,
     RunningWordCount,
     WindowedWordState,
     WordStateHistory,
+    WordSurges,
 )
 
 
@@ -206,6 +209,45 @@ GROUP BY topic_partition, msg_offset, user_id
 """
 
 
+def stream_clean_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass on, once each, the messages that hold no denied word."""
+    deny_list = partial(read_table, spark, data_dir, "deny_words")
+    job = MessageScreening(spark, work_folder(spark, "screening"), deny_list)
+    _replay_words(data_dir, job)
+    return job.clean_records()
+
+
+CLEAN_MESSAGES_SQL = f"""
+SELECT DISTINCT topic_partition, msg_offset, user_id, payload, {utc("ts")} AS ts,
+       {utc("arrived_at")} AS arrived_at
+FROM word_messages ANTI JOIN ({DENIED_MESSAGES_SQL}) USING (topic_partition, msg_offset)
+"""
+
+
+def stream_user_sessions(
+    spark: SparkSession, data_dir: str, gap: timedelta = SESSION_GAP
+) -> DataFrame:
+    """Cut each sender's messages into sessions by event time; late ones may join two sessions."""
+    return _replay_words(data_dir, UserSessions(spark, work_folder(spark, "sessions"), gap))
+
+
+USER_SESSIONS_SQL = f"""
+SELECT user_id, {utc("min(ts)")} AS first_ts, {utc("max(ts)")} AS last_ts, count(*) AS n_messages,
+       coalesce(sum(len(regexp_extract_all(payload, '[^ ]+'))), 0)::BIGINT AS n_words
+FROM (SELECT *, count(*) FILTER (pause > 600000000) OVER (PARTITION BY user_id ORDER BY ts) AS run
+      FROM (SELECT *, epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY user_id ORDER BY ts)
+                      AS pause
+            FROM (SELECT DISTINCT * FROM word_messages)
+            WHERE user_id IS NOT NULL AND ts IS NOT NULL))
+GROUP BY user_id, run
+"""
+
+
+def stream_word_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each word's usual count per batch, and count the batches in which it surged."""
+    return _replay_words(data_dir, WordSurges(spark, work_folder(spark, "word-surges")))
+
+
 def stream_user_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep per sender a running rule score, the best single message and the latest arrival."""
     rules = partial(read_table, spark, data_dir, "word_rules")

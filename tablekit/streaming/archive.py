@@ -26,7 +26,8 @@ class TopicArchive(StreamJob):
         self._store.make_folder(self.archive)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        outbox = f"{self.folder}/outbox/{batch_id:012d}"
+        emptied, outbox = (f"{self.folder}/outbox/{each:012d}" for each in (batch_id - 1, batch_id))
+        self._store.retract(emptied)
         if not self._store.exists(outbox):
             records = self._seen.first_deliveries(batch, batch_id)
             hour = utc_hour_label(F.col("arrived_at"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.text import nonempty_words, split_words
 from tablekit.functions.times import SlidingWindows, floor_time, micros
+from tablekit.operators.joins import lookup_join
 from tablekit.operators.keyed import count_by_key
 from tablekit.operators.windows import sum_panes_into_windows
 from tablekit.operators.words import Splitter, explode_words
@@ -23,8 +24,8 @@ from tablekit.streaming.sinks import add_up, replace_groups
 
 WINDOW_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, word string, n bigint"
 
-# Beyond these, a batch also publishes the unchanged windows between those that it changed.
-_MAX_LISTED_PANES = 20_000
+# These bound the filter that prunes the scan of the history. They never change a result.
+_MAX_LISTED_STARTS = 20_000
 _MAX_SKIPPED_GAPS = 16
 
 OutputAction = Callable[[DataFrame, int], object]
@@ -57,27 +58,52 @@ class PaneCounts:
         """Return the counts of all batches together."""
         return self._counts.read()
 
-    def windows_changed_by(self, batch_id: int, windows: SlidingWindows) -> DataFrame:
-        """Return the whole counts of every window that a stored batch added to.
+    def windows_touched_by(self, batch_id: int, windows: SlidingWindows) -> DataFrame:
+        """Return the ``window_start``, repeats kept, of each window a stored batch added to."""
+        return starts_of_windows(self._counts.batch(batch_id).select("pane").distinct(), windows)
 
-        The scan skips the history that lies outside these windows, also between late records.
+    def words(self) -> DataFrame:
+        """Return every stored ``pane`` and ``word``, repeats kept."""
+        return self._counts.unmerged().select("pane", "word")
+
+    def window_counts(self, starts: DataFrame, windows: SlidingWindows) -> DataFrame:
+        """Return the whole counts of exactly the windows whose ``window_start`` is listed.
+
+        A few periods that cover the list let the scan skip most of the history. Unless they hold no
+        other window, semi-joins drop what lies in between, before anything is added up.
         """
+        starts = starts.select("window_start").distinct()
+        periods, is_exact = _cover(starts, windows.slide)
         reach = micros(windows.length - self._width)
-        starts = [(first - reach, last) for first, last in self._periods(batch_id, windows.length)]
-        needed = [(first, last + reach) for first, last in starts]
-        panes = self._counts.unmerged().where(_within("pane", needed))
-        return sum_panes_into_windows(panes, "word", windows).where(_within("window_start", starts))
-
-    def _periods(self, batch_id: int, min_gap: timedelta) -> list[Period]:
-        """Cover the panes of a stored batch with a few periods, leaving out its widest gaps."""
-        distinct = self._counts.batch(batch_id).select(F.unix_micros("pane").alias("at")).distinct()
-        panes = [row.at for row in distinct.orderBy("at").take(_MAX_LISTED_PANES + 1)]
-        if len(panes) > _MAX_LISTED_PANES:
-            return [tuple(distinct.agg(F.min("at"), F.max("at")).collect()[0])]
-        gaps = [gap for gap in pairwise(panes) if gap[1] - gap[0] > micros(min_gap)]
-        widest = heapq.nlargest(_MAX_SKIPPED_GAPS, gaps, key=lambda gap: gap[1] - gap[0])
-        bounds = sorted(chain(panes[:1], *widest, panes[-1:]))
-        return list(zip(bounds[::2], bounds[1::2]))
+        panes = self._counts.unmerged()
+        panes = panes.where(_within("pane", [(first, last + reach) for first, last in periods]))
+        if is_exact:
+            counts = sum_panes_into_windows(panes, "word", windows)
+            return counts.where(_within("window_start", periods))
+        first = F.unix_micros("window_start")
+        spanned = F.explode(F.sequence(first, first + reach, F.lit(micros(self._width))))
+        needed = starts.select(spanned).select(F.timestamp_micros("col").alias("pane")).distinct()
+        panes = lookup_join(panes, needed, ["pane"], "left_semi")
+        counts = sum_panes_into_windows(panes, "word", windows)
+        return lookup_join(counts, starts, ["window_start"], "left_semi")
+
+
+def starts_of_windows(panes: DataFrame, windows: SlidingWindows) -> DataFrame:
+    """Replace ``pane`` by the ``window_start`` of each window that holds it."""
+    starts = panes.withColumn("pane", F.explode(windows.start_micros(F.col("pane"))))
+    return starts.withColumn("window_start", F.timestamp_micros("pane")).drop("pane")
+
+
+def _cover(starts: DataFrame, slide: timedelta) -> tuple[list[Period], bool]:
+    """Cover distinct window starts by a few periods, and tell whether these hold no other start."""
+    instants = starts.select(F.unix_micros("window_start").alias("at"))
+    listed = [row.at for row in instants.orderBy("at").take(_MAX_LISTED_STARTS + 1)]
+    if len(listed) > _MAX_LISTED_STARTS:
+        return [tuple(instants.agg(F.min("at"), F.max("at")).collect()[0])], False
+    gaps = [gap for gap in pairwise(listed) if gap[1] - gap[0] > micros(slide)]
+    widest = heapq.nlargest(_MAX_SKIPPED_GAPS, gaps, key=lambda gap: gap[1] - gap[0])
+    bounds = sorted(chain(listed[:1], *widest, listed[-1:]))
+    return list(zip(bounds[::2], bounds[1::2])), len(widest) == len(gaps)
 
 
 def _within(time: str, periods: Sequence[Period]) -> Column:
@@ -145,9 +171,13 @@ class WindowWordCounts(StreamJob):
         """
         return counts
 
+    def changed_windows(self, batch_id: int) -> DataFrame:
+        """Return the ``window_start`` of the windows that a stored batch has to publish."""
+        return self._panes.windows_touched_by(batch_id, self.windows)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._panes.add(batch, batch_id)
-        counts = self._panes.windows_changed_by(batch_id, self.windows)
+        counts = self._panes.window_counts(self.changed_windows(batch_id), self.windows)
         self._reports.add(self.report(counts), batch_id)
         if self._action:
             self._action(self._reports.batch(batch_id).where(F.isnotnull("n")), batch_id)
@@ -161,6 +191,7 @@ class TopWords(WindowWordCounts):
 
     report_schema = "window_start timestamp, row_no int, word string, n bigint"
     split = staticmethod(nonempty_words)
+    rule_settings = ("limit",)
 
     def __init__(
         self,

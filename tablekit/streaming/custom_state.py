@@ -1,18 +1,27 @@
 """State per key that a caller's Python function updates, for rules that no aggregate can state."""
 
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tablekit.operators.batches import map_batches
-from tablekit.streaming.job import StateJob
+from tablekit.operators.joins import lookup_join
+from tablekit.sources.topics import RECORD_ID
+from tablekit.streaming.job import StateJob, StreamJob
+from tablekit.streaming.redeliveries import SeenRecords
+from tablekit.streaming.sinks import upsert
 
 Update = Callable[[tuple | None, int], tuple | None]
+OrderedUpdate = Callable[[tuple | None, list], tuple | None]
 
 
 class CustomState(StateJob):
@@ -77,6 +86,77 @@ class CustomState(StateJob):
         return super().result().where("is_kept").drop("is_kept")
 
 
+class OrderedState(StreamJob):
+    """Replaces a key's state by ``update(state, values)``, for rules that depend on the order.
+
+    ``to_values`` adds a ``key`` and a ``value`` to the records that count. Each record applies
+    once, and those of a batch in the order of arrival, partition and offset. A state is a tuple
+    that fits ``state_schema``. It starts as None, and returning None forgets the key.
+
+    Such a rule cannot be split over tasks. Spark's sort spills, though, and a busy key's values
+    reach ``update`` in several consecutive lists, so no task holds them all.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        to_values: Callable[[DataFrame], DataFrame],
+        update: OrderedUpdate,
+        state_schema: str,
+        key_type: str = "string",
+    ):
+        super().__init__(spark, folder)
+        self._to_values = to_values
+        self._update = update
+        self._key = F.col("key").cast(key_type)
+        self._seen = SeenRecords(self)
+        self._schema = f"key {key_type}, state struct<{state_schema}>"
+        schema = f"{self._schema}, updated_in bigint"
+        self._states = self.merge_sink("states", schema, upsert(["key"]), cluster_by="key")
+
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return self._to_values(records).select(self._key, "value", "arrived_at", *RECORD_ID)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        values = self._seen.first_deliveries(batch, batch_id)
+        keys = batch.select(F.xxhash64("key").alias("hash")).distinct()
+        stored = self._states.unmerged(before=batch_id).withColumn("hash", F.xxhash64("key"))
+        previous = lookup_join(stored, keys, ["hash"], "left_semi").drop("hash")
+        # A key's stored states come first, oldest to newest, and then its values.
+        steps = (
+            previous.unionByName(values, allowMissingColumns=True)
+            .repartition("key")
+            .sortWithinPartitions("key", F.asc_nulls_last("updated_in"), "arrived_at", *RECORD_ID)
+            .select("key", F.isnull("updated_in").alias("is_value"), "state", "value")
+        )
+        output = to_arrow_schema(StructType.fromDDL(self._schema))
+        states = steps.mapInArrow(partial(_apply_in_order, self._update, output), self._schema)
+        self._states.add(states.withColumn("updated_in", F.lit(batch_id).cast("bigint")), batch_id)
+
+    def result(self) -> DataFrame:
+        """Return each ``key`` that has a state, with the state's columns."""
+        return self._states.read().where(F.isnotnull("state")).select("key", "state.*")
+
+
+def _apply_in_order(
+    update: OrderedUpdate, output: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Run through rows sorted by key; only the last key of an Arrow batch can go on in the next."""
+    states = {}
+    for batch in batches:
+        for (key, is_value), run in groupby(zip(*batch.to_pydict().values()), itemgetter(0, 1)):
+            *_, stored, values = zip(*run)
+            if is_value:
+                states[key] = update(states.get(key), list(values))
+            else:
+                states[key] = stored[-1] and tuple(stored[-1].values())
+        unfinished = dict([states.popitem()])
+        yield pa.record_batch([list(states), list(states.values())], schema=output)
+        states = unfinished
+    yield pa.record_batch([list(states), list(states.values())], schema=output)
+
+
 def _add_up(batch: pa.RecordBatch, _: None) -> pa.RecordBatch:
     sums = pa.table(batch).group_by("key", use_threads=False).aggregate([("amount", "sum")])
     columns = (sums[name].combine_chunks() for name in ("key", "amount_sum"))

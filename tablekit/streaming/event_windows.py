@@ -13,7 +13,7 @@ from tablekit.operators.words import explode_words
 from tablekit.sources.topics import RECORD_SCHEMA
 from tablekit.streaming.arrival_windows import WINDOW_COUNT_SCHEMA
 from tablekit.streaming.job import EVENT_WINDOWS, StateJob, StreamJob
-from tablekit.streaming.sinks import AppendSink, add_up
+from tablekit.streaming.sinks import add_up
 
 GRACE = timedelta(minutes=10)
 
@@ -60,6 +60,8 @@ class ClosingWindowWordCounts(EventTimeWordCounts):
     order, and one sender whose clock runs ahead would close everybody's windows.
     """
 
+    rule_settings = ("grace",)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -69,7 +71,7 @@ class ClosingWindowWordCounts(EventTimeWordCounts):
     ):
         super().__init__(spark, folder, windows)
         self.grace = grace
-        self._late = AppendSink(spark, f"{folder}/late", f"{RECORD_SCHEMA}, reason string")
+        self._late = self.merge_sink("late", f"{RECORD_SCHEMA}, reason string")
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return records

@@ -11,7 +11,7 @@ from tablekit.functions.times import SlidingWindows, micros
 from tablekit.session import default_settings, is_local
 from tablekit.sources.topics import Topic
 from tablekit.storage import FileStore
-from tablekit.streaming.sinks import Merge, MergeSink, upsert
+from tablekit.streaming.sinks import READER_LEASE, Merge, MergeSink, keep_all, upsert
 
 BATCH_INTERVAL = timedelta(seconds=3)
 ARRIVAL_WINDOWS = SlidingWindows(length=timedelta(seconds=9), slide=timedelta(seconds=3))
@@ -31,6 +31,9 @@ class StreamJob(ABC):
     interval = BATCH_INTERVAL
     output_mode = "append"
     windows: SlidingWindows | None = None
+    # The attributes besides ``windows`` that shape the result, and so cannot change on resuming.
+    rule_settings: tuple[str, ...] = ()
+    reader_lease = READER_LEASE
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -38,10 +41,11 @@ class StreamJob(ABC):
         self._merge_sinks: list[MergeSink] = []
 
     def merge_sink(
-        self, name: str, schema: str, merge: Merge, cluster_by: str | None = None
+        self, name: str, schema: str, merge: Merge = keep_all, **layout: str
     ) -> MergeSink:
         """Open the table ``name`` in the job's folder, and include it in :meth:`compact`."""
-        sink = MergeSink(self.spark, f"{self.folder}/{name}", schema, merge, cluster_by)
+        folder, lease = f"{self.folder}/{name}", self.reader_lease
+        sink = MergeSink(self.spark, folder, schema, merge, reader_lease=lease, **layout)
         self._merge_sinks.append(sink)
         return sink
 
@@ -102,9 +106,10 @@ class StreamJob(ABC):
             return writer.start()
 
     def _claim_folder(self) -> None:
-        """Refuse to resume another job, or other windows, whose stored rows mean something else."""
+        """Refuse to resume another job, or other rules, whose stored rows mean something else."""
         spans = (self.windows.length, self.windows.slide) if self.windows else ()
-        name = "-".join([type(self).__name__, *(f"{span.total_seconds()}s" for span in spans)])
+        rules = (f"{name}={_spelled(getattr(self, name))}" for name in self.rule_settings)
+        name = "-".join([type(self).__name__, *map(_spelled, spans), *rules])
         store, marker = FileStore(self.spark, self.folder), f"{self.folder}/started-as"
         for earlier in store.names(marker):
             if earlier != name:
@@ -145,3 +150,7 @@ class StateJob(StreamJob):
             cores = self.spark.sparkContext.defaultParallelism
             settings["spark.sql.shuffle.partitions"] = str(cores)
         return settings
+
+
+def _spelled(setting: object) -> str:
+    return f"{setting.total_seconds()}s" if isinstance(setting, timedelta) else str(setting)

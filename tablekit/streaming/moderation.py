@@ -10,17 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.text import nonempty_words
-from tablekit.functions.times import SlidingWindows
+from tablekit.functions.times import SlidingWindows, shift_time
 from tablekit.operators.joins import lookup_join
 from tablekit.operators.words import MAX_INLINE_WORDS, score_texts, with_matches
 from tablekit.sources.topics import RECORD_SCHEMA
-from tablekit.streaming.arrival_windows import OutputAction, WindowWordCounts
+from tablekit.streaming.arrival_windows import OutputAction, WindowWordCounts, starts_of_windows
 from tablekit.streaming.job import ARRIVAL_WINDOWS, StreamJob
 from tablekit.streaming.redeliveries import SeenRecords
-from tablekit.streaming.sinks import AppendSink, add_up
+from tablekit.streaming.sinks import add_up
 
 Loader = Callable[[], DataFrame]
 
+_ENTRY = ("word", "added_at", "removed_at")
+
 
 def drop_denied_words(words: DataFrame, time: str, entries: DataFrame) -> DataFrame:
     """Drop the rows whose ``word`` is denied at ``time``."""
@@ -47,9 +49,13 @@ def with_denied_words(
     )
 
 
-def _deny_periods(entries: DataFrame) -> DataFrame:
+def _net_changes(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*_ENTRY).agg(F.sum("change").alias("change")).where("change != 0")
+
+
+def _deny_periods(entries: DataFrame, *keep: str) -> DataFrame:
     period = F.struct(*(F.unix_micros(bound).alias(bound) for bound in ("added_at", "removed_at")))
-    return entries.where(F.isnotnull("word")).select("word", period.alias("period"))
+    return entries.where(F.isnotnull("word")).select("word", period.alias("period"), *keep)
 
 
 def _in_force(period: Column, time: str) -> Column:
@@ -60,8 +66,8 @@ def _in_force(period: Column, time: str) -> Column:
 class AllowedWordWindows(WindowWordCounts):
     """Publishes window counts without the words that are denied when the window ends.
 
-    Denied words are still counted underneath, so a window is always judged whole, by the list as
-    it stands at the last batch that adds to the window.
+    Denied words are still counted underneath, so a window is always judged whole. Each batch stores
+    how the list has changed, and also publishes the earlier windows that those changes concern.
     """
 
     def __init__(
@@ -74,9 +80,34 @@ class AllowedWordWindows(WindowWordCounts):
     ):
         super().__init__(spark, folder, windows, action)
         self._load_deny_list = load_deny_list
+        schema = "word string, added_at timestamp, removed_at timestamp, change bigint"
+        self._changes = self.merge_sink("list-changes", schema, add_up(_ENTRY))
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        loaded = self._load_deny_list().select(*_ENTRY).distinct().withColumn("change", F.lit(1))
+        earlier = self._changes.unmerged(before=batch_id).withColumn("change", -F.col("change"))
+        self._changes.add(_net_changes(loaded.union(earlier)), batch_id)
+        super().write_batch(batch, batch_id)
+
+    def changed_windows(self, batch_id: int) -> DataFrame:
+        touched, changes = super().changed_windows(batch_id), self._changes.batch(batch_id)
+        if batch_id == 0 or changes.isEmpty():
+            return touched
+        panes = lookup_join(self._panes.words(), changes.select("word"), ["word"], "left_semi")
+        end = shift_time(F.col("window_start"), self.windows.length)
+        words = starts_of_windows(panes, self.windows).distinct().withColumn("window_end", end)
+        covers = _in_force(F.col("period"), "window_end")
+        concerned = (
+            lookup_join(words, _deny_periods(changes, "change"), ["word"], "inner", where=covers)
+            .groupBy("window_start", "word")
+            .agg(F.sum("change").alias("change"))
+            .where("change != 0")
+        )
+        return touched.union(concerned.select("window_start"))
 
     def report(self, counts: DataFrame) -> DataFrame:
-        allowed = drop_denied_words(counts, "window_end", self._load_deny_list())
+        # The stored list, unlike a fresh one, is the same when the batch is replayed.
+        allowed = drop_denied_words(counts, "window_end", _net_changes(self._changes.unmerged()))
         every_window = counts.select("window_start").distinct()
         return allowed.unionByName(every_window, allowMissingColumns=True)
 
@@ -93,7 +124,7 @@ class MessageScreening(StreamJob):
         self._load_deny_list = load_deny_list
         self._seen = SeenRecords(self)
         schema = f"{RECORD_SCHEMA}, denied_words array<string>, n_hits bigint, output string"
-        self._outputs = AppendSink(spark, f"{folder}/screened", schema, subfolder_by="output")
+        self._outputs = self.merge_sink("screened", schema, subfolder_by="output")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         records = self._seen.first_deliveries(batch, batch_id)

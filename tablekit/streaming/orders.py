@@ -15,13 +15,14 @@ from tablekit.sources.database import (
     Database,
     Transaction,
     checked_table_name,
-    read_small_table,
+    read_directly,
     transaction,
 )
 from tablekit.sources.topics import RECORD_ID
+from tablekit.streaming.custom_state import OrderedState
 from tablekit.streaming.job import ARRIVAL_WINDOWS, StateJob, StreamJob
 from tablekit.streaming.redeliveries import SeenRecords
-from tablekit.streaming.sinks import AppendSink, add_up
+from tablekit.streaming.sinks import add_up
 
 ORDER_INTERVAL = timedelta(milliseconds=200)
 ORDER_COUNTER_ID = 3
@@ -40,6 +41,7 @@ class OrderCounter(StreamJob):
     """
 
     interval = ORDER_INTERVAL
+    rule_settings = ("table", "counter_id")
 
     def __init__(
         self,
@@ -51,9 +53,9 @@ class OrderCounter(StreamJob):
     ):
         super().__init__(spark, folder)
         self._database = database
-        self._table = checked_table_name(table)
+        self.table = checked_table_name(table)
         self._progress = f"{table}_progress"
-        self._counter_id = counter_id
+        self.counter_id = counter_id
         self._job = hashlib.sha256(self.folder.encode()).hexdigest()
         with transaction(spark, database) as statements:
             if not statements.has_table(self._progress):
@@ -70,12 +72,12 @@ class OrderCounter(StreamJob):
         with transaction(self.spark, self._database) as statements:
             if self._claim(statements, batch_id):
                 num, key = statements.quote("num"), statements.quote("id")
-                update = f"UPDATE {self._table} SET {num} = {num} + ? WHERE {key} = ?"
-                statements.execute(update, added, self._counter_id)
+                update = f"UPDATE {self.table} SET {num} = {num} + ? WHERE {key} = ?"
+                statements.execute(update, added, self.counter_id)
 
     def result(self) -> DataFrame:
         """Return the counter table."""
-        return read_small_table(self.spark, self._database, self._table, "id")
+        return read_directly(self.spark, self._database, self.table)
 
     def _claim(self, statements: Transaction, batch_id: int) -> bool:
         """Note ``batch_id`` as this job's last batch; False if it was noted already."""
@@ -126,29 +128,23 @@ class PartitionTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._seen = SeenRecords(self)
-        schema = (
-            "topic_partition int, n_records bigint, n_rejected bigint, total bigint, "
-            "next_offset bigint"
+        self._seen = SeenRecords(
+            self,
+            n_records=F.count("*"),
+            n_rejected=F.count_if(F.isnull("quantity")),
+            total=sum_or_zero("quantity"),
         )
-        merge = add_up(["topic_partition"], highest=["next_offset"])
-        self._totals = self.merge_sink("totals", schema, merge)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return with_quantity(records, *RECORD_ID, "arrived_at")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        records = self._seen.first_deliveries(batch, batch_id)
-        additions = records.groupBy("topic_partition").agg(
-            F.count("*").alias("n_records"),
-            F.count_if(F.isnull("quantity")).alias("n_rejected"),
-            sum_or_zero("quantity").alias("total"),
-            (F.max("msg_offset") + 1).alias("next_offset"),
-        )
-        self._totals.add(additions, batch_id)
+        self._seen.first_deliveries(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self._totals.read()
+        sums = (F.sum(name).alias(name) for name in ("n_records", "n_rejected", "total"))
+        next_offset = (F.max("last_offset") + 1).alias("next_offset")
+        return self._seen.blocks().groupBy("topic_partition").agg(*sums, next_offset)
 
 
 class OrderQuarantine(StreamJob):
@@ -158,7 +154,7 @@ class OrderQuarantine(StreamJob):
         super().__init__(spark, folder)
         self._seen = SeenRecords(self)
         schema = "topic_partition int, msg_offset bigint, payload string, reason string"
-        self._quarantine = AppendSink(spark, f"{folder}/quarantine", schema)
+        self._quarantine = self.merge_sink("quarantine", schema)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         reason = reject_reason(F.col("payload")).alias("reason")
@@ -211,3 +207,30 @@ class UserOrderTotals(StateJob):
                 F.max("arrived_at").alias("last_arrived_at"),
             )
         )
+
+
+class OrderBalances(OrderedState):
+    """Keeps each user's open quantity, refusing any cancellation of more than is open."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = "balance bigint, peak_balance bigint, n_accepted bigint, n_refused bigint"
+        super().__init__(spark, folder, _user_quantities, _settle, schema, key_type="bigint")
+
+    def result(self) -> DataFrame:
+        return super().result().withColumnRenamed("key", "user_id")
+
+
+def _user_quantities(records: DataFrame) -> DataFrame:
+    keyed = records.withColumns({"key": F.col("user_id"), "value": quantity(F.col("payload"))})
+    return keyed.dropna(subset=["key", "value"])
+
+
+def _settle(state: tuple | None, quantities: list[int]) -> tuple:
+    balance, peak, accepted, refused = state or (0, 0, 0, 0)
+    for change in quantities:
+        if balance + change < 0:
+            refused += 1
+        else:
+            balance += change
+            peak, accepted = max(peak, balance), accepted + 1
+    return balance, peak, accepted, refused

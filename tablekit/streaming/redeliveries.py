@@ -1,55 +1,82 @@
 """Dropping records that a topic delivers more than once, however far apart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.offsets import offset_bit, offset_block
 from tablekit.operators.joins import lookup_join
 from tablekit.streaming.job import StreamJob
-from tablekit.streaming.sinks import keep_all
+from tablekit.streaming.sinks import add_up
+
+# A batch of up to this many rows is handled by one task, without a shuffle or a broadcast.
+ONE_TASK_ROWS = 20_000
 
 _BLOCK = ("topic_partition", "block")
 _SCHEMA = (
-    "topic_partition int, block bigint, bits bigint, "
-    "first_arrived_at timestamp, last_arrived_at timestamp"
+    "topic_partition int, block bigint, bits bigint, last_offset bigint, last_arrived_at timestamp"
 )
 
 
 class SeenRecords:
-    """The offsets that a job has taken, stored as one bit each.
+    """The offsets that a job has taken, stored as one bit each, with optional ``sums`` per block.
 
     A watermark would let late redeliveries through, and ``dropDuplicates`` without one keeps a
     state row per record and sends all copies of a record to one task.
+
+    Batches need ``topic_partition``, ``msg_offset`` and ``arrived_at``. Each of ``sums`` is an
+    integer aggregate over first deliveries; it is stored by the same write as their bits.
     """
 
-    def __init__(self, job: StreamJob):
-        self._blocks = job.merge_sink("seen", _SCHEMA, keep_all, cluster_by="last_arrived_at")
+    def __init__(self, job: StreamJob, name: str = "seen", **sums: Column):
+        schema = ", ".join([_SCHEMA, *(f"{column} bigint" for column in sums)])
+        # No bit is stored twice, so the sum of a block's masks is their union.
+        merge = add_up(_BLOCK, highest=["last_offset", "last_arrived_at"])
+        self._blocks = job.merge_sink(name, schema, merge, cluster_by="block")
+        self._block, self._bit = offset_block(F.col("msg_offset")), offset_bit(F.col("msg_offset"))
+        self._aggregates = [
+            F.bit_or(self._bit).alias("bits"),
+            F.max("msg_offset").alias("last_offset"),
+            F.max("arrived_at").alias("last_arrived_at"),
+            *(total.alias(column) for column, total in sums.items()),
+        ]
 
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Note the records of a batch, and return those that no earlier batch had, once each.
 
-        ``batch`` needs ``topic_partition``, ``msg_offset`` and ``arrived_at``. A replayed batch
-        gets the same answer as the first time.
+        A replayed batch gets the same answer as the first time. However old a redelivery is, it
+        meets only the stored rows of its own block.
         """
-        bit = offset_bit(F.col("msg_offset"))
-        records = batch.withColumn("block", offset_block(F.col("msg_offset")))
-        blocks = records.groupBy(*_BLOCK).agg(
-            F.bit_or(bit).alias("bits"),
-            F.min("arrived_at").alias("first_arrived_at"),
-            F.max("arrived_at").alias("last_arrived_at"),
-        )
-        self._blocks.add(blocks, batch_id)
-        if batch_id > 0:
-            seen = bit.bitwiseAND(F.col("bits")) != 0
-            records = lookup_join(records, self._earlier(batch_id), _BLOCK, "left_anti", where=seen)
-        return records.drop("block").distinct()
+        records = batch.withColumn("block", self._block)
+        history = self._blocks.unmerged(before=batch_id)
+        blocks = records.select("block").coalesce(1).take(ONE_TASK_ROWS + 1)
+        if len(blocks) <= ONE_TASK_ROWS:
+            fresh = self._unseen_in_one_task(records, history, {block for (block,) in blocks})
+        else:
+            fresh = (self._unseen_by_join(records, history) if batch_id else records).distinct()
+        self._blocks.add(fresh.groupBy(*_BLOCK).agg(*self._aggregates), batch_id)
+        return fresh.drop("block")
 
-    def _earlier(self, batch_id: int) -> DataFrame:
-        """Return the blocks of earlier batches that a stored batch could repeat.
+    def blocks(self) -> DataFrame:
+        """Return, per ``topic_partition`` and block of offsets, ``last_offset`` and the sums."""
+        return self._blocks.read()
 
-        A redelivery keeps its arrival time, so the scan skips all that is older than the batch.
-        """
-        earliest = self._blocks.batch(batch_id).agg(F.unix_micros(F.min("first_arrived_at")))
-        since = F.timestamp_micros(F.lit(earliest.collect()[0][0]).cast("bigint"))
-        recent = self._blocks.unmerged(before=batch_id).where(F.col("last_arrived_at") >= since)
-        return recent.select(*_BLOCK, "bits")
+    def _unseen_in_one_task(
+        self, records: DataFrame, history: DataFrame, blocks: set[int]
+    ) -> DataFrame:
+        listed = ", ".join(f"{block}L" for block in blocks) or "NULL"
+        earlier = history.where(f"block IN ({listed})").select(*_BLOCK, "bits")
+        together = records.unionByName(earlier, allowMissingColumns=True).coalesce(1).distinct()
+        seen = F.bit_or("bits").over(Window.partitionBy(*_BLOCK)).bitwiseAND(self._bit)
+        judged = together.withColumn("bits", seen)
+        return judged.where("msg_offset IS NOT NULL AND coalesce(bits, 0) = 0").drop("bits")
+
+    def _unseen_by_join(self, records: DataFrame, history: DataFrame) -> DataFrame:
+        # A redelivery keeps its arrival time, so the scan skips all that is older than the batch.
+        (earliest,) = records.agg(F.unix_micros(F.min("arrived_at"))).collect()[0]
+        recent = history.where(F.col("last_arrived_at") >= F.timestamp_micros(F.lit(earliest)))
+        delivered = records.groupBy(*_BLOCK).agg(F.bit_or(self._bit).alias("delivered"))
+        overlap = F.col("bits").bitwiseAND(F.col("delivered")) != 0
+        repeated = lookup_join(recent, delivered, _BLOCK, "left_semi", where=overlap)
+        seen = self._bit.bitwiseAND(F.col("bits")) != 0
+        bits = repeated.select(*_BLOCK, "bits")
+        return lookup_join(records, bits, _BLOCK, "left_anti", where=seen)

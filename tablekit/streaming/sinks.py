@@ -1,8 +1,12 @@
 """Parquet sinks that take each micro-batch exactly once."""
 
 import math
+import time
 from collections.abc import Callable, Sequence
+from contextlib import suppress
+from datetime import timedelta
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +14,10 @@ from tablekit.operators.joins import lookup_join
 from tablekit.storage import FileStore, write_parquet
 
 FAN_IN = 16
+READER_LEASE = timedelta(minutes=10)
+
+_LONGEST_RUN = 1 << 25
+_LAST_READ = "_last_read"
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -50,20 +58,42 @@ def replace_groups(key: str) -> Merge:
     return merge
 
 
-class AppendSink:
-    """A plain Parquet table that gains the folder ``batch=<id>`` with each batch.
+class MergeSink:
+    """A table that gains a folder with each batch, and combines them by ``merge`` when it is read.
+
+    A folder appears whole or not at all, and a replayed batch finds it and changes nothing. A batch
+    costs its own rows, not a rewrite of the table. To spare readers the small files, every run of
+    ``fan_in`` batches is compacted into one folder, and so is every run of ``fan_in`` such folders.
+    Longer runs would stall the stream and are left to :meth:`compact`. Compacted rows are sorted by
+    ``cluster_by``, so that filters on it still skip most of them.
 
-    The folder appears whole or not at all, and a replayed batch finds it and changes nothing.
+    Each compaction removes the folders that an earlier one replaced, but only those that this
+    object wrote. While somebody calls :meth:`read`, they are kept for ``reader_lease`` first.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, subfolder_by: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        merge: Merge = keep_all,
+        cluster_by: str | None = None,
+        subfolder_by: str | None = None,
+        fan_in: int = FAN_IN,
+        reader_lease: timedelta = READER_LEASE,
     ):
         self._spark = spark
         self._folder = folder
         self._schema = f"{schema}, batch_id bigint"
+        self._merge = merge
+        self._cluster_by = cluster_by
         self._subfolder_by = subfolder_by
+        self._fan_in = fan_in
+        self._lease = reader_lease.total_seconds()
         self._store = FileStore(spark, folder)
+        self._lengths = [fan_in**level for level in range(int(math.log(_LONGEST_RUN, fan_in)) + 1)]
+        # The runs that this object wrote, by first batch and length, and when each was replaced.
+        self._own_runs: dict[tuple[int, int], float | None] = {}
 
     def add(self, rows: DataFrame, batch_id: int) -> bool:
         """Store the next batch. For a replay of the last one, do nothing and return False."""
@@ -72,109 +102,93 @@ class AppendSink:
                 f"{self._folder} cannot take batch {batch_id}: "
                 "it does not belong to this checkpoint"
             )
-        if self._holds(batch_id):
-            return False
-        signed = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self._write(signed, self._batch_folder(batch_id))
-        return True
-
-    def read(self) -> DataFrame:
-        """Return the table's current content."""
-        return self._read([self._folder] if self._holds(0) else []).drop("batch", "batch_id")
-
-    def batch(self, batch_id: int) -> DataFrame:
-        """Return the rows that one batch stored."""
-        return self._read([self._batch_folder(batch_id)]).drop("batch_id")
-
-    def _batch_folder(self, batch_id: int) -> str:
-        return f"{self._folder}/batch={batch_id}"
-
-    def _holds(self, batch_id: int) -> bool:
-        return self._store.exists(self._batch_folder(batch_id))
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*folders)
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        with self._store.publishing(folder) as draft:
-            write_parquet(rows, draft, self._subfolder_by)
-
-
-class MergeSink(AppendSink):
-    """A table whose batches are combined by a ``merge`` rule when it is read.
-
-    A batch therefore costs its own rows, not a rewrite of the table. To spare readers the small
-    files, every run of ``fan_in`` batches is compacted into one folder, and so is every run of
-    ``fan_in`` such folders. Longer runs would stall the stream and are left to :meth:`compact`.
-    Compacted rows are sorted by ``cluster_by``, so that filters on it still skip most of them.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        merge: Merge,
-        cluster_by: str | None = None,
-        fan_in: int = FAN_IN,
-    ):
-        super().__init__(spark, folder, schema)
-        self._merge = merge
-        self._cluster_by = cluster_by
-        self._fan_in = fan_in
-
-    def add(self, rows: DataFrame, batch_id: int) -> bool:
-        is_new = super().add(rows, batch_id)
-        for length in (self._fan_in, self._fan_in**2):
-            if batch_id > 0 and batch_id % length == 0:
-                self._compact_run(batch_id - length, length)
+        is_new = not self._has_run(batch_id, 1)
+        if is_new:
+            self._write(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id, 1)
+        if batch_id > 0 and batch_id % self._fan_in == 0:
+            for length in self._lengths[1:3]:
+                if batch_id % length == 0:
+                    self._compact_run(batch_id - length, length)
+            if is_new:
+                self._remove_replaced()
         return is_new
 
     def compact(self) -> None:
         """Compact the long runs. Another application may do this while the stream goes on."""
-        length = self._fan_in**3
-        while self._compact_run(0, length):
-            first = length
+        for length in self._lengths[3:]:
+            first = sum(size for _, size in self._fewest_runs() if size >= length)
             while self._compact_run(first, length):
                 first += length
-            length *= self._fan_in
 
     def read(self) -> DataFrame:
-        return self._merge(self._read(self._fewest_folders())).drop("batch_id")
+        """Return the table's current content, which stays readable for the reader's lease."""
+        # A reader who may not write gets no lease, and fails if it outlasts two compactions.
+        with suppress(Py4JJavaError):
+            self._store.touch(f"{self._folder}/{_LAST_READ}")
+        return self._merge(self._read(self._fewest_runs())).drop("batch_id")
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """Return the rows that the batch in progress has stored."""
+        return self._read([(batch_id, 1)]).drop("batch_id")
 
     def unmerged(self, before: float = math.inf) -> DataFrame:
-        """Return the rows of the batches before ``before``, for callers that combine them."""
-        return self._read(self._fewest_folders(before)).drop("batch_id")
+        """Return the stored rows, or those before the batch in progress, for the job to combine."""
+        return self._read(self._fewest_runs(before)).drop("batch_id")
 
-    def _fewest_folders(self, before: float = math.inf) -> list[str]:
+    def _fewest_runs(self, before: float = math.inf) -> list[tuple[int, int]]:
         """Cover the batches in question, always by the longest run that has a folder."""
-        length = 1
-        while self._store.exists(self._run_folder(0, length * self._fan_in)):
-            length *= self._fan_in
-        first, folders = 0, []
-        while length:
-            folder = self._run_folder(first, length)
-            if first + length <= before and self._store.exists(folder):
-                folders.append(folder)
+        first, runs = 0, []
+        for length in reversed(self._lengths):
+            while first + length <= before and self._has_run(first, length):
+                runs.append((first, length))
                 first += length
-            else:
-                length //= self._fan_in
-        return folders
+        if first < before < math.inf:
+            raise RuntimeError(f"{self._folder} cannot single out the batches before {before}")
+        return runs
 
     def _compact_run(self, first: int, length: int) -> bool:
         """Give a run of batches its own folder if it has none; False if it is not complete yet."""
-        folder, step = self._run_folder(first, length), length // self._fan_in
-        parts = [self._run_folder(start, step) for start in range(first, first + length, step)]
-        if not self._store.exists(parts[-1]):
+        step = length // self._fan_in
+        parts = [(start, step) for start in range(first, first + length, step)]
+        if not self._has_run(*parts[-1]):
             return False
-        if not self._store.exists(folder):
+        if not self._has_run(first, length):
             merged = self._merge(self._read(parts))
             if self._cluster_by:
                 merged = merged.sortWithinPartitions(self._cluster_by)
-            self._write(merged, folder)
+            self._write(merged, first, length)
         return True
 
+    def _remove_replaced(self) -> None:
+        now, last_read = time.time(), self._store.modified_at(f"{self._folder}/{_LAST_READ}")
+        for (first, length), replaced_at in list(self._own_runs.items()):
+            longer = length * self._fan_in
+            if replaced_at is None:
+                if self._has_run(first - first % longer, longer):
+                    self._own_runs[first, length] = now
+            elif last_read < replaced_at - self._lease or now >= replaced_at + self._lease:
+                self._store.retract(self._run_folder(first, length))
+                del self._own_runs[first, length]
+
+    def _holds(self, batch_id: int) -> bool:
+        return any(self._has_run(batch_id - batch_id % length, length) for length in self._lengths)
+
+    def _has_run(self, first: int, length: int) -> bool:
+        return self._store.exists(self._run_folder(first, length))
+
     def _run_folder(self, first: int, length: int) -> str:
-        if length == 1:
-            return self._batch_folder(first)
-        return f"{self._folder}/_compacted/{first}-{first + length - 1}"
+        # The two names differ so that Spark refuses to read a compacted table as a plain one.
+        name = f"batch={first}" if length == 1 else f"batches={first}-{first + length - 1}"
+        return f"{self._folder}/{name}"
+
+    def _read(self, runs: Sequence[tuple[int, int]]) -> DataFrame:
+        folders = [self._run_folder(*run) for run in runs]
+        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, first: int, length: int) -> None:
+        subfolder = self._subfolder_by and f"by_{self._subfolder_by}"
+        if subfolder:
+            rows = rows.withColumn(subfolder, F.col(self._subfolder_by))
+        with self._store.publishing(self._run_folder(first, length)) as draft:
+            write_parquet(rows, draft, subfolder)
+        self._own_runs[first, length] = None

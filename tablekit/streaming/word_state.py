@@ -5,11 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablekit.functions.text import nonempty_words
 from tablekit.functions.times import SlidingWindows, micros
 from tablekit.operators.keyed import count_by_key
-from tablekit.operators.windows import WINDOW_BOUNDS, into_windows, sum_panes_into_windows
+from tablekit.operators.windows import WINDOW_BOUNDS, sum_panes_into_windows
 from tablekit.operators.words import count_words, explode_words
 from tablekit.streaming.arrival_windows import WINDOW_COUNT_SCHEMA, count_words_per_pane
+from tablekit.streaming.custom_state import CustomState
 from tablekit.streaming.job import ARRIVAL_WINDOWS, BATCH_INTERVAL, StateJob, StreamJob
 from tablekit.streaming.sinks import add_up
 
@@ -44,8 +46,10 @@ class WindowedWordState(StateJob):
         self.interval = interval
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        words = explode_words(records.select("arrived_at", "payload"), "payload")
-        return count_by_key(into_windows(words, "arrived_at", self.windows), "word", name="total")
+        n_windows = F.size(self.windows.start_micros(F.col("arrived_at"))).alias("n_windows")
+        timed = records.where(F.isnotnull("arrived_at")).select(n_windows, "payload")
+        words = explode_words(timed, "payload")
+        return words.groupBy("word").agg(F.sum("n_windows").alias("total"))
 
 
 class WordStateHistory(StreamJob):
@@ -59,7 +63,9 @@ class WordStateHistory(StreamJob):
         super().__init__(spark, folder)
         self.windows = windows
         schema = "window_end timestamp, word string, added bigint"
-        self._history = self.merge_sink("history", schema, add_up(["window_end", "word"]))
+        # However frequent a word is, it has a row per window. One shuffle also serves the totals.
+        merge = add_up(["window_end", "word"])
+        self._history = self.merge_sink("history", schema, lambda rows: merge(_by_word(rows)))
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return records.select("arrived_at", "payload")
@@ -70,12 +76,13 @@ class WordStateHistory(StreamJob):
         self._history.add(counts.select("window_end", "word", F.col("n").alias("added")), batch_id)
 
     def result(self) -> DataFrame:
-        # However frequent a word is, it has a row per window. One shuffle serves both steps.
-        by_word = self._history.unmerged().repartition("word")
-        additions = by_word.groupBy("window_end", "word").agg(F.sum("added").alias("added"))
         so_far = Window.partitionBy("word").orderBy("window_end")
         total = F.sum("added").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-        return additions.withColumn("total", total)
+        return self._history.read().withColumn("total", total)
+
+
+def _by_word(rows: DataFrame) -> DataFrame:
+    return rows.repartition("word")
 
 
 class LiveClockWordCounts(StateJob):
@@ -98,3 +105,28 @@ class LiveClockWordCounts(StateJob):
         return count_by_key(explode_words(timed, "payload"), window, "word").selectExpr(
             "window.start AS window_start", "window.end AS window_end", "word", "n"
         )
+
+
+class WordSurges(CustomState):
+    """Counts the batches in which a word came over twice as often as its usual ``level``.
+
+    The level starts at the word's count in its first batch, and moves halfway to the count of every
+    later batch that holds the word.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = "level double, n_batches bigint, n_surges bigint"
+        super().__init__(spark, folder, _occurrences, _follow_level, schema)
+
+    def result(self) -> DataFrame:
+        return super().result().withColumnRenamed("key", "word")
+
+
+def _occurrences(records: DataFrame) -> DataFrame:
+    words = explode_words(records.select("payload"), "payload", nonempty_words)
+    return words.select(F.col("word").alias("key"), F.lit(1).alias("amount"))
+
+
+def _follow_level(state: tuple | None, n: int) -> tuple:
+    level, batches, surges = state or (n, 0, 0)
+    return (level + n) / 2, batches + 1, surges + (n > 2 * level)

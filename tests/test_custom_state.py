@@ -1,13 +1,20 @@
 """State that a caller's function updates."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tablekit.operators.words import explode_words
-from tablekit.streaming.custom_state import CustomState
-from tablekit.streaming.orders import with_quantity
+from tablekit.plans.word_streams import stream_word_surges
+from tablekit.sources.tables import read_table
+from tablekit.streaming.custom_state import CustomState, OrderedState
+from tablekit.streaming.job import StreamJob
+from tablekit.streaming.orders import OrderBalances, with_quantity
+from tablekit.streaming.replay import replay
 from tests.stream_support import Deliveries, crash
-from tests.support import at, bag
+from tests.support import at, bag, listed
 
 
 def test_a_fading_count_per_word_survives_a_crash(spark, tmp_path):
@@ -48,3 +55,53 @@ def test_a_key_is_forgotten_and_can_start_again(spark, tmp_path):
         topic.add(*((0, 0, user, payload, None, at(0)) for user, payload in batch))
         topic.run(job)
         assert bag(job.result()) == bag(expected)
+
+
+class SurgesByHand(StreamJob):
+    def __init__(self, spark, folder):
+        super().__init__(spark, str(folder))
+        self.states = {}
+
+    def write_batch(self, batch, batch_id):
+        words = (word for row in batch.collect() for word in (row.payload or "").split(" "))
+        for word, n in Counter(filter(None, words)).items():
+            level, batches, surges = self.states.get(word, (n, 0, 0))
+            self.states[word] = (level / 2 + n / 2, batches + 1, surges + int(n > 2 * level))
+
+    def result(self):
+        return [(word, *state) for word, state in self.states.items()]
+
+
+def test_word_surges_equal_a_loop_over_the_same_batches(spark, data_dir, tmp_path):
+    expected = replay(read_table(spark, data_dir, "word_messages"), SurgesByHand(spark, tmp_path))
+    assert any(surges for *_, surges in expected)
+    assert bag(stream_word_surges(spark, data_dir)) == bag(expected)
+
+
+def test_quantities_apply_in_order_and_only_once(spark, tmp_path):
+    job, topic = OrderBalances(spark, str(tmp_path / "job")), Deliveries(tmp_path)
+    records = [(0, n, 1, text, None, at(n // 2)) for n, text in enumerate(["5", "-7", "-5", "2"])]
+    for batch in (records[2::-1], records):
+        topic.add(*batch)
+        topic.run(job)
+    assert listed(job.result()) == [(1, 2, 5, 3, 1)]
+
+
+def test_a_busy_keys_values_come_in_bounded_lists_and_a_key_can_be_forgotten(spark, tmp_path):
+    def offsets(records):
+        return records.withColumns({"key": F.col("payload"), "value": F.col("msg_offset")})
+
+    def follow(state, values):
+        last, longest = state or (-1, 0)
+        in_order = values == list(range(last + 1, values[-1] + 1))
+        return (values[-1], max(longest, len(values))) if in_order else None
+
+    job = OrderedState(spark, str(tmp_path / "job"), offsets, follow, "last bigint, longest int")
+    topic = Deliveries(tmp_path)
+    topic.add(*((0, n, 1, None, None, at(0)) for n in reversed(range(25_000))))
+    topic.add((1, 0, 1, "gap", None, at(0)))
+    topic.run(job)
+    assert bag(job.result()) == bag([(None, 24_999, 10_000), ("gap", 0, 1)])
+    topic.add((0, 25_000, 1, None, None, at(1)), (1, 5, 1, "gap", None, at(1)))
+    topic.run(job)
+    assert listed(job.result()) == [(None, 25_000, 10_000)]

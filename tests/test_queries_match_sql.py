@@ -41,6 +41,7 @@ BATCH_QUERIES = {
     scores.score_sum_by_user: scores.SCORE_SUM_BY_USER_SQL,
     scores.score_mean_by_user: scores.SCORE_MEAN_BY_USER_SQL,
     scores.score_daily_best_sum: scores.SCORE_DAILY_BEST_SUM_SQL,
+    scores.score_streaks_by_user: scores.SCORE_STREAKS_BY_USER_SQL,
     tags.tags_suffixed: tags.TAGS_SUFFIXED_SQL,
     tags.distinct_user_tags: tags.DISTINCT_USER_TAGS_SQL,
     tags.tags_sorted_by_user: tags.TAGS_SORTED_BY_USER_SQL,
@@ -55,6 +56,7 @@ BATCH_QUERIES = {
     users.user_name_labels: users.USER_NAME_LABELS_SQL,
     users.user_average_age: users.USER_AVERAGE_AGE_SQL,
     users.average_age_by_name: users.AVERAGE_AGE_BY_NAME_SQL,
+    users.user_age_trimmed_mean: users.USER_AGE_TRIMMED_MEAN_SQL,
     users.user_age_gaps: users.USER_AGE_GAPS_SQL,
     users.user_activity: users.USER_ACTIVITY_SQL,
     user_files.user_json_select: user_files.USER_JSON_SELECT_SQL,
@@ -70,6 +72,7 @@ BATCH_QUERIES = {
     logins.ipv4_to_number: logins.IPV4_TO_NUMBER_SQL,
     logins.login_zones: logins.LOGIN_ZONES_SQL,
     logins.zone_daily_logins: logins.ZONE_DAILY_LOGINS_SQL,
+    logins.orders_by_login_zone: logins.ORDERS_BY_LOGIN_ZONE_SQL,
     logins.subnet_logins: logins.SUBNET_LOGINS_SQL,
 }
 # The recovery tests run these jobs on the odd tables, with a crash.
@@ -85,6 +88,8 @@ STREAM_QUERIES = {
     word_streams.stream_windows_late_cutoff: word_streams.CLOSING_WINDOWS_SQL,
     word_streams.stream_late_messages: word_streams.LATE_MESSAGES_SQL,
     word_streams.stream_denied_messages: word_streams.DENIED_MESSAGES_SQL,
+    word_streams.stream_clean_messages: word_streams.CLEAN_MESSAGES_SQL,
+    word_streams.stream_user_sessions: word_streams.USER_SESSIONS_SQL,
     word_streams.stream_user_rule_scores: word_streams.SENDER_SCORES_SQL,
     word_streams.stream_topic_archive: word_streams.TOPIC_ARCHIVE_SQL,
     order_streams.order_total_stream: order_streams.ORDER_COUNTERS_SQL,
@@ -93,6 +98,8 @@ STREAM_QUERIES = {
     order_streams.order_rejects: order_streams.ORDER_REJECTS_SQL,
     order_streams.order_window_totals: order_streams.ORDER_WINDOW_TOTALS_SQL,
     order_streams.order_totals_by_user: order_streams.USER_ORDER_TOTALS_SQL,
+    order_streams.stream_order_balances: order_streams.ORDER_BALANCES_SQL,
+    order_streams.stream_orders_join_messages: order_streams.ORDERS_WITH_MESSAGES_SQL,
 }
 
 

@@ -1,15 +1,23 @@
 """The per-batch sinks: replays, gaps, compaction and merge rules."""
 
+from datetime import timedelta
+
 import pytest
 
-from tablekit.streaming.sinks import AppendSink, MergeSink, add_up, keep_all, replace_groups, upsert
+from tablekit.streaming.sinks import MergeSink, add_up, keep_all, replace_groups, upsert
 from tests.support import bag, frame, listed
 
 SCHEMA = "k int, v bigint"
 
 
-def fill(spark, folder, merge, batches):
+def folders(table):
+    return {folder.name for folder in table.glob("batch*")}
+
+
+def fill(spark, folder, merge, batches, with_reader=False):
     sink = MergeSink(spark, str(folder), SCHEMA, merge, fan_in=2)
+    if with_reader:
+        sink.read()
     for batch_id, rows in enumerate(batches):
         assert sink.add(frame(spark, rows, SCHEMA), batch_id)
         assert not sink.add(frame(spark, [(9, 9)], SCHEMA), batch_id)
@@ -38,7 +46,7 @@ def test_a_group_is_replaced_whole(spark, tmp_path):
 
 
 def test_readers_open_few_folders_and_can_stop_before_any_batch(spark, tmp_path):
-    sink = fill(spark, tmp_path, keep_all, [[(index, 1)] for index in range(10)])
+    sink = fill(spark, tmp_path, keep_all, [[(index, 1)] for index in range(10)], with_reader=True)
     sink.compact()
     assert len({file.rpartition("/")[0] for file in sink.read().inputFiles()}) == 3
     for before in (0, 3, 8, 9):
@@ -47,7 +55,7 @@ def test_readers_open_few_folders_and_can_stop_before_any_batch(spark, tmp_path)
 
 def test_long_runs_are_compacted_beside_the_stream_and_not_in_it(spark, tmp_path):
     def compacted_runs():
-        return {folder.name for folder in (tmp_path / "_compacted").iterdir()}
+        return {folder.name.removeprefix("batches=") for folder in tmp_path.glob("batches=*")}
 
     sink = fill(spark, tmp_path, add_up(["k"]), [[(1, 2**index)] for index in range(17)])
     short_runs = compacted_runs()
@@ -65,8 +73,8 @@ def test_batches_of_another_checkpoint_are_refused(spark, tmp_path, batch_id):
         sink.add(frame(spark, [], SCHEMA), batch_id)
 
 
-def test_appended_batches_are_a_plain_table_for_other_readers(spark, tmp_path):
-    sink = AppendSink(spark, str(tmp_path), SCHEMA, subfolder_by="k")
+def test_appended_batches_are_a_plain_table_until_they_are_compacted(spark, tmp_path):
+    sink = MergeSink(spark, str(tmp_path), SCHEMA, subfolder_by="k")
     assert listed(sink.read()) == []
     for batch_id, rows in enumerate([[], [(1, 5), (2, 6)], [(1, 5)]]):
         assert sink.add(frame(spark, rows, SCHEMA), batch_id)
@@ -77,8 +85,45 @@ def test_appended_batches_are_a_plain_table_for_other_readers(spark, tmp_path):
 
 
 def test_a_batch_that_fails_while_it_is_written_shows_nothing(spark, tmp_path):
-    sink = AppendSink(spark, str(tmp_path), "v bigint")
+    sink = MergeSink(spark, str(tmp_path), "v bigint")
     sink.add(spark.range(1).toDF("v"), 0)
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         sink.add(spark.range(9).selectExpr("1 div (8 - id) AS v"), 1)
     assert listed(sink.read()) == [(0,)]
+
+
+def test_replaced_folders_go_and_the_table_stays_exact(spark, tmp_path):
+    sink = fill(spark, tmp_path, keep_all, [[(index, 1)] for index in range(11)])
+    recent = {"batch=8", "batch=9", "batch=10"}
+    assert folders(tmp_path) == {"batches=0-3", "batches=4-7", "batches=8-9", *recent}
+    assert bag(sink.read()) == bag((index, 1) for index in range(11))
+    with pytest.raises(RuntimeError, match="does not belong"):
+        sink.add(frame(spark, [], SCHEMA), 0)
+    with pytest.raises(RuntimeError, match="cannot single out the batches"):
+        sink.unmerged(before=3)
+    with pytest.raises(Exception, match="CONFLICTING_PARTITION"):
+        spark.read.parquet(str(tmp_path))
+
+
+@pytest.mark.parametrize("lease", [timedelta(hours=1), timedelta(0)])
+def test_a_readers_folders_stay_for_its_lease(spark, tmp_path, lease):
+    layout = {"subfolder_by": "v", "fan_in": 2, "reader_lease": lease}
+    sink = MergeSink(spark, str(tmp_path), SCHEMA, **layout)
+    sink.add(frame(spark, [(0, 0)], SCHEMA), 0)
+    slow_reader = MergeSink(spark, str(tmp_path), SCHEMA, **layout).read()
+    for batch_id in range(1, 5):
+        sink.add(frame(spark, [(batch_id, batch_id % 2)], SCHEMA), batch_id)
+    assert bag(sink.read()) == bag((index, index % 2) for index in range(5))
+    if lease:
+        assert listed(slow_reader) == [(0, 0)]
+    else:
+        assert "batch=0" not in folders(tmp_path)
+
+
+def test_folders_of_an_earlier_run_are_left_alone(spark, tmp_path):
+    fill(spark, tmp_path, keep_all, [[(0, 1)]])
+    resumed = MergeSink(spark, str(tmp_path), SCHEMA, fan_in=2)
+    for batch_id in range(1, 5):
+        resumed.add(frame(spark, [(batch_id, 1)], SCHEMA), batch_id)
+    assert folders(tmp_path) & {"batch=0", "batch=1"} == {"batch=0"}
+    assert bag(resumed.read()) == bag((index, 1) for index in range(5))

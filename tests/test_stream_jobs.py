@@ -1,6 +1,8 @@
 """What streaming jobs do between batches: publishing, reloading lists and setting rows aside."""
 
+import os
 import threading
+import time
 from datetime import timedelta
 
 import pytest
@@ -12,13 +14,14 @@ from tablekit.sources.tables import SCHEMAS, read_table
 from tablekit.sources.topics import FolderTopic
 from tablekit.streaming import arrival_windows
 from tablekit.streaming.archive import TopicArchive
-from tablekit.streaming.arrival_windows import WindowWordCounts
+from tablekit.streaming.arrival_windows import TopWords, WindowWordCounts
 from tablekit.streaming.event_windows import ClosingWindowWordCounts
 from tablekit.streaming.moderation import AllowedWordWindows, MessageScreening, with_denied_words
 from tablekit.streaming.orders import OrderLedger, OrderQuarantine
+from tablekit.streaming.sessions import UserSessions
 from tablekit.streaming.word_state import RunningWordCount, WindowedWordState
 from tests.stream_support import Deliveries, crash
-from tests.support import EPOCH, assert_matches_sql, at, bag, frame, listed
+from tests.support import EPOCH, assert_matches_sql, at, bag, frame, listed, plan_of
 
 
 @pytest.fixture
@@ -79,6 +82,31 @@ def test_a_folder_is_resumed_only_by_the_same_job_with_the_same_windows(spark, t
     assert listed(job.result()) == [("a", 6)]
 
 
+@pytest.mark.parametrize(
+    ("job_type", "other"),
+    [
+        (ClosingWindowWordCounts, {"grace": timedelta(seconds=1)}),
+        (TopWords, {"limit": 3}),
+        (UserSessions, {"gap": timedelta(seconds=1)}),
+    ],
+)
+def test_a_folder_is_not_resumed_under_other_rules(spark, topic, folder, job_type, other):
+    topic.run(job_type(spark, folder))
+    with pytest.raises(ValueError, match="was started as"):
+        topic.run(job_type(spark, folder, **other))
+
+
+def test_a_file_dated_long_ago_is_counted_once(spark, topic, folder):
+    job = OrderLedger(spark, folder)
+    for age in (0, 30, 0):
+        before = set(topic.folder.iterdir())
+        topic.add_payloads("1")
+        (file,) = set(topic.folder.iterdir()) - before
+        os.utime(file, (time.time() - age * 86_400,) * 2)
+        topic.run(job)
+    assert listed(job.result()) == [(at(0), 3, 3, 3)]
+
+
 def test_the_action_gets_whole_counts_of_only_the_windows_that_changed(spark, topic, folder):
     handed = {}
 
@@ -94,9 +122,25 @@ def test_the_action_gets_whole_counts_of_only_the_windows_that_changed(spark, to
     assert handed[3] == bag([])
 
 
+@pytest.mark.parametrize(("arrivals", "step"), [(18, 60), (20_001, 12)])
+def test_scattered_records_publish_only_their_own_windows(spark, topic, folder, arrivals, step):
+    handed = {}
+
+    def action(counts, batch_id):
+        handed[batch_id] = bag(counts.drop("window_end"))
+
+    job, seconds = WindowWordCounts(spark, folder, action=action), range(0, arrivals * step, step)
+    for word, delay in (("old", 3), ("new", 0)):
+        topic.add(*((0, second, 1, word, None, at(second + delay)) for second in seconds))
+        topic.run(job)
+    own = [("new", -6), ("new", -3), ("new", 0), ("old", -3), ("old", 0)]
+    expected = ((at(second + lead), word, 1) for second in seconds for word, lead in own)
+    assert handed[1] == bag(expected)
+
+
 @pytest.mark.parametrize(
     ("limit", "value"),
-    [("_MAX_LISTED_PANES", 1), ("_MAX_SKIPPED_GAPS", 0), ("_MAX_SKIPPED_GAPS", 1)],
+    [("_MAX_LISTED_STARTS", 1), ("_MAX_SKIPPED_GAPS", 0), ("_MAX_SKIPPED_GAPS", 1)],
 )
 def test_a_batch_may_change_windows_far_apart(spark, topic, folder, monkeypatch, limit, value):
     monkeypatch.setattr(arrival_windows, limit, value)
@@ -119,6 +163,28 @@ def test_a_changed_deny_list_judges_whole_windows_again(spark, topic, folder):
         assert set(listed(job.result().select("word", "n"))) == expected
 
 
+def test_an_entry_that_comes_after_a_windows_last_row_still_applies(spark, topic, folder):
+    entries, handed = [], {}
+
+    def action(counts, batch_id):
+        handed[batch_id] = {start for (start,) in listed(counts.select("window_start"))}
+
+    def spam_windows():
+        return bag(job.result().where("word = 'spam'").select("window_start"))
+
+    job = AllowedWordWindows(
+        spark, folder, lambda: frame(spark, entries, SCHEMAS["deny_words"]), action=action
+    )
+    topic.add_payloads("spam ham")
+    topic.run(job)
+    for removed_at, left in [(None, [-6]), (at(7), [-6, 0])]:
+        entries[:] = [(1, "spam", at(5), removed_at)]
+        topic.add_payloads(None, second=100)
+        topic.run(job)
+        assert spam_windows() == bag((at(start),) for start in left)
+    assert (handed[1], handed[2]) == ({at(-3), at(0)}, {at(0)})
+
+
 def test_the_deny_list_is_reloaded_without_a_restart(spark, topic, folder):
     denied = []
     job = MessageScreening(spark, folder, deny_list_of(spark, denied))
@@ -174,6 +240,7 @@ def test_the_archive_has_a_folder_of_json_files_per_hour(spark, topic, tmp_path,
         topic.run(job)
     hours = sorted(file.parent.name for file in (tmp_path / "job/archive").glob("*/*.json"))
     assert hours == ["hour=2025-05-14T23", "hour=2025-05-15T00", "hour=2025-05-15T00"]
+    assert len(list((tmp_path / "job/outbox").iterdir())) == 1
 
 
 def test_batches_that_hold_nothing_new_are_taken_in_stride(spark, topic, folder, no_broadcast):
@@ -183,3 +250,13 @@ def test_batches_that_hold_nothing_new_are_taken_in_stride(spark, topic, folder,
         topic.add(record)
         topic.run(job)
     assert listed(job.result()) == [(0, 2, "x", "not_integer")]
+
+
+def test_windowed_state_does_not_repeat_words_per_window(spark, odd_dir, folder):
+    uneven = SlidingWindows(timedelta(seconds=9), timedelta(seconds=6))
+    job = WindowedWordState(spark, folder, uneven)
+    plan = plan_of(job.prepare(read_table(spark, odd_dir, "word_messages")))
+    assert "Expand" not in plan and plan.count("Generate") == 1
+    records = [(0, 0, 1, "twice", None, at(1)), (0, 1, 1, "once", None, at(4))]
+    totals = job.prepare(frame(spark, records, SCHEMAS["word_messages"]))
+    assert dict(listed(totals)) == {"twice": 2, "once": 1}

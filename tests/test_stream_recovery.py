@@ -15,6 +15,8 @@ from tablekit.streaming import (
     event_windows,
     moderation,
     orders,
+    redeliveries,
+    sessions,
     word_state,
 )
 from tablekit.streaming.replay import replay
@@ -35,6 +37,7 @@ WORD_JOBS = {
     moderation.MessageScreening: word_streams.DENIED_MESSAGES_SQL,
     moderation.SenderScores: word_streams.SENDER_SCORES_SQL,
     archive.TopicArchive: word_streams.TOPIC_ARCHIVE_SQL,
+    sessions.UserSessions: word_streams.USER_SESSIONS_SQL,
 }
 ORDER_JOBS = {
     orders.PartitionTotals: order_streams.PARTITION_TOTALS_SQL,
@@ -42,6 +45,7 @@ ORDER_JOBS = {
     orders.OrderQuarantine: order_streams.ORDER_REJECTS_SQL,
     orders.OrderWindowTotals: order_streams.ORDER_WINDOW_TOTALS_SQL,
     orders.UserOrderTotals: order_streams.USER_ORDER_TOTALS_SQL,
+    orders.OrderBalances: order_streams.ORDER_BALANCES_SQL,
 }
 LISTS = {
     moderation.AllowedWordWindows: "deny_words",
@@ -108,3 +112,15 @@ def test_a_crash_before_every_step_of_a_batch(spark, odd_dir, tmp_path, monkeypa
             assert len(tried) == crashes + 1
     assert tried
     assert_exact(job, odd_dir)
+
+
+@pytest.mark.parametrize("job_type", [orders.PartitionTotals, archive.TopicArchive])
+def test_batches_too_large_for_one_task_drop_the_same_redeliveries(
+    spark, odd_dir, tmp_path, monkeypatch, no_broadcast, job_type
+):
+    monkeypatch.setattr(redeliveries, "ONE_TASK_ROWS", 0)
+    job = build(job_type, spark, odd_dir, tmp_path)
+    table = "word_messages" if job_type in WORD_JOBS else "order_messages"
+    stored_order = F.monotonically_increasing_id()
+    replay(read_table(spark, odd_dir, table), job, order=stored_order, crash_after_batch=1)
+    assert_exact(job, odd_dir)
