@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 from tablekit.functions.evaluation import computed_once
 from tablekit.functions.offsets import offset_bit, offset_block
 from tablekit.llm.arrays import bounded_slices
-from tablekit.operators.joins import KeySplits, salted_join
 from tablekit.session import default_settings
 from tablekit.storage import scratch_folder, stored_table
 
@@ -59,9 +58,17 @@ def key_columns(chunk: pa.RecordBatch, rows: np.ndarray | None = None) -> dict[s
     return {name: chunk[name] if rows is None else chunk[name].take(rows) for name in DOCUMENT_KEY}
 
 
-def join_on_document(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-    """Join on ``DOCUMENT_KEY``, where a null id matches a null id."""
-    return salted_join(left, right, DOCUMENT_KEY, how, splits=KeySplits(), null_safe=True)
+def join_on_document(
+    left: DataFrame, right: DataFrame, how: str = "inner", *, once: bool = False
+) -> DataFrame:
+    """Join on ``DOCUMENT_KEY``, where a null id matches a null id.
+
+    With ``once``, repeated rows give a single one, which costs no second shuffle.
+    """
+    key = F.struct(*DOCUMENT_KEY).cast(f"struct<{DOCUMENT_KEY_SCHEMA}>")
+    others = right.withColumn("_key", key).drop(*DOCUMENT_KEY)
+    joined = left.withColumn("_key", key).join(others, "_key", how)
+    return (joined.dropDuplicates(["_key"]) if once else joined).drop("_key")
 
 
 def boxed(documents: DataFrame) -> DataFrame:

@@ -92,8 +92,7 @@ def keep_one_per_class(documents: DataFrame, settings: JoinSettings = JoinSettin
     Of rows with the same id and text, one stays.
     """
     firsts = _classified(documents, settings).where("is_first").select(*DOCUMENT_KEY)
-    kept = join_on_document(boxed(documents), firsts, "left_semi")
-    return unboxed(kept.dropDuplicates(list(DOCUMENT_KEY)))
+    return unboxed(join_on_document(boxed(documents), firsts.distinct(), once=True))
 
 
 def _classified(documents: DataFrame, settings: JoinSettings) -> DataFrame:

@@ -85,7 +85,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list the pieces with a checksum."""
-    return piece_report(pack_for_training(read_corpus_table(spark, data_dir, "documents")))
+    return pack_for_training(read_corpus_table(spark, data_dir, "documents")).drop("ids")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,13 +111,12 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_for_training(documents: DataFrame) -> DataFrame:
-    """Pack documents with the production tokenizer and end marker."""
-    return pack_documents(documents, tokenizer_path(WORD_TOKENIZER), END_OF_DOCUMENT)
-
-
-def piece_report(pieces: DataFrame) -> DataFrame:
-    """Replace the ids of packed pieces by their checksum."""
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    """Pack documents with the production tokenizer, and give each piece's ``ids`` a checksum."""
+    pieces = pack_documents(documents, tokenizer_path(WORD_TOKENIZER), END_OF_DOCUMENT)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablekit.functions.evaluation import computed_once
 from tablekit.llm.arrays import (
     SpanHasher,
     binary_rows,
@@ -203,11 +204,10 @@ def _with_words(reference: DataFrame, texts: DataFrame, shards: int) -> DataFram
     """Fetch the words of each passage, splitting each document that is needed only once."""
     passage = F.struct("route", "content", "anchor", "copies", "start", "length")
     wanted = reference.groupBy(*DOCUMENT_KEY).agg(F.collect_list(passage).alias("passages"))
-    words = F.regexp_extract_all("text", F.lit(r"\S+"), 0).alias("words")
+    words = F.regexp_extract_all("text", F.lit(r"\S+"), 0)
     return (
-        join_on_document(texts, wanted)
-        .dropDuplicates(list(DOCUMENT_KEY))
-        .select("passages", F.explode(F.array(words)).alias("words"))
+        join_on_document(texts, wanted, once=True)
+        .select("passages", computed_once(words).alias("words"))
         .select("words", F.inline("passages"))
         .select(
             F.pmod("route", F.lit(shards)).alias("shard"),
