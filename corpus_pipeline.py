@@ -41,11 +41,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document that loses nothing, a null or empty one included, stays exactly as it is. In the
     others ``n_chars`` follows the new text.
     """
-    cut = remove_repeated_spans(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    without_text = F.struct("*").withField("text", F.lit("")).alias("row")
+    cut = remove_repeated_spans(docs.select("doc_id", "text", without_text))
     shortened = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length("kept_text").cast("bigint"))
-    row = F.when(F.col("n_removed") > 0, shortened).otherwise(F.col("row"))
+    unchanged = F.col("row").withField("text", F.col("text"))
+    row = F.when(F.col("n_removed") > 0, shortened).otherwise(unchanged)
     return unboxed(cut.where("n_removed = 0 or n_removed < n_words").select(row.alias("row")))
 
 
@@ -55,8 +57,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every document, and return the pieces with their token ``ids`` and a checksum."""
-    return pack_for_training(docs).withColumn("ids_crc32", F.crc32("ids"))
+    """Pack every row into pieces with their token ``ids``; a null text counts as empty."""
+    return pack_for_training(docs)
 
 
 STAGES = [
