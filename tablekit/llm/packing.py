@@ -28,6 +28,7 @@ from tablekit.llm.arrays import (
 )
 from tablekit.llm.frames import broadcast, keyed_texts, map_chunks, map_groups
 from tablekit.llm.tokenizing import ChunkTokenizer
+from tablekit.session import shuffle_partitions
 from tablekit.storage import stored_copy
 
 PIECE_SCHEMA = (
@@ -115,8 +116,9 @@ def pack_documents(
     line = pa.table({"topic": topic, "before": offsets_of(tokens)[:-1], "tokens": tokens})
     place = F.col("before") + F.col("spread") * F.col("tokens")
     placed = tokenized.join(F.broadcast(documents.sparkSession.createDataFrame(line)), "topic")
+    sharded = placed.select((place / shard_tokens).cast("int").alias("shard"), "doc_id", "ids")
     return map_groups(
-        placed.select(F.floor(place / shard_tokens).alias("shard"), "doc_id", "ids"),
+        sharded.repartitionById(shuffle_partitions(documents.sparkSession), "shard"),
         ["shard"],
         lambda shard: _pack_shard(shard, id_type, shared.value, sequence_tokens),
         PIECE_SCHEMA,

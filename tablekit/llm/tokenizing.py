@@ -1,65 +1,117 @@
 """Token ids of whole chunks of texts, asking the tokenizer only about words it has not seen."""
 
+import re
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tablekit.llm.arrays import bytes_of, offsets_of, ranges
-from tablekit.llm.words import is_ascii_letter, is_space, split_runs
+from tablekit.llm.arrays import bytes_of, offsets_of, ranges, row_sums
+from tablekit.llm.words import is_ascii_letter, is_letter, is_space, split_runs
 
 # Marks that a tokenizer which splits at punctuation never joins with the letter before them.
 _MARKS = b".,;:!?#$%&*"
 _MAX_REMEMBERED_BYTES = 16 << 20
-_WORDS_PER_CALL = 4096
-_PROBE = " It's  NAÏVE,\tisn't it?!\n\nCafé no.5: a.b 東京; x*** <|endoftext|>. "
+_TEXTS_PER_CALL = 256
+_PROBE = " It's  NAÏVE,\tisn't it?!\n\nCafé no.5: a.b 東京; x*** "
+
+Ragged = tuple[np.ndarray, np.ndarray]
 
 
 class ChunkTokenizer:
     """Wraps a ``tokenizers`` file; ids equal the library's with ``add_special_tokens=False``.
 
-    Where the tokenizer drops white space and splits at punctuation, which a probe tells, a text's
-    ids are those of its words. Each worker then remembers the words that it meets first, up to
-    a fixed size. Any other tokenizer is given the whole texts.
+    Some tokenizers lower the case, drop white space, split at punctuation and mark word ends, which
+    a probe tells. A text's ids are then those of its words, and each worker remembers the words
+    that it meets first, up to a fixed size. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
+        vocabulary = self._tokenizer.get_vocab()
+        self.vocabulary_size = max(vocabulary.values()) + 1
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(self.vocabulary_size, bool)
+        for token, index in vocabulary.items():
+            self._ends_word[index] = bool(suffix) and token.endswith(suffix)
+        # Lowering the case first could make or break an added token, or let an accent compose.
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        any_case = (f"(?i:{re.escape(token.content)})" for token in added)
+        self._delicate = "|".join([r"[A-Z]\pM", *any_case])
         self._words = pa.array([], pa.large_binary())
-        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-        by_words, whole = self._encode_words(pa.array([_PROBE])), self._ask([_PROBE])
-        self._by_words = np.array_equal(by_words[0], whole[0])
+        self._ids, self._offsets = self._ask([])
+        self._by_words = bool(suffix) and np.array_equal(
+            self._encode_words(pa.array([_PROBE]))[0], self._ask([_PROBE])[0]
+        )
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Ragged:
         """Return the ids of every text as a ragged array."""
-        return self._encode_words(texts) if self._by_words else self._ask(texts.to_pylist())
+        plain = self._by_words & ~pc.match_substring_regex(texts, self._delicate).to_numpy(False)
+        return _encode_apart(texts, plain, self._encode_words, self._ask_singly)
 
-    def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _ask(self, texts: list[str]) -> Ragged:
         ids, lengths = [], []
-        for first in range(0, len(texts), _WORDS_PER_CALL):
-            batch = texts[first : first + _WORDS_PER_CALL]
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            batch = texts[first : first + _TEXTS_PER_CALL]
             for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
                 ids += encoding.ids
                 lengths.append(len(encoding))
         return np.array(ids, np.uint32), offsets_of(np.array(lengths, np.int64))
 
-    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, bounds = bytes_of(texts)
+    def _ask_singly(self, texts: pa.Array) -> Ragged:
+        return self._ask(texts.to_pylist())
+
+    def _ask_together(self, words: pa.Array) -> Ragged:
+        """Encode many words of letters as one text, which is faster, and cut at the word ends."""
+        listed, parts = words.to_numpy(False).tolist(), []
+        for first in range(0, len(listed), _TEXTS_PER_CALL):
+            group = listed[first : first + _TEXTS_PER_CALL]
+            ids, _ = self._ask([" ".join(group)])
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            # Every word has at least one end, so equal numbers mean that each has exactly one.
+            parts.append((ids, np.append(0, ends)) if len(ends) == len(group) else self._ask(group))
+        return _joined(parts)
+
+    def _encode_words(self, texts: pa.Array) -> Ragged:
+        data, bounds = bytes_of(pc.ascii_lower(texts))
         marks = np.flatnonzero(np.isin(np.arange(256), list(_MARKS))[data[1:]])
         words = split_runs(data, bounds, ~is_space(data), marks[is_ascii_letter(data[marks])] + 1)
         distinct, index = words.distinct()
 
         # The remembered words come first, so they keep their numbers and new ones follow.
         merged = pa.concat_arrays([self._words, distinct]).dictionary_encode()
-        new_words = merged.dictionary[len(self._words) :].cast(pa.large_string())
-        new_ids, new_offsets = self._ask(new_words.to_numpy(zero_copy_only=False).tolist())
-        ids = np.append(self._ids, new_ids)
-        offsets = np.append(self._offsets, self._offsets[-1] + new_offsets[1:])
+        new = merged.dictionary[len(self._words) :].cast(pa.large_string())
+        spelling, spans = bytes_of(new)
+        all_letters = row_sums(~is_letter(spelling), spans) == 0
+        asked = _encode_apart(new, all_letters, self._ask_together, self._ask_singly)
+        ids, offsets = _joined([(self._ids, self._offsets), asked])
         entries = merged.indices.to_numpy()[len(self._words) :]
         if merged.dictionary.nbytes + ids.nbytes <= _MAX_REMEMBERED_BYTES:
             self._words, self._ids, self._offsets = merged.dictionary, ids, offsets
 
-        lengths = np.diff(offsets)[entries][index]
-        return ids[ranges(offsets[entries][index], lengths)], offsets_of(lengths)[words.offsets]
+        ids, offsets = _taken(ids, offsets, entries[index])
+        return ids, offsets[words.offsets]
+
+
+def _joined(parts: list[Ragged]) -> Ragged:
+    ids = [np.zeros(0, np.uint32), *(ids for ids, _ in parts)]
+    lengths = [np.zeros(0, np.int64), *(np.diff(offsets) for _, offsets in parts)]
+    return np.concatenate(ids), offsets_of(np.concatenate(lengths))
+
+
+def _taken(ids: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> Ragged:
+    lengths = np.diff(offsets)[rows]
+    return ids[ranges(offsets[rows], lengths)], offsets_of(lengths)
+
+
+def _encode_apart(
+    texts: pa.Array, chosen: np.ndarray, *encoders: Callable[[pa.Array], Ragged]
+) -> Ragged:
+    """Give the ``chosen`` texts to the first encoder and the rest to the second, keeping order."""
+    groups = np.flatnonzero(chosen), np.flatnonzero(~chosen)
+    parts = [encode(texts.take(rows)) for encode, rows in zip(encoders, groups) if len(rows)]
+    return parts[0] if len(parts) == 1 else _taken(*_joined(parts), np.argsort(np.append(*groups)))

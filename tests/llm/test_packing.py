@@ -17,7 +17,8 @@ from tablekit.llm.tokenizing import ChunkTokenizer
 from tests.llm.support import corpus, no_documents, odd_corpus, odd_rows
 from tests.support import bag, listed
 
-FRAGMENTS = [*"aZΣİ1.,!'* \n\x1c\xa0\u0301\u0338=", "'s", "<|endoftext|>", "東", "\U0001f9ea"]
+FRAGMENTS = [*"aZΣİ1.,!'* \n\x1c\xa0\u0301\u0338=", "'s", "'S", "J\u030c", "東", "\U0001f9ea"]
+FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module", params=[WORD_TOKENIZER, "byte_bpe_50k.json"])
