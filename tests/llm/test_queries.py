@@ -9,6 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tablekit.llm import queries
+from tablekit.llm.__main__ import main
 from tablekit.llm.inputs import PIECE_MODEL, WORD_TOKENIZER, read_corpus_table, tokenizer_path
 from tests.llm.test_jaccard_join import by_hand as classes_by_hand
 from tests.support import bag, listed
@@ -75,3 +76,9 @@ def test_token_counts_equal_the_librarys(spark, data_dir):
     counts = ((i, len(text.encode()), len(library.encode(text))) for i, text in texts.items())
     expected = ((*row, row[2] > 4096) for row in counts)
     assert bag(queries.document_token_counts(spark, data_dir)) == bag(expected)
+
+
+def test_the_command_line_writes_a_querys_result(spark, data_dir, tmp_path):
+    output = str(tmp_path / "licenses")
+    main(["document_licenses", "--data-dir", data_dir, "--output", output])
+    assert spark.read.parquet(output).count() == len(texts_of(spark, data_dir))
