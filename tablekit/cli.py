@@ -27,6 +27,7 @@ from tablekit.streaming import (
     event_windows,
     moderation,
     orders,
+    sessions,
     word_state,
 )
 from tablekit.streaming.job import StreamJob
@@ -48,6 +49,7 @@ STREAM_JOBS = {
     "running-word-count": word_state.RunningWordCount,
     "windowed-word-state": word_state.WindowedWordState,
     "word-state-history": word_state.WordStateHistory,
+    "word-surges": word_state.WordSurges,
     "live-clock-word-counts": word_state.LiveClockWordCounts,
     "interval-word-counts": arrival_windows.IntervalWordCounts,
     "window-word-counts": arrival_windows.WindowWordCounts,
@@ -58,7 +60,9 @@ STREAM_JOBS = {
     "allowed-word-windows": moderation.AllowedWordWindows,
     "message-screening": moderation.MessageScreening,
     "sender-scores": moderation.SenderScores,
+    "user-sessions": sessions.UserSessions,
     "topic-archive": archive.TopicArchive,
+    "order-balances": orders.OrderBalances,
     "order-counter": orders.OrderCounter,
     "order-ledger": orders.OrderLedger,
     "order-quarantine": orders.OrderQuarantine,
