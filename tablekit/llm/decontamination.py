@@ -96,15 +96,17 @@ def find_benchmark_matches(
     """Return a row for each document and each ``benchmark`` item (item_id, text) that it holds.
 
     Columns: ``doc_id``, ``version`` (a hash of the text), ``item_id``, ``matched_tokens`` and
-    ``coverage`` of the item, and ``reparameterised``: whether some slot has another value. Case,
-    punctuation and spacing do not matter. Repeated rows on either side match once.
+    ``coverage`` of the item, and ``reparameterised``: whether some slot has another value. Copies
+    in upper or lower case, without punctuation or with other spacing are found too. Repeated rows
+    on either side match once.
 
     The corpus is read once and never shuffled: a bit table of the items' windows lets only
     possible hits into the join, where the items are broadcast only if they measure small.
     """
     items = keyed_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    # A copy without capitals shows no names, so the items are also indexed in that form.
-    items = items.union(items.withColumn("text", F.lower("text")))
+    # Without capitals a copy shows no names, and without punctuation neighbouring slots unite.
+    spellings = (F.col("text"), F.regexp_replace("text", r"[^\p{L}\p{M}\p{N}]+", " "))
+    items = items.withColumn("text", F.explode(F.array(*spellings, *map(F.lower, spellings))))
     with working_tables(documents, "decontamination") as store:
         item_windows = store(
             map_chunks(items, _item_windows, _WINDOW_SCHEMA, rule)

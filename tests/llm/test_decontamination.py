@@ -21,6 +21,7 @@ BENCHMARK = [
     (5, None),
     (6, ORIGINAL),
     (1, ORIGINAL),
+    (7, "Look. Stones sink in the water. Wait. Corks float on it. Explain."),
 ]
 # Each text, with the item that it holds and whether its slots have other values.
 CASES = [
@@ -37,6 +38,7 @@ CASES = [
     (text(prose(3, 9), PASSAGE[5:17]), None, False),
     ("So 17 + 25 - 3 * 8 / 2 + 9 is odd.", 3, False),
     ("So 1 + 2 - 3 * 4 / 5 + 6 is not.", None, False),
+    ("Look Stones sink in the water Wait Corks float on it Explain", 7, False),
     ("This is too short to tell.", None, False),
 ]
 
