@@ -252,7 +252,7 @@ def _encode(chunk: pa.RecordBatch, features: pd.Index) -> dict:
 def _swap_changes(chunk: pa.RecordBatch, setting: tuple[pd.Index, Sequence[str]]) -> dict:
     """Return the features that each swap adds and, complemented, those that it removes."""
     features, terms = setting
-    term_hashes = split_at_spaces(pa.array(terms, pa.string())).hashes()
+    term_hashes = split_at_spaces(pa.array(terms, pa.string())).hashes() | _WHOLE_WORD
     mentioning, *_ = _occurrences(chunk["text"], pd.Index(np.unique(term_hashes)))
     texts = chunk["text"].take(np.unique(mentioning)).to_pylist()
     sentences = [each for text in texts for pair in counterfactuals(text, terms) for each in pair]

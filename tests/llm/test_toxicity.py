@@ -38,13 +38,14 @@ def test_held_out_texts_are_told_apart_at_any_length(spark):
     assert [int(score >= 0.7) for score in scores(spark, model, texts)] == list(toxic)
 
 
-def test_counterfactuals_remove_false_positives_on_neutral_mentions(spark):
+@pytest.mark.parametrize("named", ["gay", "transgender"])
+def test_counterfactuals_remove_false_positives_on_neutral_mentions(spark, named):
     def sentence(seed, group, verdict):
         return f"{text(prose(seed, 6))}. My {group} neighbour is {verdict}."
 
-    abusive = [(sentence(n, "gay", "vile" if n % 4 else prose(n, 1)[0]), 1) for n in range(80)]
+    abusive = [(sentence(n, named, "vile" if n % 4 else prose(n, 1)[0]), 1) for n in range(80)]
     harmless = [(sentence(n, "new", prose(n, 1)[0]), 0) for n in range(80, 400)]
-    probes = [sentence(0, group, word) for word in ("here", "vile") for group in ("gay", "deaf")]
+    probes = [sentence(0, group, word) for word in ("here", "vile") for group in (named, "deaf")]
     plain = scores(spark, fit(spark, abusive + harmless, counterfactual_weight=0), probes)
     fair = scores(spark, fit(spark, abusive + harmless), probes)
     assert plain[0] > 0.7 > 0.3 > fair[0]
