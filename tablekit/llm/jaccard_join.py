@@ -43,10 +43,13 @@ from tablekit.llm.frames import (
 from tablekit.llm.words import split_at_spaces
 from tablekit.operators.components import connected_components, lowest_connected
 from tablekit.operators.joins import salted_join
+from tablekit.session import shuffle_partitions
 from tablekit.storage import stored_copy
 
 # A set takes at least this much room in a block, which bounds the pairs of a tile.
 _MIN_SET_ROOM = 500
+_MIN_BLOCK_SETS = 64
+_TILES_PER_TASK = 2
 # A token that more than one pair in this many shares is cheaper to count by matrix product.
 _DENSE_SHARE = 256
 _CELLS_PER_PASS = 1 << 21
@@ -148,12 +151,18 @@ def _sign(chunk: pa.RecordBatch, width: int) -> dict:
 def _tiles(clusters: DataFrame, sets: DataFrame, block_shingles: int, store: Store) -> DataFrame:
     """Give each proposed set its ``block``, and list the blocks of the sets that share its hubs.
 
-    Overlapping clusters share their blocks, so a text is usually needed in a single tile.
+    Overlapping clusters form a group and share their blocks, so a text is usually needed in a
+    single tile. A group with a large share of all pairs is cut finer, to keep every task busy.
     """
     room = F.greatest("n_shingles", F.lit(_MIN_SET_ROOM)).alias("room")
     groups = connected_components(clusters).toDF("set_id", "leader")
     members = store(groups.join(sets.select("set_id", "copies", "first", room), "set_id"))
-    blocks = members.groupBy("leader").agg(F.ceil(F.sum("room") / block_shingles).alias("blocks"))
+    sizes = members.groupBy("leader").agg(F.count("*").alias("n"), F.sum("room").alias("room"))
+    pair_share = F.pow("n", 2) / (sizes.agg(F.sum(F.pow("n", 2))).first()[0] or 1)
+    tiles = pair_share * _TILES_PER_TASK * shuffle_partitions(sets.sparkSession)
+    for_balance = F.least(F.sqrt(2 * tiles), F.col("n") / _MIN_BLOCK_SETS)
+    needed = F.ceil(F.greatest(F.col("room") / block_shingles, for_balance))
+    blocks = sizes.select("leader", needed.alias("blocks"))
     block = F.xxhash64("leader", F.pmod(F.xxhash64("first"), "blocks")).alias("block")
     sized = salted_join(members, blocks, ["leader"])
     placed = store(sized.select("set_id", "copies", "first", block))
