@@ -224,5 +224,8 @@ def _chunked(
     def apply(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for chunk in bounded_slices(pc.binary_length(batch[sized_by]).to_numpy(), budget):
             yield typed_batch(function(batch[chunk], shared.value), output)
+        # Workers outlive their tasks, and would hold on to their peak while later stages run.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return apply
