@@ -1,6 +1,7 @@
 """What the corpus operators share on the Spark side: chunked Python steps and working tables."""
 
 import pickle
+import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -94,8 +95,13 @@ def typed_batch(columns: Mapping[str, Any], schema: pa.Schema) -> pa.RecordBatch
 
 
 def broadcast(rows: DataFrame, value: Any) -> Broadcast:
-    """Send a value of bounded size to each executor once, together with the code of its classes."""
-    return rows.sparkSession.sparkContext.broadcast(_WithCode(value))
+    """Send a value of bounded size to each executor once, compressed and with its classes' code.
+
+    A plain broadcast needs this library on every executor, and lies on their disks at full size.
+    """
+    packed = zlib.compress(cloudpickle.dumps(value), level=1)
+    unpacking = _CalledOnArrival(pickle.loads, _CalledOnArrival(zlib.decompress, packed))
+    return rows.sparkSession.sparkContext.broadcast(unpacking)
 
 
 def map_chunks(
@@ -207,13 +213,14 @@ class HashFilter:
 
 
 @dataclass(frozen=True)
-class _WithCode:
-    """Unpickles as ``value``. A plain broadcast would need this library on every executor."""
+class _CalledOnArrival:
+    """Unpickles as ``function(argument)``."""
 
-    value: Any
+    function: Callable[[Any], Any]
+    argument: Any
 
     def __reduce__(self) -> tuple:
-        return pickle.loads, (cloudpickle.dumps(self.value),)
+        return self.function, (self.argument,)
 
 
 def _chunked(
