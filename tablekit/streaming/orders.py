@@ -146,6 +146,13 @@ class PartitionTotals(StreamJob):
         next_offset = (F.max("last_offset") + 1).alias("next_offset")
         return self._seen.blocks().groupBy("topic_partition").agg(*sums, next_offset)
 
+    def settings(self) -> dict[str, str]:
+        # Batches this short take longer to plan again and to compile than to run.
+        return super().settings() | {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.codegen.wholeStage": "false",
+        }
+
 
 class OrderQuarantine(StreamJob):
     """Stores each record that holds no quantity, once, with the ``reason``."""

@@ -8,7 +8,7 @@ from tablekit.operators.joins import lookup_join
 from tablekit.streaming.job import StreamJob
 from tablekit.streaming.sinks import add_up
 
-# A batch of up to this many rows is handled by one task, without a shuffle or a broadcast.
+# A batch of up to this many rows meets its history in one task, which spares it two joins.
 ONE_TASK_ROWS = 20_000
 
 _BLOCK = ("topic_partition", "block")
@@ -48,7 +48,7 @@ class SeenRecords:
         """
         records = batch.withColumn("block", self._block)
         history = self._blocks.unmerged(before=batch_id)
-        blocks = records.select("block").coalesce(1).take(ONE_TASK_ROWS + 1)
+        blocks = records.select("block").take(ONE_TASK_ROWS + 1)
         if len(blocks) <= ONE_TASK_ROWS:
             fresh = self._unseen_in_one_task(records, history, {block for (block,) in blocks})
         else:
@@ -65,7 +65,7 @@ class SeenRecords:
     ) -> DataFrame:
         listed = ", ".join(f"{block}L" for block in blocks) or "NULL"
         earlier = history.where(f"block IN ({listed})").select(*_BLOCK, "bits")
-        together = records.unionByName(earlier, allowMissingColumns=True).coalesce(1).distinct()
+        together = records.unionByName(earlier, allowMissingColumns=True).repartition(1).distinct()
         seen = F.bit_or("bits").over(Window.partitionBy(*_BLOCK)).bitwiseAND(self._bit)
         judged = together.withColumn("bits", seen)
         return judged.where("msg_offset IS NOT NULL AND coalesce(bits, 0) = 0").drop("bits")
