@@ -4,6 +4,9 @@ Texts become templates: lower-cased words, with a typed placeholder for each num
 Windows of the documents' templates are hash-joined with those of the items. Windows that agree in
 their shift form an alignment, which counts if it fills the slots consistently: a name or number
 that the item repeats must be replaced by the same value each time, and two names by two.
+
+A stock phrase can be in many items and in a large share of the corpus. To keep that from pairing
+them all, documents with the same hits are one piece of *evidence*, which is aligned only once.
 """
 
 from collections.abc import Callable
@@ -12,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekit.llm.arrays import SpanHasher, bytes_of, hash_slices, mix, offsets_of, row_sums
@@ -70,8 +73,9 @@ class MatchRule:
     """When a document holds an item.
 
     Consistent alignments of ``window`` tokens or more must cover ``min_tokens`` of the item's
-    tokens, or the share ``min_coverage`` of them. A shorter item must match whole, and one of
-    under ``min_item_tokens`` tokens cannot be told from ordinary prose and never matches.
+    tokens, or the share ``min_coverage`` of them, with as many tokens of the document. A shorter
+    item must match whole, and one of under ``min_item_tokens`` tokens cannot be told from ordinary
+    prose and never matches.
     """
 
     window: int = 8
@@ -103,21 +107,8 @@ def find_benchmark_matches(
     The corpus is read once and never shuffled: a bit table of the items' windows lets only
     possible hits into the join, where the items are broadcast only if they measure small.
     """
-    items = keyed_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    # Without capitals a copy shows no names, and without punctuation neighbouring slots unite.
-    spellings = (F.col("text"), F.regexp_replace("text", r"[^\p{L}\p{M}\p{N}]+", " "))
-    items = items.withColumn("text", F.explode(F.array(*spellings, *map(F.lower, spellings))))
-    with working_tables(documents, "decontamination") as store:
-        item_windows = store(
-            map_chunks(items, _item_windows, _WINDOW_SCHEMA, rule)
-            .toDF("item_id", "item_version", "item_tokens", "item_position", "window", "item_slots")
-            .distinct()
-        )
-        widths = item_windows.select(F.size("item_slots")).distinct().collect()
-        lookup = ([width for (width,) in widths], HashFilter.of(item_windows.select("window")))
-        hits = map_chunks(keyed_texts(documents), _possible_hits, _WINDOW_SCHEMA, lookup)
-        matched = lookup_join(hits, item_windows, ["window"], "inner")
-        return stored_copy(_covered_items(_consistent_alignments(matched, rule), rule))
+    holders, matches = _match_evidence(documents, benchmark, rule)
+    return lookup_join(holders, matches, ["evidence"], "inner").drop("evidence")
 
 
 def flag_contamination(
@@ -131,11 +122,9 @@ def flag_contamination(
     null ids each get their row, and other input columns are ignored.
     """
     ranked = F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage", "reparameterised")
-    best = (
-        find_benchmark_matches(documents, benchmark, rule)
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.count("*").alias("n_items"), F.min(ranked).alias("best"))
-    )
+    holders, matches = _match_evidence(documents, benchmark, rule)
+    summary = F.count("*").alias("n_items"), F.min(ranked).alias("best")
+    best = lookup_join(holders, matches.groupBy("evidence").agg(*summary), ["evidence"], "inner")
     return join_on_document(documents.select(*document_key()), best, "left").select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
@@ -150,8 +139,58 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
 ) -> DataFrame:
     """Return, with all their columns unchanged, the documents that hold no benchmark item."""
-    matches = find_benchmark_matches(documents, benchmark, rule).select(*DOCUMENT_KEY)
-    return unboxed(join_on_document(boxed(documents), matches, "left_anti"))
+    holders, _ = _match_evidence(documents, benchmark, rule)
+    return unboxed(join_on_document(boxed(documents), holders, "left_anti"))
+
+
+def _match_evidence(
+    documents: DataFrame, benchmark: DataFrame, rule: MatchRule
+) -> tuple[DataFrame, DataFrame]:
+    """Return the ``evidence`` of each contaminated document, and the items that each one proves."""
+    items = keyed_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
+    # Without capitals a copy shows no names, and without punctuation neighbouring slots unite.
+    spellings = (F.col("text"), F.regexp_replace("text", r"[^\p{L}\p{M}\p{N}]+", " "))
+    items = items.withColumn("text", F.explode(F.array(*spellings, *map(F.lower, spellings))))
+    needed = F.least(F.lit(rule.min_tokens), F.floor(F.min("item_tokens") * rule.min_coverage))
+    with working_tables(documents, "decontamination") as store:
+        item_windows = store(
+            map_chunks(items, _item_windows, _WINDOW_SCHEMA, rule)
+            .toDF("item_id", "item_version", "item_tokens", "item_position", "window", "item_slots")
+            .distinct()
+        )
+        widths = item_windows.select(F.size("item_slots")).distinct().collect()
+        lookup = ([width for (width,) in widths], HashFilter.of(item_windows.select("window")))
+        possible = store(map_chunks(keyed_texts(documents), _possible_hits, _WINDOW_SCHEMA, lookup))
+        known = item_windows.groupBy("window").agg(needed.alias("needed"))
+        hits = store(_as_evidence(lookup_join(possible, known, ["window"], "inner"), rule))
+        distinct = hits.drop(*DOCUMENT_KEY).distinct()
+        matched = lookup_join(distinct, item_windows, ["window"], "inner")
+        matches = stored_copy(_covered_items(_consistent_alignments(matched, rule), rule))
+        holders = hits.where("position = 0").select(*DOCUMENT_KEY, "evidence").distinct()
+        proving = matches.select("evidence").distinct()
+        return stored_copy(lookup_join(holders, proving, ["evidence"], "left_semi")), matches
+
+
+def _as_evidence(hits: DataFrame, rule: MatchRule) -> DataFrame:
+    """Count positions from each document's first hit, and hash all its hits into ``evidence``.
+
+    A document is left out if its hits span fewer tokens than any of their items has ``needed``.
+    """
+    document, position = Window.partitionBy(*DOCUMENT_KEY), F.col("position")
+    to_next = F.lead(position).over(document.orderBy(position)) - position
+    placed = hits.distinct().withColumns(
+        {
+            "span": F.least(to_next, F.lit(rule.window)),
+            "position": position - F.min(position).over(document),
+        }
+    )
+    judged = placed.withColumns(
+        {
+            "evidence": F.bit_xor(F.xxhash64("position", "window", "slots")).over(document),
+            "enough": F.sum("span").over(document) >= F.min("needed").over(document),
+        }
+    )
+    return judged.where("enough").select(*DOCUMENT_KEY, "evidence", "position", "window", "slots")
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -255,7 +294,7 @@ def _consistent_alignments(matched: DataFrame, rule: MatchRule) -> DataFrame:
     shift = (F.col("position") - F.col("item_position")).alias("shift")
     alignments = (
         matched.select("*", F.posexplode(F.arrays_zip("item_slots", "slots")))
-        .groupBy(*DOCUMENT_KEY, "item_id", "item_version", "item_tokens", shift)
+        .groupBy("evidence", "item_id", "item_version", "item_tokens", shift)
         .agg(F.collect_set(token).alias("tokens"))
     )
     slots = F.filter("tokens", lambda token: token.old != 0)
@@ -272,10 +311,11 @@ def _ambiguities(slots: Column, side: str) -> Column:
 
 def _covered_items(alignments: DataFrame, rule: MatchRule) -> DataFrame:
     """Unite the tokens that a document's alignments cover, so an inserted word costs little."""
-    covered = F.size(F.collect_set("place"))
+    in_item, in_document = F.col("place"), F.col("place") + F.col("shift")
+    covered = F.least(F.size(F.collect_set(in_item)), F.size(F.collect_set(in_document)))
     matches = (
         alignments.select("*", F.inline("tokens"))
-        .groupBy(*DOCUMENT_KEY, "item_id", "item_version", "item_tokens")
+        .groupBy("evidence", "item_id", "item_version", "item_tokens")
         .agg(
             (covered / F.col("item_tokens")).alias("coverage"),
             covered.alias("matched_tokens"),
@@ -284,5 +324,5 @@ def _covered_items(alignments: DataFrame, rule: MatchRule) -> DataFrame:
         .where(f"matched_tokens >= {rule.min_tokens:d} OR coverage >= {rule.min_coverage:f}")
     )
     best = F.max(F.struct("coverage", "matched_tokens", "reparameterised")).alias("best")
-    pair = (*DOCUMENT_KEY, "item_id")
+    pair = ("evidence", "item_id")
     return matches.groupBy(*pair).agg(best).select(*pair, "best.*")

@@ -2,7 +2,12 @@
 
 import pytest
 
-from tablekit.llm.decontamination import drop_contaminated, flag_contamination
+from tablekit.llm import decontamination
+from tablekit.llm.decontamination import (
+    drop_contaminated,
+    find_benchmark_matches,
+    flag_contamination,
+)
 from tests.llm.support import corpus, no_documents, odd_corpus, odd_rows, prose, text
 from tests.support import bag, frame, listed
 
@@ -55,6 +60,33 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark, reques
     ]
 
 
+def test_a_phrase_that_an_item_repeats_counts_once(spark):
+    phrase = prose("phrase", 9)
+    item = text(phrase, prose("between", 10), phrase, prose("after", 10))
+    documents = corpus(spark, [text(prose(1, 20), phrase), text(prose(2, 20), [item])])
+    found = find_benchmark_matches(documents, frame(spark, [(1, item)], ITEMS))
+    assert listed(found.select("doc_id", "item_id", "matched_tokens")) == [(1, 1, 38)]
+
+
+def test_stock_phrases_do_not_pair_all_documents_with_all_items(spark, monkeypatch):
+    long, short = prose("long phrase", 14), prose("short phrase", 9)
+    items = [(n, text(long, prose(f"item {n}", 30), short, ["7"])) for n in range(50)]
+    texts = [
+        text(["filler"] * n, long if n % 2 else [*short, str(n)], ["end"]) for n in range(200)
+    ]
+    aligned, align = [], decontamination._consistent_alignments
+
+    def counting(matched, rule):
+        aligned.append(matched.count())
+        return align(matched, rule)
+
+    monkeypatch.setattr(decontamination, "_consistent_alignments", counting)
+    flags = flag_contamination(corpus(spark, texts), frame(spark, items, ITEMS))
+    assert bag(flags.select("doc_id", "n_items")) == bag((n, n % 2 * 50) for n in range(200))
+    windows_of_long = len(long) - 7
+    assert aligned == [windows_of_long * len(items)]
+
+
 def test_odd_rows_on_both_sides(spark):
     leaked = [text(prose(seed, 20)) for seed in ("anonymous", "repeated", "first of an id")]
     benchmark = frame(spark, zip([None, 1, 1], leaked), ITEMS)
