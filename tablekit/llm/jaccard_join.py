@@ -5,6 +5,10 @@ of sets, and their texts are then compared exactly, so no link is false. For tha
 dealt into blocks of bounded size, and a task compares the proposed members of two blocks. Every
 pair belongs to one such tile, so links are counted once, and no task emits them: it reports a count
 and a spanning forest.
+
+A large group of near copies is spared most of its tiles. Jaccard distance obeys the triangle
+inequality, so the sets within half the allowed distance of one centre are all linked to each other.
+The links of this *core* are counted without looking at any pair.
 """
 
 from dataclasses import dataclass
@@ -42,7 +46,7 @@ from tablekit.llm.frames import (
 )
 from tablekit.llm.words import split_at_spaces
 from tablekit.operators.components import connected_components, lowest_connected
-from tablekit.operators.joins import salted_join
+from tablekit.operators.joins import lookup_join, salted_join
 from tablekit.session import shuffle_partitions
 from tablekit.storage import stored_copy
 
@@ -50,6 +54,9 @@ from tablekit.storage import stored_copy
 _MIN_SET_ROOM = 500
 _MIN_BLOCK_SETS = 64
 _TILES_PER_TASK = 2
+_CENTRE_VOTERS = 64
+# A core's radius is shortened by this, so that rounding cannot link a pair below the threshold.
+_ROUNDING = 1e-9
 # A token that more than one pair in this many shares is cheaper to count by matrix product.
 _DENSE_SHARE = 256
 _CELLS_PER_PASS = 1 << 21
@@ -60,8 +67,8 @@ class JoinSettings:
     """What counts as similar, and how much one task takes on.
 
     ``recall`` is the chance to find a pair that just reaches ``threshold``; it is higher for closer
-    pairs. Buckets of up to ``bucket_limit`` sets are brute-forced, and a block holds about
-    ``block_shingles`` shingles. Neither of these two drops anything.
+    pairs. Buckets of up to ``bucket_limit`` sets are brute-forced, larger groups are searched for a
+    core, and a block holds about ``block_shingles`` shingles. Neither limit drops anything.
     """
 
     shingle_words: int = 5
@@ -113,8 +120,8 @@ def _classified(documents: DataFrame, settings: JoinSettings) -> DataFrame:
         clusters = candidate_clusters(
             sets, settings.threshold, settings.recall, settings.bucket_limit, store
         )
-        tiles = _tiles(store(clusters), sets, settings.block_shingles, store)
-        classes = _classes_of_sets(store(_compare_tiles(tiles, texts, settings)), sets, store)
+        links = store(_exact_links(store(clusters), sets, texts, settings, store))
+        classes = _classes_of_sets(links, sets, store)
         joined = salted_join(signed.select(*DOCUMENT_KEY, "digest"), classes, ["digest"], "left")
         first = F.coalesce("first", document)
         return stored_copy(
@@ -137,6 +144,12 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return SpanHasher(words.hashes()).of(starts, np.repeat(widths, counts)), offsets_of(counts)
 
 
+def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    shingles, offsets = _shingles(texts, width)
+    ordered = (np.sort(shingles[first:end]) for first, end in pairwise(offsets))
+    return [each[run_offsets(each)[:-1]] for each in ordered]
+
+
 def _sign(chunk: pa.RecordBatch, width: int) -> dict:
     shingles, offsets = _shingles(chunk["text"], width)
     samples = sample_tokens(shingles, np.unique(offsets))
@@ -148,39 +161,98 @@ def _sign(chunk: pa.RecordBatch, width: int) -> dict:
     }
 
 
-def _tiles(clusters: DataFrame, sets: DataFrame, block_shingles: int, store: Store) -> DataFrame:
-    """Give each proposed set its ``block``, and list the blocks of the sets that share its hubs.
+def _exact_links(
+    clusters: DataFrame, sets: DataFrame, texts: DataFrame, settings: JoinSettings, store: Store
+) -> DataFrame:
+    """Return, per tile or core and linked set, the documents that it links to and a connected set.
 
-    Overlapping clusters form a group and share their blocks, so a text is usually needed in a
-    single tile. A group with a large share of all pairs is cut finer, to keep every task busy.
+    Overlapping clusters form a group, which goes by its ``leader``.
     """
     room = F.greatest("n_shingles", F.lit(_MIN_SET_ROOM)).alias("room")
-    groups = connected_components(clusters).toDF("set_id", "leader")
-    members = store(groups.join(sets.select("set_id", "copies", "first", room), "set_id"))
+    described = sets.select("set_id", "copies", "first.*", room, F.xxhash64("first").alias("draw"))
+    proposed = connected_components(clusters).toDF("set_id", "leader").join(described, "set_id")
+    members = store(join_on_document(texts, store(proposed), once=True))
+    core = store(_core_members(members, settings, store))
+    marked = members.join(core.select("set_id", F.lit(True).alias("in_core")), "set_id", "left")
+    marked = marked.select("set_id", "leader", "room", "draw", "in_core").fillna(False)
+    tiles = _tiles(clusters, store(marked), settings.block_shingles, store)
+    return _compare_tiles(store(tiles), members, settings).unionByName(_core_links(core))
+
+
+def _core_members(members: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
+    """Return the members of large groups that lie close to their group's centre.
+
+    A few members vote on the centre. Any centre gives the same links; a good one saves more tiles.
+    """
     sizes = members.groupBy("leader").agg(F.count("*").alias("n"), F.sum("room").alias("room"))
+    one_in = F.greatest(F.col("room") / settings.block_shingles, F.col("n") / _CENTRE_VOTERS)
+    large = sizes.where(F.col("n") > settings.bucket_limit)
+    large = large.select("leader", F.ceil(one_in).alias("one_in"))
+    voters = lookup_join(members, large, ["leader"], "inner", where=F.pmod("draw", "one_in") == 0)
+    centres = map_groups(
+        voters.select("leader", "text"),
+        ["leader"],
+        lambda group: _centre(group, settings.shingle_words),
+        "leader bigint, centre binary",
+    )
+    rows = members.select("set_id", "leader", "copies", "text")
+    rows = lookup_join(rows, store(centres), ["leader"], "inner")
+    return map_chunks(rows, _near_centre, "set_id bigint, leader bigint, copies bigint", settings)
+
+
+def _centre(voters: pa.RecordBatch, width: int) -> dict:
+    """Return the shingles that most of the voters have."""
+    votes = np.concatenate(_shingle_sets(voters["text"], width))
+    shingles, counts = np.unique(votes, return_counts=True)
+    centre = shingles[2 * counts > len(voters)]
+    return {"leader": voters["leader"][:1], "centre": [centre.tobytes()]}
+
+
+def _near_centre(chunk: pa.RecordBatch, settings: JoinSettings) -> pa.RecordBatch:
+    def distance(own: np.ndarray, centre: np.ndarray) -> float:
+        shared = len(np.intersect1d(own, centre, assume_unique=True))
+        return 1 - shared / (len(own) + len(centre) - shared)
+
+    centres = (np.frombuffer(centre.as_py(), np.int64) for centre in chunk["centre"])
+    distances = map(distance, _shingle_sets(chunk["text"], settings.shingle_words), centres)
+    return chunk.filter(np.fromiter(distances, float) < (1 - settings.threshold) / 2 - _ROUNDING)
+
+
+def _core_links(core: DataFrame) -> DataFrame:
+    """Link every set of a core to all the documents of its other sets."""
+    totals = core.groupBy("leader").agg(F.sum("copies").alias("n"), F.min("set_id").alias("hub"))
+    linked = salted_join(core, totals, ["leader"]).where("n > copies")
+    return linked.selectExpr("set_id", "hub AS leader", "n - copies AS n_links")
+
+
+def _tiles(clusters: DataFrame, members: DataFrame, block_shingles: int, store: Store) -> DataFrame:
+    """Give each proposed set its ``block``, and list the blocks of the sets that share its hubs.
+
+    A group's core has blocks of its own and the rest share theirs, so a text is usually needed in a
+    single tile. A part with a large share of all pairs is cut finer, to keep every task busy.
+    """
+    part = ["leader", "in_core"]
+    sizes = members.groupBy(*part).agg(F.count("*").alias("n"), F.sum("room").alias("room"))
     pair_share = F.pow("n", 2) / (sizes.agg(F.sum(F.pow("n", 2))).first()[0] or 1)
-    tiles = pair_share * _TILES_PER_TASK * shuffle_partitions(sets.sparkSession)
+    tiles = pair_share * _TILES_PER_TASK * shuffle_partitions(members.sparkSession)
     for_balance = F.least(F.sqrt(2 * tiles), F.col("n") / _MIN_BLOCK_SETS)
     needed = F.ceil(F.greatest(F.col("room") / block_shingles, for_balance))
-    blocks = sizes.select("leader", needed.alias("blocks"))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("first"), "blocks")).alias("block")
-    sized = salted_join(members, blocks, ["leader"])
-    placed = store(sized.select("set_id", "copies", "first", block))
-    hub_blocks = clusters.join(placed, "set_id").select("hub", F.col("block").alias("other"))
-    partners = (
-        salted_join(clusters, hub_blocks.distinct(), ["hub"])
-        .groupBy("set_id")
+    sized = salted_join(members, sizes.select(*part, needed.alias("blocks")), part)
+    block = F.xxhash64(*part, F.pmod("draw", "blocks")).alias("block")
+    placed = store(clusters.join(sized.select("set_id", "in_core", block), "set_id"))
+    # A block of the core is offered only to the sets outside it, and any other block to all.
+    takers = F.explode(F.array(F.lit(False), ~F.col("in_core"))).alias("in_core")
+    offers = placed.select("hub", takers, F.col("block").alias("other")).distinct()
+    return (
+        salted_join(placed, offers, ["hub", "in_core"])
+        .groupBy("set_id", "block")
         .agg(F.collect_set("other").alias("others"))
     )
-    return placed.join(partners, "set_id").select(
-        "first.doc_id", "first.version", "set_id", "copies", "block", "others"
-    )
 
 
-def _compare_tiles(tiles: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Return, per tile and linked set, the documents that it links to and one connected set."""
+def _compare_tiles(tiles: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
     rows = (
-        join_on_document(texts, tiles)
+        members.join(tiles, "set_id")
         .select("set_id", "copies", "block", "text", F.explode("others").alias("other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from tablekit.llm import jaccard_join
 from tablekit.llm.chosen_path import survival
 from tablekit.llm.jaccard_join import JoinSettings, keep_one_per_class, similarity_classes
 from tests.llm.support import corpus, no_documents, odd_corpus, odd_rows, prose, text
@@ -49,6 +50,23 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, no_broadcast, setting
     assert bag(similarity_classes(corpus(spark, texts), settings)) == bag(by_hand(texts))
 
 
+def test_a_tight_group_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    base = prose("template", 200)
+    tight = [edited([*base, f"stamp{seed}"], seed, 1) for seed in range(400)]
+    texts = [*tight, *tight[:30], *(edited(base, seed, 3 + seed % 3) for seed in range(20))]
+    tiled, compare = [], jaccard_join._compare_tiles
+
+    def recording(tiles, *others):
+        tiled.extend(listed(tiles.select("block", "others")))
+        return compare(tiles, *others)
+
+    monkeypatch.setattr(jaccard_join, "_compare_tiles", recording)
+    assert bag(similarity_classes(corpus(spark, texts))) == bag(by_hand(texts))
+    sizes = Counter(block for block, _ in tiled)
+    compared_pairs = sum(sizes[other] for _, others in tiled for other in others) / 2
+    assert 0 < compared_pairs <= 20 * len(texts)
+
+
 def test_pairs_exactly_at_the_threshold_reach_the_recall_and_none_below_is_linked(spark):
     pairs = [(prose(seed, 104), 84 - seed % 2) for seed in range(1000)]
     texts = [text(words[:size]) for words, cut in pairs for size in (104, cut)]
