@@ -72,6 +72,20 @@ def join_on_document(
     return (joined.dropDuplicates(["_key"]) if once else joined).drop("_key")
 
 
+def with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add ``text`` from :func:`keyed_texts` to a stored table with one row per wanted document.
+
+    A bit table of the keys drops most other texts where they are read, so they are not shuffled.
+    """
+
+    def listed(chunk: pa.RecordBatch, keys: HashFilter) -> pa.RecordBatch:
+        return chunk.filter(keys.may_hold(chunk["key"].to_numpy()))
+
+    key, schema = F.xxhash64(*DOCUMENT_KEY).alias("key"), f"{DOCUMENT_KEY_SCHEMA}, text string"
+    likely = map_chunks(texts.select("*", key), listed, schema, HashFilter.of(wanted.select(key)))
+    return join_on_document(likely, wanted, once=True)
+
+
 def boxed(documents: DataFrame) -> DataFrame:
     """Return the key and a struct ``row`` of all columns, whose names then clash with nothing."""
     return documents.select(*document_key(), F.struct("*").alias("row"))

@@ -42,6 +42,7 @@ from tablekit.llm.frames import (
     map_chunks,
     map_groups,
     unboxed,
+    with_texts,
     working_tables,
 )
 from tablekit.llm.words import split_at_spaces
@@ -171,7 +172,7 @@ def _exact_links(
     room = F.greatest("n_shingles", F.lit(_MIN_SET_ROOM)).alias("room")
     described = sets.select("set_id", "copies", "first.*", room, F.xxhash64("first").alias("draw"))
     proposed = connected_components(clusters).toDF("set_id", "leader").join(described, "set_id")
-    members = store(join_on_document(texts, store(proposed), once=True))
+    members = store(with_texts(store(proposed), texts))
     core = store(_core_members(members, settings, store))
     marked = members.join(core.select("set_id", F.lit(True).alias("in_core")), "set_id", "left")
     marked = marked.select("set_id", "leader", "room", "draw", "in_core").fillna(False)
