@@ -93,3 +93,14 @@ def test_compaction_keeps_every_line_within_the_file_limit(spark, tmp_path, max_
     assert len(parts) <= max_files
     assert all(part.endswith(b"\n") and b"\r" not in part for part in parts)
     assert bag(read_lines(spark, str(target))) == bag(read_lines(spark, str(source)))
+
+
+def test_compaction_shares_the_text_of_uneven_files_evenly(spark, tmp_path):
+    source, target = tmp_path / "source", tmp_path / "target"
+    source.mkdir()
+    for index, lines in enumerate([9000] + [10] * 30):
+        (source / f"{index}.txt").write_text("the same line\n" * lines)
+    compact_folder(spark, str(source), str(target), 3)
+    sizes = [file.stat().st_size for file in target.glob("part-*")]
+    assert len(sizes) == 3 and max(sizes) < 0.35 * sum(sizes)
+    assert bag(read_lines(spark, str(target))) == {("the same line",): 9300}
