@@ -26,9 +26,9 @@ from tablekit.llm.arrays import (
     row_sums,
     run_offsets,
 )
-from tablekit.llm.frames import broadcast, keyed_texts, map_chunks, map_groups
+from tablekit.llm.frames import BATCH_SETTINGS, broadcast, keyed_texts, map_chunks, map_groups
 from tablekit.llm.tokenizing import ChunkTokenizer
-from tablekit.session import shuffle_partitions
+from tablekit.session import default_settings, shuffle_partitions
 from tablekit.storage import stored_copy
 
 PIECE_SCHEMA = (
@@ -39,7 +39,6 @@ PIECE_SCHEMA = (
 K1, B = 1.2, 0.75
 
 _QUERY_TERMS = 32
-_CHUNK_BYTES = 6 << 20
 
 
 @dataclass(frozen=True)
@@ -96,15 +95,17 @@ def pack_documents(
     tokenizer = ChunkTokenizer(tokenizer_path)
     terms = max(tokenizer.vocabulary_size, end_id + 1)
     id_type = np.min_scalar_type(terms - 1)
-    tokenized = stored_copy(
-        map_chunks(
-            keyed_texts(documents).drop("version"),
-            _tokenize,
-            "doc_id bigint, ids binary, doc_tokens bigint, topic int, spread double",
-            (tokenizer, end_id, id_type),
-            chunk_bytes=_CHUNK_BYTES,
-        )
+    # The topic is the id with the least hash, which two documents share as often as any other id.
+    by_hash = np.argsort(mix(np.arange(1, terms + 1)))
+    by_hash = np.append(by_hash[by_hash != end_id], end_id)
+    encoded = map_chunks(
+        keyed_texts(documents).drop("version"),
+        _tokenize,
+        "doc_id bigint, ids binary, doc_tokens bigint, topic int, spread double",
+        (tokenizer, end_id, by_hash, np.argsort(by_hash).astype(id_type)),
     )
+    with default_settings(documents.sparkSession, BATCH_SETTINGS):
+        tokenized = stored_copy(encoded)
     topics = tokenized.groupBy("topic").agg(F.sum("doc_tokens").alias("tokens"), F.count("*"))
     topics = topics.toArrow().sort_by("topic")
     topic, tokens, sizes = (column.to_numpy() for column in topics.columns)
@@ -160,15 +161,13 @@ def retrieval_order(index: ShardIndex, lengths: list[int], sequence_tokens: int)
     return order
 
 
-def _tokenize(chunk: pa.RecordBatch, setting: tuple[ChunkTokenizer, int, np.dtype]) -> dict:
-    tokenizer, end_id, id_type = setting
+def _tokenize(
+    chunk: pa.RecordBatch, setting: tuple[ChunkTokenizer, int, np.ndarray, np.ndarray]
+) -> dict:
+    tokenizer, end_id, by_hash, ranks = setting
     ids, offsets = tokenizer.encode(chunk["text"])
-    ids = np.insert(ids.astype(id_type), offsets[1:], end_id)
+    ids = np.insert(ids.astype(ranks.dtype), offsets[1:], end_id)
     offsets = offsets + np.arange(len(offsets))
-    # The topic is the id with the least hash, which two documents share as often as any other id.
-    by_hash = np.argsort(mix(np.arange(1, max(tokenizer.vocabulary_size, end_id + 1) + 1)))
-    by_hash = np.append(by_hash[by_hash != end_id], end_id)
-    ranks = np.argsort(by_hash).astype(id_type)
     identity = mix(chunk["doc_id"].fill_null(0).to_numpy()) + row_sums(ids, offsets)
     return {
         "doc_id": chunk["doc_id"],
@@ -205,7 +204,8 @@ def _statistics(
 ) -> CorpusStatistics:
     ids, schema = tokenized.select("ids"), "term int, documents bigint"
     counted = map_chunks(ids, _document_frequencies, schema, id_type, sized_by="ids")
-    term, count = counted.groupBy("term").agg(F.sum("documents")).toArrow().columns
+    with default_settings(tokenized.sparkSession, BATCH_SETTINGS):
+        term, count = counted.groupBy("term").agg(F.sum("documents")).toArrow().columns
     frequencies = np.zeros(terms)
     frequencies[term.to_numpy()] = count.to_numpy()
     idf = np.log1p((documents - frequencies + 0.5) / (frequencies + 0.5))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tablekit.llm.arrays import bytes_of, offsets_of, ranges, row_sums
+from tablekit.llm.arrays import bytes_of, hash_slices, offsets_of, ranges, row_sums
 from tablekit.llm.words import is_ascii_letter, is_letter, is_space, split_runs
 
 # Marks that a tokenizer which splits at punctuation never joins with the letter before them.
@@ -20,6 +20,47 @@ _PROBE = " It's  NAÏVE,\tisn't it?!\n\nCafé no.5: a.b 東京; x*** "
 Ragged = tuple[np.ndarray, np.ndarray]
 
 
+class _WordMemory:
+    """The ids of the words met first, up to a fixed size; a lookup copies only what it finds."""
+
+    def __init__(self):
+        self._words = pa.array([], pa.large_binary())
+        self._ids, self._offsets = _joined([])
+        # The words' hashes in ascending order, and the number of the word that has each.
+        self._hashes, self._entries = np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def encode(self, words: pa.Array, ask: Callable[[pa.Array], Ragged]) -> Ragged:
+        """Return the ids of distinct words, leaving only the unknown ones to ``ask``."""
+        data, bounds = bytes_of(words)
+        hashes = hash_slices(data, bounds[:-1], np.diff(bounds))
+        order = np.argsort(hashes)
+        entries = self._find(words.take(order), hashes[order])
+        known, new = order[entries >= 0], order[entries < 0]
+        recalled = _taken(self._ids, self._offsets, entries[entries >= 0])
+        new_words = words.take(new)
+        asked = ask(new_words)
+        self._add(new_words, hashes[new], asked)
+        return _in_order([recalled, asked], known, new)
+
+    def _find(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Return every word's number, or -1. The hash names a candidate; the spelling decides."""
+        if not len(self._words):
+            return np.full(len(words), -1)
+        entries = self._entries.take(np.searchsorted(self._hashes, hashes), mode="clip")
+        return np.where(pc.equal(self._words.take(entries), words).to_numpy(False), entries, -1)
+
+    def _add(self, words: pa.Array, ascending_hashes: np.ndarray, encoded: Ragged) -> None:
+        size = sum(part.nbytes for part in (self._words, self._ids, words, encoded[0]))
+        if not len(words) or size > _MAX_REMEMBERED_BYTES:
+            return
+        places = np.searchsorted(self._hashes, ascending_hashes)
+        self._hashes = np.insert(self._hashes, places, ascending_hashes)
+        self._entries = np.insert(self._entries, places, len(self._words) + np.arange(len(words)))
+        self._words = pa.concat_arrays([self._words, words])
+        self._offsets = np.append(self._offsets, len(self._ids) + encoded[1][1:])
+        self._ids = np.append(self._ids, encoded[0])
+
+
 class ChunkTokenizer:
     """Wraps a ``tokenizers`` file; ids equal the library's with ``add_special_tokens=False``.
 
@@ -42,8 +83,7 @@ class ChunkTokenizer:
         added = self._tokenizer.get_added_tokens_decoder().values()
         any_case = (f"(?i:{re.escape(token.content)})" for token in added)
         self._delicate = "|".join([r"[A-Z]\pM", *any_case])
-        self._words = pa.array([], pa.large_binary())
-        self._ids, self._offsets = self._ask([])
+        self._memory = _WordMemory()
         self._by_words = bool(suffix) and np.array_equal(
             self._encode_words(pa.array([_PROBE]))[0], self._ask([_PROBE])[0]
         )
@@ -76,24 +116,18 @@ class ChunkTokenizer:
             parts.append((ids, np.append(0, ends)) if len(ends) == len(group) else self._ask(group))
         return _joined(parts)
 
+    def _ask_words(self, words: pa.Array) -> Ragged:
+        spelling, spans = bytes_of(words)
+        all_letters = row_sums(~is_letter(spelling), spans) == 0
+        texts = words.cast(pa.large_string())
+        return _encode_apart(texts, all_letters, self._ask_together, self._ask_singly)
+
     def _encode_words(self, texts: pa.Array) -> Ragged:
         data, bounds = bytes_of(pc.ascii_lower(texts))
         marks = np.flatnonzero(np.isin(np.arange(256), list(_MARKS))[data[1:]])
         words = split_runs(data, bounds, ~is_space(data), marks[is_ascii_letter(data[marks])] + 1)
         distinct, index = words.distinct()
-
-        # The remembered words come first, so they keep their numbers and new ones follow.
-        merged = pa.concat_arrays([self._words, distinct]).dictionary_encode()
-        new = merged.dictionary[len(self._words) :].cast(pa.large_string())
-        spelling, spans = bytes_of(new)
-        all_letters = row_sums(~is_letter(spelling), spans) == 0
-        asked = _encode_apart(new, all_letters, self._ask_together, self._ask_singly)
-        ids, offsets = _joined([(self._ids, self._offsets), asked])
-        entries = merged.indices.to_numpy()[len(self._words) :]
-        if merged.dictionary.nbytes + ids.nbytes <= _MAX_REMEMBERED_BYTES:
-            self._words, self._ids, self._offsets = merged.dictionary, ids, offsets
-
-        ids, offsets = _taken(ids, offsets, entries[index])
+        ids, offsets = _taken(*self._memory.encode(distinct, self._ask_words), index)
         return ids, offsets[words.offsets]
 
 
@@ -104,8 +138,14 @@ def _joined(parts: list[Ragged]) -> Ragged:
 
 
 def _taken(ids: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> Ragged:
-    lengths = np.diff(offsets)[rows]
-    return ids[ranges(offsets[rows], lengths)], offsets_of(lengths)
+    starts = offsets[rows]
+    lengths = offsets[1:][rows] - starts
+    return ids[ranges(starts, lengths)], offsets_of(lengths)
+
+
+def _in_order(parts: list[Ragged], *rows: np.ndarray) -> Ragged:
+    """Merge parts into one array, where ``rows`` tells the places of each part's rows."""
+    return _taken(*_joined(parts), np.argsort(np.concatenate(rows)))
 
 
 def _encode_apart(
@@ -114,4 +154,4 @@ def _encode_apart(
     """Give the ``chosen`` texts to the first encoder and the rest to the second, keeping order."""
     groups = np.flatnonzero(chosen), np.flatnonzero(~chosen)
     parts = [encode(texts.take(rows)) for encode, rows in zip(encoders, groups) if len(rows)]
-    return parts[0] if len(parts) == 1 else _taken(*_joined(parts), np.argsort(np.append(*groups)))
+    return parts[0] if len(parts) == 1 else _in_order(parts, *groups)

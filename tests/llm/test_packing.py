@@ -1,6 +1,7 @@
 """Packing: an exact round trip to the tokenizer's ids, and retrieval against plain BM25."""
 
 import struct
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,7 +15,7 @@ from tablekit.llm.arrays import offsets_of
 from tablekit.llm.inputs import WORD_TOKENIZER, tokenizer_path
 from tablekit.llm.packing import CorpusStatistics, ShardIndex, assemble_sequences, pack_documents
 from tablekit.llm.tokenizing import ChunkTokenizer
-from tests.llm.support import corpus, no_documents, odd_corpus, odd_rows
+from tests.llm.support import corpus, no_documents, odd_corpus, odd_rows, prose, text
 from tests.support import bag, listed
 
 FRAGMENTS = [*"aZΣİ1.,!'* \n\x1c\xa0\u0301\u0338=", "'s", "'S", "J\u030c", "東", "\U0001f9ea"]
@@ -44,6 +45,38 @@ def test_ids_equal_the_tokenizers(tokenizers, texts):
     assert [list(row) for row in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_a_short_text_needs_little_memory_however_many_words_are_remembered():
+    tokenizer = ChunkTokenizer(tokenizer_path(WORD_TOKENIZER))
+    words = prose("many", 40_000, vocabulary=10**7)
+    tokenizer.encode(pa.array([text(words)]))
+    tracemalloc.start()
+    tokenizer.encode(pa.array([text(words[:10])]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 100_000
+
+
+def test_words_with_the_same_hash_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr("tablekit.llm.tokenizing.hash_slices", lambda data, starts, sizes: sizes)
+    path = tokenizer_path(WORD_TOKENIZER)
+    chunked, plain = ChunkTokenizer(path), Tokenizer.from_file(path)
+    for each in ("cat dog horse", "dog cow cat mouse", "cow horse"):
+        expected = plain.encode(each, add_special_tokens=False).ids
+        assert list(chunked.encode(pa.array([each]))[0]) == expected
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def refuse_large(batches):
+        for batch in batches:
+            if batch.nbytes > 5 << 20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    documents = spark.range(0, 80, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 20000) text")
+    pieces = pack(documents.mapInArrow(refuse_large, documents.schema))
+    assert listed(pieces.selectExpr("sum(length)")) == [(80 * 20_001,)]
+
+
 def test_the_index_scores_like_the_formula():
     rows = [[0, 1, 1, 2], [1, 3], [2, 2, 2, 3, 0, 4], [4]]
     idf = np.array([0.5, 1.0, 1.5, 2.0, 2.5])
