@@ -12,6 +12,13 @@ def crash(*_):
     raise RuntimeError("crash made up for the test")
 
 
+def rows_fetched(job, topic):
+    """Run a job until it has caught up; count a row each time it is read from the topic."""
+    query = job.start(topic, until_caught_up=True)
+    query.awaitTermination()
+    return sum(progress.numInputRows for progress in query.recentProgress)
+
+
 class Deliveries:
     def __init__(self, parent):
         self.folder = parent / "topic"

@@ -13,8 +13,8 @@ from tablekit.sources.tables import read_table
 from tablekit.sources.topics import NamedTopics
 from tablekit.streaming.order_context import MESSAGES, ORDERS, OrdersWithMessages
 from tablekit.streaming.sessions import UserSessions
-from tests.stream_support import Deliveries, crash
-from tests.support import assert_matches_sql, at, bag, frame, listed
+from tests.stream_support import Deliveries, crash, rows_fetched
+from tests.support import assert_matches_sql, at, bag, frame, listed, plan_of
 
 
 def test_looking_back_equals_a_scan_of_all_events(spark, no_broadcast):
@@ -35,6 +35,15 @@ def test_looking_back_equals_a_scan_of_all_events(spark, no_broadcast):
     assert bag(found) == bag(expected)
 
 
+def test_looking_back_scans_the_events_once(spark, tmp_path, no_broadcast):
+    events = [(1, at(0), 5), (1, at(31), 6), (1, at(33), 7), (None, at(0), 8), (1, None, 9)]
+    frame(spark, events, "k int, t timestamp, v int").write.parquet(str(tmp_path / "events"))
+    rows = frame(spark, [(1, at(32))], "k int, t timestamp")
+    found = with_events_so_far(rows, spark.read.parquet(str(tmp_path / "events")), "k", "t")
+    assert listed(found) == [(1, at(32), 2, (at(31), 6))]
+    assert plan_of(found).partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_a_rerun_of_the_zone_report_repeats_no_row(spark, odd_dir, tmp_path):
     records, *lookups = (
         read_table(spark, odd_dir, name) for name in ("order_messages", "logins", "ip_ranges")
@@ -79,3 +88,38 @@ def test_either_topic_may_be_read_ahead_despite_a_crash(spark, tmp_path, turns):
         job.start(topics, until_caught_up=True, after_batch=crash).awaitTermination()
     job.start(topics, until_caught_up=True).awaitTermination()
     assert sorted(listed(job.result())) == [(0, 1, 7, 2, 3, 0, 3), (0, 2, None, 3, 0, None, None)]
+
+
+def test_the_join_fetches_each_row_once_and_keeps_odd_orders(spark, tmp_path):
+    # Partition, offset, user, payload and arrival; all records are made up for the test.
+    order, message = (0, 1, 7, "2", at(600)), (0, 1, 7, None, at(0))
+    odd_orders = [(0, 2, None, "3", at(600)), (0, 3, 7, "4", None), (None, 4, 7, "5", at(1))]
+    batches = [
+        {ORDERS: [order, order, *odd_orders], MESSAGES: [message, (0, 2, None, "a", at(1))]},
+        {ORDERS: [(0, 5, 7, None, at(600)), (0, 6, 7, "", at(600))], MESSAGES: []},
+        {ORDERS: [order], MESSAGES: [message]},
+        {
+            ORDERS: [(0, 7, 7, "6", at(601))],
+            MESSAGES: [(0, 3, 7, "", at(600)), (0, 4, 7, "", at(600.000001)), (0, 5, 7, "", None)],
+        },
+    ]
+    deliveries = {}
+    for name in (ORDERS, MESSAGES):
+        (tmp_path / name).mkdir()
+        deliveries[name] = Deliveries(tmp_path / name)
+    topics = NamedTopics({name: each.topic for name, each in deliveries.items()})
+    job, fetched = OrdersWithMessages(spark, str(tmp_path / "job")), []
+    for batch in batches:
+        for name, records in batch.items():
+            deliveries[name].add(*((*fields, None, arrival) for *fields, arrival in records))
+        fetched.append(rows_fetched(job, topics))
+    assert bag(job.result()) == bag(
+        [
+            (0, 1, 7, 2, 2, 0, 3),
+            (0, 2, None, 3, 0, None, None),
+            (0, 3, 7, 4, 0, None, None),
+            (None, 4, 7, 5, 1, 0, 1),
+            (0, 7, 7, 6, 2, 0, 4),
+        ]
+    )
+    assert fetched == [sum(map(len, batch.values())) for batch in batches]
