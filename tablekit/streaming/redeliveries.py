stream_topic_archive: find a batch's offset blocks once

Symptom: Dropping redeliveries read each large batch after the first seven times in full, because every size measurement, broadcast and write rebuilt its offset blocks.
Evidence: On 1 million messages the job read 9,412,750 rows in 50 stages; 19 of its 29 scans were of the topic's batches.
Fix: SeenRecords stores one row per 64 offsets, and the history rows that overlap them, until the next batch; the earliest arrival, both lookups and the new bits come from those, so a batch is read twice.
Effect: at 1 GB of input CPU 499 -> 432 s, shuffle 0.79 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 3.76 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 1578 -> 1402 s, shuffle 4.74 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 34.47 -> 22.78 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 495 -> 545 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 3.75 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -1,10 +1,13 @@
 """Dropping records that a topic delivers more than once, however far apart."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.offsets import offset_bit, offset_block
 from tablekit.operators.joins import lookup_join
+from tablekit.storage import FileStore, write_parquet
 from tablekit.streaming.job import StreamJob
 from tablekit.streaming.sinks import add_up
 
@@ -37,29 +40,41 @@ class SeenRecords:
             F.bit_or(self._bit).alias("bits"),
             F.max("msg_offset").alias("last_offset"),
             F.max("arrived_at").alias("last_arrived_at"),
-            *(total.alias(column) for column, total in sums.items()),
         ]
+        self._sums = [total.alias(column) for column, total in sums.items()]
+        self._store = FileStore(job.spark, job.folder)
+        # The name is new each time, so tables that another run has left are never taken up.
+        self._working_folder = f"{job.folder}/{name}-working/{uuid.uuid4().hex}"
 
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Note the records of a batch, and return those that no earlier batch had, once each.
 
         A replayed batch gets the same answer as the first time. However old a redelivery is, it
-        meets only the stored rows of its own block.
+        meets only the stored rows of its own block. The answer is readable until the next batch.
         """
+        for table in ("delivered", "repeated"):
+            self._store.retract(self._working_table(table, batch_id - 1))
         records = batch.withColumn("block", self._block)
         history = self._blocks.unmerged(before=batch_id)
         blocks = records.select("block").take(ONE_TASK_ROWS + 1)
         if len(blocks) <= ONE_TASK_ROWS:
             fresh = self._unseen_in_one_task(records, history, {block for (block,) in blocks})
+            noted = self._by_block(fresh, *self._sums)
+        elif batch_id == 0:
+            fresh = records.distinct()
+            noted = self._by_block(fresh, *self._sums)
         else:
-            fresh = (self._unseen_by_join(records, history) if batch_id else records).distinct()
-        self._blocks.add(fresh.groupBy(*_BLOCK).agg(*self._aggregates), batch_id)
+            fresh, noted = self._unseen_by_join(records, history, batch_id)
+        self._blocks.add(noted, batch_id)
         return fresh.drop("block")
 
     def blocks(self) -> DataFrame:
         """Return, per ``topic_partition`` and block of offsets, ``last_offset`` and the sums."""
         return self._blocks.read()
 
+    def _by_block(self, records: DataFrame, *more: Column) -> DataFrame:
+        return records.groupBy(*_BLOCK).agg(*self._aggregates, *more)
+
     def _unseen_in_one_task(
         self, records: DataFrame, history: DataFrame, blocks: set[int]
     ) -> DataFrame:
@@ -70,13 +85,52 @@ class SeenRecords:
         judged = together.withColumn("bits", seen)
         return judged.where("msg_offset IS NOT NULL AND coalesce(bits, 0) = 0").drop("bits")
 
-    def _unseen_by_join(self, records: DataFrame, history: DataFrame) -> DataFrame:
+    def _unseen_by_join(
+        self, records: DataFrame, history: DataFrame, batch_id: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """Return the first deliveries, and the blocks to store for them.
+
+        One pass reduces the batch to a row per block, and only those rows meet the history.
+        """
+        summary = self._by_block(records, F.min("arrived_at").alias("first_arrived_at"))
+        summary = summary.withColumnRenamed("bits", "delivered")
+        delivered = self._stored(summary, "delivered", batch_id)
         # A redelivery keeps its arrival time, so the scan skips all that is older than the batch.
-        (earliest,) = records.agg(F.unix_micros(F.min("arrived_at"))).collect()[0]
+        (earliest,) = delivered.agg(F.unix_micros(F.min("first_arrived_at"))).collect()[0]
         recent = history.where(F.col("last_arrived_at") >= F.timestamp_micros(F.lit(earliest)))
-        delivered = records.groupBy(*_BLOCK).agg(F.bit_or(self._bit).alias("delivered"))
         overlap = F.col("bits").bitwiseAND(F.col("delivered")) != 0
-        repeated = lookup_join(recent, delivered, _BLOCK, "left_semi", where=overlap)
+        masks = delivered.select(*_BLOCK, "delivered")
+        overlapping = lookup_join(recent, masks, _BLOCK, "left_semi", where=overlap)
+        repeated = self._stored(overlapping.select(*_BLOCK, "bits"), "repeated", batch_id)
         seen = self._bit.bitwiseAND(F.col("bits")) != 0
-        bits = repeated.select(*_BLOCK, "bits")
-        return lookup_join(records, bits, _BLOCK, "left_anti", where=seen)
+        fresh = lookup_join(records, repeated, _BLOCK, "left_anti", where=seen).distinct()
+        if self._sums:
+            # Unlike the bits, sums over first deliveries need the records themselves.
+            return fresh, self._by_block(fresh, *self._sums)
+        return fresh, _unseen_bits(delivered, repeated)
+
+    def _stored(self, rows: DataFrame, table: str, batch_id: int) -> DataFrame:
+        """Compute ``rows`` once for this batch and its replays; the next batch removes them."""
+        folder = self._working_table(table, batch_id)
+        if not self._store.exists(folder):
+            with self._store.publishing(folder) as draft:
+                write_parquet(rows, draft)
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    def _working_table(self, table: str, batch_id: int) -> str:
+        return f"{self._working_folder}/{table}-{batch_id}"
+
+
+def _unseen_bits(delivered: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Return the ``delivered`` blocks that hold a new offset, without their ``repeated`` bits."""
+    unseen = F.bitwise_not(F.coalesce(F.bit_or("bits"), F.lit(0)))
+    return (
+        delivered.unionByName(repeated, allowMissingColumns=True)
+        .groupBy(*_BLOCK)
+        .agg(
+            F.bit_or("delivered").bitwiseAND(unseen).alias("bits"),
+            F.max("last_offset").alias("last_offset"),
+            F.max("last_arrived_at").alias("last_arrived_at"),
+        )
+        .where("bits IS DISTINCT FROM 0")
+    )
