@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tablekit.sources.tables import SCHEMAS
 from tablekit.sources.topics import RECORD_SCHEMA
 from tablekit.streaming import redeliveries
 from tablekit.streaming.archive import TopicArchive
+from tablekit.streaming.moderation import MessageScreening
 from tests.stream_support import Deliveries, rows_fetched
 from tests.support import at, bag, frame
 
@@ -33,6 +35,25 @@ def test_the_archive_fetches_a_batch_once_for_its_blocks_and_once_for_its_rows(s
     assert left == {"delivered-2", "repeated-2"}
 
 
+def test_screening_fills_both_outputs_from_one_pass_over_the_rows(spark, tmp_path):
+    entries, loads = [(1, "spam", at(0), at(65)), (2, None, at(0), None)], []
+
+    def load_deny_list():
+        loads.append(entries)
+        return frame(spark, entries, SCHEMAS["deny_words"])
+
+    job = MessageScreening(spark, str(tmp_path / "job"), load_deny_list)
+    topic = Deliveries(tmp_path)
+    clean = [record(0, None), record(63, ""), record(65, "spam")]
+    denied = [record(1, "spam"), record(64, " spam  a")]
+    for batch in (clean[:1] + denied[:1], (clean + denied) * 2, denied):
+        topic.add(*batch)
+        assert rows_fetched(job, topic.topic) <= PASSES * len(batch)
+    assert bag(job.clean_records()) == bag(clean)
+    assert bag(job.result().drop("denied_words", "n_hits")) == bag(denied)
+    assert len(loads) == 3
+
+
 @pytest.mark.parametrize("with_sums", [False, True])
 def test_odd_and_repeated_records_set_each_bit_once(spark, tmp_path, with_sums):
     sums = {"n": F.count("*")} if with_sums else {}
