@@ -41,7 +41,10 @@ def test_looking_back_scans_the_events_once(spark, tmp_path, no_broadcast):
     rows = frame(spark, [(1, at(32))], "k int, t timestamp")
     found = with_events_so_far(rows, spark.read.parquet(str(tmp_path / "events")), "k", "t")
     assert listed(found) == [(1, at(32), 2, (at(31), 6))]
-    assert plan_of(found).partition("== Initial Plan ==")[0].count("FileScan") == 1
+    plan = plan_of(found).partition("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1
+    from_join_to_window = plan.rpartition("SortMergeJoin")[2].partition("Window")[0]
+    assert "Sort" not in from_join_to_window
 
 
 def test_a_rerun_of_the_zone_report_repeats_no_row(spark, odd_dir, tmp_path):
